@@ -16,6 +16,7 @@ from tidemark.functions.text import normalised_type
 from tidemark.operators.dedup import deduplicate
 from tidemark.operators.sessions import sessionize
 from tidemark.operators.topk import top_n
+from tidemark.plans.gold import GOLD_CTES
 
 EVENT_COLUMNS = (
     "event_id",
@@ -186,3 +187,115 @@ def customer_session_windows(events: DataFrame, gap_minutes: int = 30) -> DataFr
         (F.col("last_event_ts") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
         "events",
     )
+
+
+# Reference SQL (DuckDB) for the web behaviour reports.
+
+DEDUPLICATED_EVENTS_SQL_BODY = """
+SELECT event_id, event_ts, event_type, customer_id, order_id, product_id, device, session_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_ts NULLS LAST, event_type NULLS LAST,
+         customer_id NULLS LAST, order_id NULLS LAST, product_id NULLS LAST, device NULLS LAST,
+         session_id NULLS LAST) AS rn
+  FROM s_web_events) t
+WHERE rn = 1
+"""
+
+EVENT_CTES = f"""{GOLD_CTES},
+d_events AS ({DEDUPLICATED_EVENTS_SQL_BODY}),
+t_events AS (
+  SELECT *, lower(trim(event_type, ' ')) AS etype, CAST(event_ts AS DATE) AS date FROM d_events)
+"""
+
+DEDUPLICATED_EVENTS_SQL = f"WITH {EVENT_CTES} SELECT * FROM d_events"
+
+DUPLICATE_EVENT_REPORT_SQL = f"""
+WITH {GOLD_CTES}
+SELECT event_id, count(*) AS copies,
+       count(DISTINCT (event_ts, event_type, customer_id, order_id, product_id, device, session_id)) = 1 AS identical
+FROM s_web_events GROUP BY event_id HAVING count(*) > 1
+"""
+
+CONVERSION_FUNNEL_DAILY_SQL = f"""
+WITH {EVENT_CTES}
+SELECT date, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT CASE WHEN etype = 'view' THEN session_id END) AS view_sessions,
+       count(DISTINCT CASE WHEN etype = 'add_to_cart' THEN session_id END) AS cart_sessions,
+       count(DISTINCT CASE WHEN etype = 'purchase' THEN session_id END) AS purchase_sessions,
+       count(DISTINCT customer_id) AS customers
+FROM t_events GROUP BY date
+"""
+
+CART_ABANDONMENT_DAILY_SQL = f"""
+WITH {EVENT_CTES},
+per AS (
+  SELECT session_id, CAST(min(event_ts) AS DATE) AS date, bool_or(etype = 'add_to_cart') AS c,
+         bool_or(etype = 'purchase') AS p
+  FROM t_events GROUP BY session_id)
+SELECT date, count(*) AS cart_sessions, count(*) FILTER (WHERE NOT p) AS abandoned,
+       CAST(count(*) FILTER (WHERE NOT p) AS DOUBLE) / count(*) AS abandonment_rate
+FROM per WHERE c GROUP BY date
+"""
+
+PRODUCT_VIEW_TO_PURCHASE_SQL = f"""
+WITH {EVENT_CTES}
+SELECT product_id, count(*) FILTER (WHERE etype = 'view') AS views,
+       count(*) FILTER (WHERE etype = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE etype = 'purchase') AS purchases,
+       CASE WHEN count(*) FILTER (WHERE etype = 'view') > 0
+            THEN CAST(count(*) FILTER (WHERE etype = 'purchase') AS DOUBLE) / count(*) FILTER (WHERE etype = 'view')
+       END AS conversion
+FROM t_events WHERE etype IN ('view', 'add_to_cart', 'purchase') GROUP BY product_id
+"""
+
+DEVICE_MIX_DAILY_SQL = f"""
+WITH {EVENT_CTES}
+SELECT date, lower(trim(device, ' ')) AS device, count(*) AS events, count(DISTINCT customer_id) AS customers
+FROM t_events GROUP BY 1, 2
+"""
+
+EVENT_TYPE_DAILY_COUNTS_SQL = f"""
+WITH {EVENT_CTES}
+SELECT date, etype AS event_type, count(*) AS events, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT product_id) AS products
+FROM t_events GROUP BY 1, 2
+"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH {EVENT_CTES}
+SELECT session_id, min(customer_id) AS customer_id, min(event_ts) AS first_ts, max(event_ts) AS last_ts,
+       CAST(floor((epoch_us(max(event_ts)) - epoch_us(min(event_ts))) / 1000000) AS BIGINT) AS duration_seconds,
+       count(*) AS events, coalesce(bool_or(etype = 'purchase'), false) AS purchased
+FROM t_events GROUP BY session_id
+"""
+
+TOP_CUSTOMERS_BY_EVENTS_SQL = f"""
+WITH {EVENT_CTES},
+per AS (SELECT customer_id, count(*) AS events FROM d_events GROUP BY customer_id)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, customer_id) AS INTEGER) AS rank, customer_id, events,
+       CAST(events AS DOUBLE) / (SELECT count(*) FROM d_events) AS share
+FROM per ORDER BY events DESC, customer_id LIMIT 10
+"""
+
+CUSTOMER_SESSION_WINDOWS_SQL = f"""
+WITH {EVENT_CTES},
+ordered AS (
+  SELECT customer_id, event_ts,
+         CASE WHEN lag(event_ts) OVER w IS NULL
+                OR epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new
+  FROM d_events WINDOW w AS (PARTITION BY customer_id ORDER BY event_ts)),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY customer_id ORDER BY event_ts, new DESC
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+  FROM ordered)
+SELECT customer_id, min(event_ts) AS session_start, max(event_ts) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS events
+FROM numbered GROUP BY customer_id, s
+"""
+
+STREAMING_HOURLY_EVENT_COUNTS_SQL = f"""
+WITH {EVENT_CTES}
+SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_ts) + INTERVAL 1 HOUR AS window_end,
+       etype AS event_type, count(*) AS events
+FROM t_events GROUP BY 1, 2, 3
+"""

@@ -48,7 +48,7 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
     qualified = f"{_quote(database)}.{_quote(name)}"
     files_schema = spark.read.parquet(path).schema
     action = "created"
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{database}.{name}"):
         same_schema = spark.table(qualified).schema == files_schema
         if same_schema and _same_path(_location(spark, qualified), path):
             spark.sql(f"REFRESH TABLE {qualified}")

@@ -16,7 +16,7 @@ from tidemark.functions.ordering import desc
 from tidemark.functions.text import strip_spaces
 from tidemark.operators.dedup import deduplicate
 from tidemark.operators.merge import apply_change_feed, merge_latest, upsert, version_history
-from tidemark.plans.gold import CUSTOMER_ORDER, dim_customer
+from tidemark.plans.gold import CUSTOMER_ORDER, GOLD_CTES, dim_customer
 from tidemark.plans.specs import ORDERS
 from tidemark.sources.lake import append_version, latest_version, read_version
 
@@ -130,3 +130,50 @@ def apply_product_changes(dim_product: DataFrame, changes: DataFrame) -> DataFra
 def product_history(dim_product: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every product with valid_from, valid_to and is_current."""
     return version_history(dim_product, cleaned_product_changes(changes), "product_id")
+
+
+# Reference SQL (DuckDB) for the change-feed tables.
+
+PRODUCT_CHANGES_CTE = """
+p_changes AS (
+  SELECT change_id, op, changed_at, product_id, supplier_id, sku, product_name, category, unit_price,
+         unit_cost, active FROM (
+    SELECT change_id, lower(trim(op, ' ')) AS op, changed_at, product_id, supplier_id, trim(sku, ' ') AS sku,
+           trim(product_name, ' ') AS product_name, trim(category, ' ') AS category, unit_price, unit_cost,
+           active, row_number() OVER (PARTITION BY change_id ORDER BY op, changed_at, product_id) AS rn
+    FROM product_changes) t
+  WHERE rn = 1)
+"""
+
+APPLY_PRODUCT_CHANGES_SQL = f"""
+WITH {GOLD_CTES}, {PRODUCT_CHANGES_CTE},
+last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY changed_at DESC, change_id DESC) AS rn
+    FROM p_changes) t
+  WHERE rn = 1)
+SELECT * FROM dim_product d WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.product_id = d.product_id)
+UNION ALL
+SELECT product_id, supplier_id, sku, product_name, category, unit_price, unit_cost, active
+FROM last WHERE op IN ('c', 'u')
+"""
+
+PRODUCT_HISTORY_SQL = f"""
+WITH {GOLD_CTES}, {PRODUCT_CHANGES_CTE},
+ev AS (
+  SELECT product_id, 0 AS kind, CAST(NULL AS BIGINT) AS change_id, CAST(NULL AS TIMESTAMPTZ) AS changed_at,
+         CAST(NULL AS VARCHAR) AS op, supplier_id, sku, product_name, category, unit_price, unit_cost, active
+  FROM dim_product
+  UNION ALL
+  SELECT product_id, 1, change_id, changed_at, op, supplier_id, sku, product_name, category, unit_price,
+         unit_cost, active
+  FROM p_changes),
+ends AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY product_id ORDER BY kind, changed_at, change_id) AS valid_to
+  FROM ev)
+SELECT product_id,
+       CAST(row_number() OVER (PARTITION BY product_id ORDER BY kind, changed_at, change_id) AS INTEGER) AS version,
+       change_id, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current,
+       supplier_id, sku, product_name, category, unit_price, unit_cost, active
+FROM ends WHERE kind = 0 OR op IN ('c', 'u')
+"""

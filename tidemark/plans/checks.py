@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.validate import reason_counts
+from tidemark.plans.gold import GOLD_CTES
 from tidemark.plans.silver import Silver
 
 NATURAL_KEYS = (
@@ -135,3 +136,66 @@ def customer_changes_report(customers: DataFrame) -> DataFrame:
         )
         .where(F.col("versions") >= 2)
     )
+
+
+# Reference SQL (DuckDB) for the checks.
+
+
+def _key_profile_sql(table: str, silver_cte: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{key}' AS key_column, coalesce(sum(n), 0) AS rows,
+       coalesce(sum(n) FILTER (WHERE k IS NULL), 0) AS null_keys,
+       count(*) FILTER (WHERE k IS NOT NULL) AS distinct_keys,
+       count(*) FILTER (WHERE k IS NOT NULL AND n > 1) AS duplicated_keys
+FROM (SELECT {key} AS k, count(*) AS n FROM {silver_cte} GROUP BY {key}) t
+"""
+
+
+def _orphan_sql(child: str, column: str, parent: str, key: str) -> str:
+    return f"""
+SELECT '{child}.{column}->{parent}' AS relation, count(*) AS checked_rows,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM s_{parent} p WHERE p.{key} = c.{column})) AS orphan_rows
+FROM s_{child} c WHERE c.{column} IS NOT NULL
+"""
+
+
+KEY_UNIQUENESS_CHECK_SQL = f"WITH {GOLD_CTES} " + " UNION ALL ".join(
+    _key_profile_sql(t, f"s_{t}", k) for t, k in NATURAL_KEYS
+)
+
+ORPHAN_CHECK_SQL = f"WITH {GOLD_CTES} " + " UNION ALL ".join(_orphan_sql(*fk) for fk in FOREIGN_KEYS)
+
+REJECT_REASON_SUMMARY_SQL = f"""
+WITH {GOLD_CTES}
+SELECT dataset, reason, count(*) AS rows FROM (
+  SELECT 'payments' AS dataset, unnest(reject_reasons) AS reason FROM r_payments
+  UNION ALL SELECT 'shipments', unnest(reject_reasons) FROM r_shipments
+  UNION ALL SELECT 'web_events', unnest(reject_reasons) FROM r_web_events) t
+GROUP BY dataset, reason
+"""
+
+
+def _coverage_sql(fact: str) -> str:
+    return f"""
+SELECT '{fact}' AS fact, count(*) AS rows, count(*) FILTER (WHERE date_key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE date_key IS NOT NULL
+                        AND date_key NOT IN (SELECT date_key FROM dim_date)) AS missing_keys
+FROM {fact}
+"""
+
+
+FACT_DATE_COVERAGE_CHECK_SQL = f"WITH {GOLD_CTES} " + " UNION ALL ".join(
+    _coverage_sql(f) for f in ("fact_sales", "fact_payments", "fact_shipments", "fact_events")
+)
+
+CUSTOMER_CHANGES_REPORT_SQL = f"""
+WITH {GOLD_CTES},
+v AS (SELECT DISTINCT * FROM s_customers)
+SELECT customer_id, count(*) AS versions,
+       count(DISTINCT coalesce(full_name, chr(0) || 'null')) > 1 AS name_changed,
+       count(DISTINCT coalesce(email, chr(0) || 'null')) > 1 AS email_changed,
+       count(DISTINCT coalesce(country, chr(0) || 'null')) > 1 AS country_changed,
+       count(DISTINCT coalesce(city, chr(0) || 'null')) > 1 AS city_changed,
+       max(updated_at) AS latest_updated_at
+FROM v GROUP BY customer_id HAVING count(*) >= 2
+"""

@@ -17,7 +17,7 @@ from tidemark.operators.facts import build_sales_fact
 from tidemark.operators.validate import rejected_rows, valid_rows
 from tidemark.plans import sales
 from tidemark.plans.catalog import ensure_database, list_tables, register_table
-from tidemark.plans.gold import GOLD_TABLES, Gold
+from tidemark.plans.gold import GOLD_CTES, GOLD_TABLES, Gold
 from tidemark.plans.silver import Silver, WrittenSilver
 from tidemark.plans.specs import DATABASE_SPECS, FILE_SPECS, ORDERS
 from tidemark.sources.lake import Lake, write_table
@@ -165,3 +165,18 @@ def compact_gold_tables(
             register_table(spark, database, name, out)
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
+
+
+# Reference SQL (DuckDB) for the jobs' reports.
+
+PARTITIONED_FACT_SALES_COUNTS_SQL = f"""
+WITH {GOLD_CTES}
+SELECT CAST(year(order_ts) AS INTEGER) AS year, CAST(month(order_ts) AS INTEGER) AS month, count(*) AS rows
+FROM fact_sales GROUP BY 1, 2
+"""
+
+PUBLISHED_TABLES_SQL = """
+SELECT * FROM (VALUES ('dim_customer', 7), ('dim_supplier', 4), ('dim_product', 8), ('dim_date', 8),
+                      ('fact_sales', 12), ('fact_payments', 10), ('fact_shipments', 9), ('fact_events', 9))
+  AS t(table_name, column_count)
+"""

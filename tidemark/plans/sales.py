@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import code
 from tidemark.operators.topk import top_n
+from tidemark.plans.gold import GOLD_CTES
 
 REVENUE = "decimal(33,2)"
 
@@ -343,3 +344,181 @@ def order_value_quantiles(fact_sales: DataFrame, accuracy: int = 10_000) -> Data
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the sales reports, over the raw extracts; the
+# Silver and Gold tables come from ``GOLD_CTES``.
+
+FACT_SALES_ROWS_SQL = f"WITH {GOLD_CTES} SELECT count(*) AS fact_sales_rows FROM fact_sales"
+
+MONTHLY_SALES_SQL = f"""
+WITH {GOLD_CTES}
+SELECT d.year, d.month, CAST(round(sum(f.line_total), 2) AS DECIMAL(34, 2)) AS total_revenue,
+       CAST(sum(f.quantity) AS BIGINT) AS units_sold, count(DISTINCT f.order_id) AS orders_count
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY d.year, d.month ORDER BY d.year, d.month
+"""
+
+QUARTERLY_SALES_SQL = f"""
+WITH {GOLD_CTES}
+SELECT d.year, d.quarter, CAST(round(sum(f.line_total), 2) AS DECIMAL(34, 2)) AS total_revenue,
+       CAST(sum(f.quantity) AS BIGINT) AS units_sold, count(DISTINCT f.order_id) AS orders_count
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY d.year, d.quarter
+"""
+
+SALES_BY_WEEKDAY_SQL = f"""
+WITH {GOLD_CTES}
+SELECT d.day_of_week, d.day_of_week IN (1, 7) AS is_weekend, sum(f.line_total) AS revenue,
+       count(DISTINCT f.order_id) AS orders, count(DISTINCT d.date) AS days
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY d.day_of_week
+"""
+
+DAILY_SALES_SQL = f"""
+WITH {GOLD_CTES}
+SELECT date_key, sum(line_total) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+       count(DISTINCT order_id) AS orders, count(*) AS lines
+FROM fact_sales WHERE date_key IS NOT NULL GROUP BY date_key
+"""
+
+MONTHLY_SALES_BY_CURRENCY_SQL = f"""
+WITH {GOLD_CTES}
+SELECT CAST(year(order_ts) AS INTEGER) AS year, CAST(month(order_ts) AS INTEGER) AS month,
+       upper(trim(currency, ' ')) AS currency, sum(line_total) AS revenue, count(DISTINCT order_id) AS orders
+FROM fact_sales WHERE date_key IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+REVENUE_BY_CATEGORY_SQL = f"""
+WITH {GOLD_CTES}
+SELECT p.category, sum(f.line_total) AS revenue, CAST(sum(f.quantity) AS BIGINT) AS units,
+       count(DISTINCT f.order_id) AS orders, count(DISTINCT f.product_id) AS products
+FROM fact_sales f LEFT JOIN dim_product p ON f.product_id = p.product_id
+GROUP BY p.category
+"""
+
+RETURNS_BY_CATEGORY_SQL = f"""
+WITH {GOLD_CTES}
+SELECT category, units, returned_units,
+       CASE WHEN units <> 0 THEN CAST(returned_units AS DOUBLE) / units END AS return_rate
+FROM (
+  SELECT p.category, CAST(sum(f.quantity) AS BIGINT) AS units,
+         CASE WHEN sum(f.quantity) IS NULL THEN NULL
+              ELSE CAST(coalesce(sum(CASE WHEN f.order_status = 'RETURNED' THEN f.quantity END), 0) AS BIGINT)
+         END AS returned_units
+  FROM fact_sales f LEFT JOIN dim_product p ON f.product_id = p.product_id
+  GROUP BY p.category) t
+"""
+
+SUPPLIER_MARGIN_SQL = f"""
+WITH {GOLD_CTES}
+SELECT t.supplier_id, s.supplier_name, t.revenue, t.cost, t.margin
+FROM (
+  SELECT f.supplier_id, sum(f.line_total) AS revenue,
+         sum(CAST(CAST(f.quantity AS DECIMAL(10, 0)) * p.unit_cost AS DECIMAL(23, 2))) AS cost,
+         sum(CASE WHEN f.line_total IS NOT NULL AND p.unit_cost IS NOT NULL
+                  THEN f.line_total - CAST(CAST(f.quantity AS DECIMAL(10, 0)) * p.unit_cost AS DECIMAL(23, 2)) END) AS margin
+  FROM fact_sales f LEFT JOIN dim_product p ON f.product_id = p.product_id
+  GROUP BY f.supplier_id) t
+LEFT JOIN dim_supplier s ON t.supplier_id = s.supplier_id
+"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+WITH {GOLD_CTES}
+SELECT c.country, sum(f.line_total) AS revenue, count(DISTINCT f.order_id) AS orders,
+       count(DISTINCT f.customer_id) AS customers
+FROM fact_sales f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+GROUP BY c.country
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH {GOLD_CTES},
+per AS (
+  SELECT product_id, sum(line_total) AS revenue, CAST(sum(quantity) AS BIGINT) AS units
+  FROM fact_sales GROUP BY product_id HAVING sum(line_total) IS NOT NULL),
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank FROM per)
+SELECT r.rank, r.product_id, p.product_name, r.revenue, r.units
+FROM ranked r LEFT JOIN dim_product p ON r.product_id = p.product_id
+WHERE r.rank <= 10
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH {GOLD_CTES},
+per AS (
+  SELECT customer_id, sum(line_total) AS revenue, count(DISTINCT order_id) AS orders
+  FROM fact_sales GROUP BY customer_id HAVING sum(line_total) IS NOT NULL),
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS rank FROM per)
+SELECT r.rank, r.customer_id, c.full_name, r.revenue, r.orders,
+       CAST(r.revenue AS DOUBLE) / (SELECT CAST(sum(line_total) AS DOUBLE) FROM fact_sales) AS share
+FROM ranked r LEFT JOIN dim_customer c ON r.customer_id = c.customer_id
+WHERE r.rank <= 10
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""
+WITH {GOLD_CTES}
+SELECT customer_id, count(DISTINCT order_id) AS orders, sum(line_total) AS revenue,
+       min(order_ts) AS first_order_ts, max(order_ts) AS last_order_ts,
+       CAST(sum(line_total) AS DOUBLE)
+         / nullif(count(DISTINCT CASE WHEN line_total IS NOT NULL THEN order_id END), 0) AS avg_order_value
+FROM fact_sales GROUP BY customer_id
+"""
+
+INACTIVE_PRODUCT_SALES_SQL = f"""
+WITH {GOLD_CTES}
+SELECT f.product_id, count(*) AS lines, CAST(sum(f.quantity) AS BIGINT) AS units,
+       sum(f.line_total) AS revenue, max(f.order_ts) AS last_order_ts
+FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+WHERE NOT p.active GROUP BY f.product_id
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {GOLD_CTES}
+SELECT lines, count(*) AS orders, avg(units) AS avg_units
+FROM (SELECT order_id, count(*) AS lines, sum(quantity) AS units FROM fact_sales GROUP BY order_id) t
+GROUP BY lines
+"""
+
+PRODUCT_PAIR_AFFINITY_SQL = f"""
+WITH {GOLD_CTES},
+lines AS (SELECT DISTINCT order_id, product_id FROM fact_sales WHERE product_id IS NOT NULL),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+  FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY orders DESC, product_a, product_b) AS INTEGER) AS rank,
+       product_a, product_b, orders
+FROM pairs ORDER BY orders DESC, product_a, product_b LIMIT 20
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {GOLD_CTES},
+active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', CAST(order_ts AS DATE)) AS DATE) AS month
+  FROM fact_sales WHERE order_ts IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT c.cohort, CAST(date_diff('month', c.cohort, a.month) AS INTEGER) AS months_since,
+       count(*) AS customers, s.cohort_size
+FROM active a JOIN cohorts c USING (customer_id) JOIN sizes s ON s.cohort = c.cohort
+GROUP BY c.cohort, months_since, s.cohort_size
+"""
+
+MONTHLY_ACTIVE_BUYERS_SQL = f"""
+WITH {GOLD_CTES},
+dated AS (SELECT * FROM fact_sales WHERE order_ts IS NOT NULL),
+firsts AS (SELECT customer_id, min(order_ts) AS first_ts FROM dated GROUP BY customer_id)
+SELECT CAST(year(d.order_ts) AS INTEGER) AS year, CAST(month(d.order_ts) AS INTEGER) AS month,
+       count(DISTINCT d.customer_id) AS buyers,
+       count(DISTINCT CASE WHEN year(f.first_ts) = year(d.order_ts) AND month(f.first_ts) = month(d.order_ts)
+                           THEN d.customer_id END) AS new_buyers,
+       sum(d.line_total) AS revenue
+FROM dated d LEFT JOIN firsts f ON d.customer_id = f.customer_id
+GROUP BY 1, 2
+"""
+
+ORDER_STATUS_BREAKDOWN_SQL = f"""
+WITH {GOLD_CTES}
+SELECT CAST(year(order_ts) AS INTEGER) AS year, CAST(month(order_ts) AS INTEGER) AS month, status,
+       count(*) AS orders
+FROM s_orders GROUP BY 1, 2, 3
+"""
