@@ -9,6 +9,8 @@ extra pass over the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +32,38 @@ def _write_counted(df: DataFrame, path: str, name: str, **kwargs) -> int:
     return int(obs.get["rows"])
 
 
+def run_concurrently(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
+    """Run independent write jobs at the same time and return their results by name.
+
+    Spark schedules jobs submitted from several driver threads side by side,
+    so tables that do not depend on each other share the executors instead
+    of waiting in line. The first failure is raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def ingest_file_sources(spark: SparkSession, silver: Silver, lake: Lake) -> DataFrame:
     """Land payments, shipments and web events as Silver and rejected tables, with counts.
 
     Returns dataset, raw_rows, valid_rows, rejected_rows; raw = valid +
     rejected holds by construction, since every tagged row goes to exactly
     one side. Both sides are replaced, the rejected one even when empty.
+    The six writes are independent and run concurrently.
     """
-    rows = []
+    tasks = {}
     for spec in FILE_SPECS:
         tagged = silver.tagged(spec.name)
-        valid = _write_counted(valid_rows(tagged), lake.path("silver", spec.name), f"valid_{spec.name}")
-        rejected = _write_counted(rejected_rows(tagged), lake.path("rejected", spec.name), f"rejected_{spec.name}")
+        for side, rows_of, zone in (("valid", valid_rows, "silver"), ("rejected", rejected_rows, "rejected")):
+            path = lake.path(zone, spec.name)
+            tasks[f"{side}:{spec.name}"] = (
+                lambda df=rows_of(tagged), path=path, name=f"{side}_{spec.name}": _write_counted(df, path, name)
+            )
+    counts = run_concurrently(tasks)
+    rows = []
+    for spec in FILE_SPECS:
+        valid, rejected = counts[f"valid:{spec.name}"], counts[f"rejected:{spec.name}"]
         rows.append((spec.name, valid + rejected, valid, rejected))
     return spark.createDataFrame(rows, "dataset string, raw_rows bigint, valid_rows bigint, rejected_rows bigint")
 
@@ -52,11 +74,16 @@ def ingest_database_sources(spark: SparkSession, silver: Silver, lake: Lake) ->
     ``silver`` should read with ``split_reads`` so that orders and order
     lines come in parallel key ranges.
     """
-    rows = []
-    for spec in DATABASE_SPECS:
-        n = _write_counted(silver.table(spec.name), lake.path("silver", spec.name), f"silver_{spec.name}")
-        rows.append((spec.name, n))
-    return spark.createDataFrame(rows, "dataset string, rows bigint")
+    tasks = {
+        spec.name: (
+            lambda df=silver.table(spec.name), path=lake.path("silver", spec.name), name=f"silver_{spec.name}": (
+                _write_counted(df, path, name)
+            )
+        )
+        for spec in DATABASE_SPECS
+    }
+    counts = run_concurrently(tasks)
+    return spark.createDataFrame([(s.name, counts[s.name]) for s in DATABASE_SPECS], "dataset string, rows bigint")
 
 
 def extract_orders_by_key_range(
@@ -77,19 +104,29 @@ def extract_orders_by_key_range(
 def build_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     """Build the eight Gold tables from the lake's Silver tables; returns rows per table.
 
-    Dimensions are written first and read back for the facts, so joins
-    against them see their true file sizes when Spark chooses between a
-    broadcast and a shuffle.
+    Tables are written concurrently. The sales fact waits for the product
+    dimension and joins its written files, so Spark sees their true size when
+    it chooses between a broadcast and a shuffle.
     """
     derived = Gold(WrittenSilver(spark, lake))
     written = Gold(lake=lake, spark=spark)
-    counts = {}
-    for name in ("dim_customer", "dim_supplier", "dim_product", "dim_date"):
-        counts[name] = _write_counted(derived.table(name), lake.path("gold", name), name)
-    fact_sales = build_sales_fact(derived.silver.order_items, derived.silver.orders, written.dim_product)
-    counts["fact_sales"] = _write_counted(fact_sales, lake.path("gold", "fact_sales"), "fact_sales")
-    for name in ("fact_payments", "fact_shipments", "fact_events"):
-        counts[name] = _write_counted(derived.table(name), lake.path("gold", name), name)
+    counts: dict[str, int] = {}
+
+    def write(name: str, df: DataFrame) -> int:
+        return _write_counted(df, lake.path("gold", name), name)
+
+    def products_then_sales() -> int:
+        counts["dim_product"] = write("dim_product", derived.dim_product)
+        fact = build_sales_fact(derived.silver.order_items, derived.silver.orders, written.dim_product)
+        return write("fact_sales", fact)
+
+    tasks = {
+        name: (lambda name=name: write(name, derived.table(name)))
+        for name in GOLD_TABLES
+        if name not in ("dim_product", "fact_sales")
+    }
+    tasks["fact_sales"] = products_then_sales
+    counts.update(run_concurrently(tasks))
     rows = [(t, counts[t]) for t in GOLD_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
