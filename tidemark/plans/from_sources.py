@@ -217,22 +217,22 @@ def fact_sales_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     g = _gold(spark, root)
-    return sales.monthly_sales(g.fact_sales, g.dim_date)
+    return sales.monthly_sales(g.fact_sales, g.sales_dates)
 
 
 def monthly_sales_approx(spark: SparkSession, root: str) -> DataFrame:
     g = _gold(spark, root)
-    return sales.monthly_sales_approx(g.fact_sales, g.dim_date)
+    return sales.monthly_sales_approx(g.fact_sales, g.sales_dates)
 
 
 def quarterly_sales(spark: SparkSession, root: str) -> DataFrame:
     g = _gold(spark, root)
-    return sales.quarterly_sales(g.fact_sales, g.dim_date)
+    return sales.quarterly_sales(g.fact_sales, g.sales_dates)
 
 
 def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     g = _gold(spark, root)
-    return sales.sales_by_weekday(g.fact_sales, g.dim_date)
+    return sales.sales_by_weekday(g.fact_sales, g.sales_dates)
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
