@@ -179,14 +179,23 @@ def supplier_margin(fact_sales: DataFrame, dim_product: DataFrame, dim_supplier:
 
 
 def revenue_by_country(fact_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Revenue, distinct orders and buying customers per customer country (case kept)."""
+    """Revenue, distinct orders and buying customers per customer country (case kept).
+
+    Lines are first reduced to one row per customer (each order belongs to
+    one customer, so distinct orders add up across customers). The join to
+    the dimension then matches one row per customer, however many lines a
+    large customer has.
+    """
+    per_customer = fact_sales.groupBy("customer_id").agg(
+        F.sum("line_total").alias("revenue"), F.count_distinct("order_id").alias("orders")
+    )
     return (
-        fact_sales.join(dim_customer.select("customer_id", "country"), "customer_id", "left")
+        per_customer.join(dim_customer.select("customer_id", "country"), "customer_id", "left")
         .groupBy("country")
         .agg(
-            _revenue().alias("revenue"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
+            _revenue("revenue").alias("revenue"),
+            F.sum("orders").cast("bigint").alias("orders"),
+            F.count("customer_id").alias("customers"),
         )
     )
 
@@ -212,20 +221,17 @@ def top_customers_by_revenue(fact_sales: DataFrame, dim_customer: DataFrame, n:
         .agg(_revenue().alias("revenue"), F.count_distinct("order_id").alias("orders"))
         .where(F.col("revenue").isNotNull())
     )
-    total = fact_sales.agg(F.sum("line_total").alias("total_revenue"))
+    # The grand total is a scalar subquery: Spark computes it once and uses the value.
+    total = fact_sales.agg(F.sum("line_total").cast("double")).scalar()
     top = top_n(per_customer, n, [F.desc("revenue"), F.asc("customer_id")])
     names = dim_customer.select("customer_id", "full_name")
-    return (
-        top.crossJoin(total)
-        .join(names, "customer_id", "left")
-        .select(
-            "rank",
-            "customer_id",
-            "full_name",
-            "revenue",
-            "orders",
-            (F.col("revenue").cast("double") / F.col("total_revenue").cast("double")).alias("share"),
-        )
+    return top.join(names, "customer_id", "left").select(
+        "rank",
+        "customer_id",
+        "full_name",
+        "revenue",
+        "orders",
+        (F.col("revenue").cast("double") / total).alias("share"),
     )
 
 
@@ -278,27 +284,25 @@ def order_status_breakdown(orders: DataFrame) -> DataFrame:
 def monthly_active_buyers(fact_sales: DataFrame) -> DataFrame:
     """Distinct buyers, first-time buyers and revenue per month.
 
-    A buyer's first month comes from one aggregate per customer, joined back
-    on customer_id; the join is a shuffle on customer_id, and the per-month
-    counts are ordinary partial aggregates.
+    Lines are reduced to one row per customer and month before a buyer's
+    first month is joined back on customer_id, so a customer with very many
+    lines still brings at most one row per month to the join.
     """
-    dated = fact_sales.where(F.col("order_ts").isNotNull()).select(
-        "customer_id",
-        "line_total",
-        F.year("order_ts").alias("year"),
-        F.month("order_ts").alias("month"),
-        "order_ts",
-    )
-    first = dated.groupBy("customer_id").agg(F.min("order_ts").alias("first_ts"))
-    first_month = first.select(
-        "customer_id", F.year("first_ts").alias("fy"), F.month("first_ts").alias("fm")
+    per_month = (
+        fact_sales.where(F.col("order_ts").isNotNull())
+        .groupBy("customer_id", F.year("order_ts").alias("year"), F.month("order_ts").alias("month"))
+        .agg(F.sum("line_total").alias("revenue"))
     )
-    with_first = dated.join(first_month, "customer_id", "left")
-    is_new = (F.col("fy") == F.col("year")) & (F.col("fm") == F.col("month"))
-    return with_first.groupBy("year", "month").agg(
-        F.count_distinct("customer_id").alias("buyers"),
-        F.count_distinct(F.when(is_new, F.col("customer_id"))).alias("new_buyers"),
-        _revenue().alias("revenue"),
+    first = per_month.groupBy("customer_id").agg(F.min(F.struct("year", "month")).alias("first"))
+    is_new = (F.col("first.year") == F.col("year")) & (F.col("first.month") == F.col("month"))
+    return (
+        per_month.join(first, "customer_id", "left")
+        .groupBy("year", "month")
+        .agg(
+            F.count("customer_id").alias("buyers"),
+            F.count_if(is_new & F.col("customer_id").isNotNull()).alias("new_buyers"),
+            _revenue("revenue").alias("revenue"),
+        )
     )
 
 
