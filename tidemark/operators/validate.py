@@ -33,22 +33,46 @@ def positive(column: str) -> Rule:
     return Rule(column, F.col(column) > 0)
 
 
-def tag_rejects(df: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Append ``reject_reasons``: the names of the failed rules, in rule order, each once."""
-    if not rules:
-        return df.withColumn(REASONS, F.array().cast("array<string>"))
+def _unique_names(rules: list[Rule]) -> list[str]:
     names: list[str] = []
     for r in rules:
         if r.name not in names:
             names.append(r.name)
-    failed = []
-    for name in names:
-        conds = [r.condition for r in rules if r.name == name]
-        ok = conds[0]
-        for c in conds[1:]:
-            ok = ok & c
-        failed.append(F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)))
-    return df.withColumn(REASONS, F.array_compact(F.array(*failed)))
+    return names
+
+
+def _holds(rules: list[Rule], name: str) -> Column:
+    """All rules called ``name`` hold; a NULL result counts as not holding."""
+    ok = F.lit(True)
+    for r in rules:
+        if r.name == name:
+            ok = ok & F.coalesce(r.condition, F.lit(False))
+    return ok
+
+
+def passes(rules: list[Rule]) -> Column:
+    """True when a row meets every rule; never NULL."""
+    ok = F.lit(True)
+    for r in rules:
+        ok = ok & F.coalesce(r.condition, F.lit(False))
+    return ok
+
+
+def reasons(rules: list[Rule]) -> Column:
+    """The names of the failed rules, in rule order, each once.
+
+    ``array_except`` with a NULL drops the passing slots; unlike a lambda
+    filter it keeps the expression inside whole-stage code generation.
+    """
+    if not rules:
+        return F.array().cast("array<string>")
+    slots = [F.when(~_holds(rules, n), F.lit(n)) for n in _unique_names(rules)]
+    return F.array_except(F.array(*slots), F.array(F.lit(None).cast("string")))
+
+
+def tag_rejects(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Append ``reject_reasons``: the names of the failed rules (empty when valid)."""
+    return df.withColumn(REASONS, reasons(rules))
 
 
 def valid_rows(tagged: DataFrame) -> DataFrame:
@@ -62,9 +86,13 @@ def rejected_rows(tagged: DataFrame) -> DataFrame:
 
 
 def validate(df: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:
-    """Split cleaned rows into (valid, rejected with reasons)."""
-    tagged = tag_rejects(df, rules)
-    return valid_rows(tagged), rejected_rows(tagged)
+    """Split cleaned rows into (valid, rejected with ``reject_reasons``).
+
+    The valid side is a plain boolean filter; reasons are built only for the
+    rejected side. Every row lands on exactly one side.
+    """
+    ok = passes(rules)
+    return df.where(ok), tag_rejects(df.where(~ok), rules)
 
 
 def audit(tagged: DataFrame, dataset: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.facts import build_sales_fact
-from tidemark.operators.validate import rejected_rows, valid_rows
 from tidemark.plans import sales
 from tidemark.plans.catalog import ensure_database, list_tables, register_table
 from tidemark.plans.gold import GOLD_CTES, GOLD_TABLES, Gold
@@ -54,11 +53,11 @@ def ingest_file_sources(spark: SparkSession, silver: Silver, lake: Lake) -> Data
     """
     tasks = {}
     for spec in FILE_SPECS:
-        tagged = silver.tagged(spec.name)
-        for side, rows_of, zone in (("valid", valid_rows, "silver"), ("rejected", rejected_rows, "rejected")):
+        valid, rejected = silver.split(spec.name)
+        for side, df, zone in (("valid", valid, "silver"), ("rejected", rejected, "rejected")):
             path = lake.path(zone, spec.name)
             tasks[f"{side}:{spec.name}"] = (
-                lambda df=rows_of(tagged), path=path, name=f"{side}_{spec.name}": _write_counted(df, path, name)
+                lambda df=df, path=path, name=f"{side}_{spec.name}": _write_counted(df, path, name)
             )
     counts = run_concurrently(tasks)
     rows = []

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.validate import rejected_rows, tag_rejects, valid_rows
+from tidemark.operators.validate import tag_rejects, validate
 from tidemark.plans.sources import Sources
 from tidemark.plans.specs import SPECS, DatasetSpec
 
@@ -55,16 +55,23 @@ class Silver:
             self._frames[key] = tag_rejects(self.cleaned(name), spec.rules())
         return self._frames[key]
 
+    def split(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """(valid rows, rejected rows with reasons) of a dataset."""
+        key = f"split:{name}"
+        if key not in self._frames:
+            self._frames[key] = validate(self.cleaned(name), SPECS[name].rules())
+        return self._frames[key]
+
     def table(self, name: str) -> DataFrame:
         """The Silver table: every row for database datasets, valid rows for files."""
         spec: DatasetSpec = SPECS[name]
         if not spec.validated:
             return self.cleaned(name)
-        return valid_rows(self.tagged(name))
+        return self.split(name)[0]
 
     def rejected(self, name: str) -> DataFrame:
         """Rows that failed validation, cleaned like Silver, with their reasons."""
-        return rejected_rows(self.tagged(name))
+        return self.split(name)[1]
 
     # Named accessors for readability in the reports.
     @cached_property

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalised_type
-from tidemark.operators.validate import tag_rejects, valid_rows
+from tidemark.operators.validate import validate
 from tidemark.plans.specs import WEB_EVENTS
 from tidemark.sources.lake import append_version, latest_version, read_version
 from tidemark.streaming.ingest import StreamPaths, await_all, dedup_stream, read_stream, start_file_sink
@@ -14,7 +14,7 @@ from tidemark.streaming.ingest import StreamPaths, await_all, dedup_stream, read
 
 def valid_events(stream: DataFrame) -> DataFrame:
     """Rows of an event stream that pass the Silver validation, standardised."""
-    return valid_rows(tag_rejects(WEB_EVENTS.clean(stream), WEB_EVENTS.rules()))
+    return validate(WEB_EVENTS.clean(stream), WEB_EVENTS.rules())[0]
 
 
 def deduplicated_event_stream(
