@@ -1,7 +1,7 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
 from tidemark.functions.dates import date_key, utc_date
-from tidemark.functions.ordering import Order, asc, desc, sort_key
+from tidemark.functions.ordering import Order, asc, desc, sort_columns
 from tidemark.functions.parse import to_decimal_double, to_long, to_utc_timestamp
 from tidemark.functions.text import code, strip_spaces
 
@@ -11,7 +11,7 @@ __all__ = [
     "code",
     "date_key",
     "desc",
-    "sort_key",
+    "sort_columns",
     "strip_spaces",
     "to_decimal_double",
     "to_long",

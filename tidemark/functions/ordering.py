@@ -1,12 +1,4 @@
-"""Sort keys that encode a multi-column ordering as one comparable struct.
-
-Spark orders structs field by field, with NULL before any value. To express
-"column by column, NULLs last" (or first) and descending components in one
-``min`` aggregate, each column contributes a NULL flag and a value that is
-negated when descending. Taking ``min`` of the key then selects the first row
-of the ordering with a partial (map-side) aggregate, which stays cheap even
-when one key holds a large share of the rows.
-"""
+"""Orderings over several columns, each ascending or descending, NULLs first or last."""
 
 from __future__ import annotations
 
@@ -14,15 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DateType,
-    DecimalType,
-    NumericType,
-    TimestampNTZType,
-    TimestampType,
-)
 
 
 @dataclass(frozen=True)
@@ -42,27 +25,13 @@ def desc(column: str, nulls_last: bool = True) -> Order:
     return Order(column, True, nulls_last)
 
 
-def _descending_value(c: Column, data_type: DataType) -> Column:
-    """A value whose ascending order is the descending order of ``c``."""
-    if isinstance(data_type, (TimestampType, TimestampNTZType)):
-        return -F.unix_micros(c.cast("timestamp"))
-    if isinstance(data_type, DateType):
-        return -F.unix_date(c)
-    if isinstance(data_type, BooleanType):
-        return ~c
-    if isinstance(data_type, (DecimalType, NumericType)):
-        return -c
-    raise TypeError(f"descending order of {data_type.simpleString()} is not supported")
-
-
-def sort_key(orders: list[Order], schema_types: dict[str, DataType]) -> list[Column]:
-    """The struct fields that encode ``orders``; compare them ascending."""
-    fields: list[Column] = []
-    for i, o in enumerate(orders):
+def sort_columns(orders: list[Order]) -> list[Column]:
+    """Sort expressions for ``orders``, in order."""
+    out = []
+    for o in orders:
         c = F.col(o.column)
-        # false sorts before true: with nulls last, a NULL gets flag true.
-        flag = c.isNull() if o.nulls_last else c.isNotNull()
-        value = _descending_value(c, schema_types[o.column]) if o.descending else c
-        fields.append(flag.alias(f"n{i}"))
-        fields.append(value.alias(f"v{i}"))
-    return fields
+        if o.descending:
+            out.append(c.desc_nulls_last() if o.nulls_last else c.desc_nulls_first())
+        else:
+            out.append(c.asc_nulls_last() if o.nulls_last else c.asc_nulls_first())
+    return out

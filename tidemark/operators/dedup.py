@@ -1,17 +1,19 @@
 """Deduplication that keeps one whole row per key, chosen by a total ordering.
 
-The row is chosen with ``min`` over a struct of (ordering key, row). That is an
-ordinary aggregate: each map task first reduces its rows to one per key, so a
-key holding a third of the table costs no more than any other key, and NULL
-keys form one group like any other value.
+The row is the first of its key under the ordering (``row_number() = 1``).
+Spark plans this filter as a group limit applied twice: once inside each map
+task before the shuffle, so every task sends at most one row per key, and
+once after it. A key holding a third of the table therefore costs no more
+shuffle than any other key, and NULL keys form one group like any other
+value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.ordering import Order, asc, sort_key
+from tidemark.functions.ordering import Order, asc, sort_columns
 
 
 def deduplicate(df: DataFrame, keys: list[str], order: list[Order] | None = None) -> DataFrame:
@@ -24,11 +26,8 @@ def deduplicate(df: DataFrame, keys: list[str], order: list[Order] | None = None
     others = [c for c in df.columns if c not in keys]
     if order is None:
         order = [asc(c) for c in others]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key_fields = sort_key(order, types)
-    payload = F.struct(*[F.col(c).alias(c) for c in others]).alias("row")
-    picked = df.groupBy(*keys).agg(F.min(F.struct(F.struct(*key_fields).alias("k"), payload)).alias("m"))
-    return picked.select(*keys, *[F.col("m.row")[c].alias(c) for c in others]).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*sort_columns(order))
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
