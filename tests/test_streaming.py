@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tidemark.plans.silver import Silver
+from tidemark.session import configure_streaming
 
 
 def canon(df):
@@ -24,6 +25,7 @@ def land_chunks(spark, rows, schema, folder, chunks):
 
 
 def test_event_ingestion_restart_gives_batch_result(spark, small_dir):
+    configure_streaming(spark)
     silver = Silver.at(spark, small_dir)
     raw = silver.raw("web_events")
     rows = raw.collect()

@@ -23,7 +23,7 @@ from tidemark.plans.gold import GOLD_TABLES, Gold
 from tidemark.plans.silver import Silver
 from tidemark.plans.sources import Sources
 from tidemark.plans.specs import PAYMENTS, SPECS, WEB_EVENTS
-from tidemark.session import configure, run_folder
+from tidemark.session import configure, configure_streaming, run_folder
 from tidemark.sources.files import describe, preview
 from tidemark.sources.lake import Lake, read_version
 from tidemark.streaming.events import (
@@ -463,7 +463,7 @@ def _raw_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def streaming_event_ingestion(spark: SparkSession, root: str) -> DataFrame:
     """The Silver sink of the streaming event ingestion after the whole log."""
-    configure(spark)
+    configure_streaming(spark)
     paths = StreamPaths(run_folder(spark, "stream-events"))
     await_all(*ingest_stream(_raw_stream(spark, root, "web_events"), WEB_EVENTS, paths))
     return spark.read.parquet(paths.sink("web_events"))
@@ -471,7 +471,7 @@ def streaming_event_ingestion(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_payment_ingestion(spark: SparkSession, root: str) -> DataFrame:
     """The Silver sink of the streaming payment ingestion after the whole landing."""
-    configure(spark)
+    configure_streaming(spark)
     paths = StreamPaths(run_folder(spark, "stream-payments"))
     await_all(*ingest_stream(_raw_stream(spark, root, "payments"), PAYMENTS, paths))
     return spark.read.parquet(paths.sink("payments"))
@@ -479,14 +479,14 @@ def streaming_payment_ingestion(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_event_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Valid events after the streaming dedup, one row per event_id."""
-    configure(spark)
+    configure_streaming(spark)
     paths = StreamPaths(run_folder(spark, "stream-dedup"))
     return spark.read.parquet(deduplicated_event_stream(spark, _raw_stream(spark, root, "web_events"), paths))
 
 
 def streaming_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly counts per event type from the deduplicated event stream."""
-    configure(spark)
+    configure_streaming(spark)
     paths = StreamPaths(run_folder(spark, "stream-hourly"))
     dedup = deduplicated_event_stream(spark, _raw_stream(spark, root, "web_events"), paths)
     return read_version(spark, hourly_event_counts_stream(spark, dedup, paths))

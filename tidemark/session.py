@@ -18,6 +18,14 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+# Streaming state (seen event ids, running counts) lives in RocksDB on local
+# disk instead of the executor heap, so a week of ids fits at any volume.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings of ``RECOMMENDED_CONF`` to a session."""
@@ -26,6 +34,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """``configure`` plus the state store of ``STREAMING_CONF``.
+
+    A query records its state store in its checkpoint, so this must be set
+    before a query first starts.
+    """
+    configure(spark)
+    for key, value in STREAMING_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
