@@ -54,6 +54,8 @@ REPORTS = [
     "product_history",
     "observed_dates",
     "payments_typed",
+    "duplicate_payment_report",
+    "rejected_rows_daily",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")

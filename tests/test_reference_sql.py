@@ -87,6 +87,9 @@ ORACLES = [
     ("monthly_active_buyers", sales.MONTHLY_ACTIVE_BUYERS_SQL),
     ("order_fulfilment_times", fulfilment.ORDER_FULFILMENT_TIMES_SQL),
     ("customer_changes_report", checks.CUSTOMER_CHANGES_REPORT_SQL),
+    ("duplicate_payment_report", fulfilment.DUPLICATE_PAYMENT_REPORT_SQL),
+    ("silver_product_changes", changes.SILVER_PRODUCT_CHANGES_SQL),
+    ("rejected_rows_daily", checks.REJECTED_ROWS_DAILY_SQL),
 ]
 
 ORDERED = {"monthly_sales", "warehouse_refresh"}

@@ -23,12 +23,15 @@ def top_pairs(
     k: int = 20,
     first_candidates: int = 512,
     growth: int = 4,
+    broadcast_rows: int = 100_000,
 ) -> DataFrame:
     """The ``k`` item pairs (a < b) found together in the most baskets.
 
     Returns rank (1..k), product_a, product_b, orders, ordered by orders
     descending, then a, then b. ``baskets`` holds one row per basket line;
     repeated items of a basket count once. NULL baskets and items are ignored.
+    The candidate list is broadcast while it holds at most ``broadcast_rows``
+    items and joined with a shuffle beyond that.
     """
     lines = (
         baskets.where(F.col(basket).isNotNull() & F.col(item).isNotNull())
@@ -45,8 +48,8 @@ def top_pairs(
         cand = head.orderBy(*by_freq).limit(m).select("item")
         outside = head.orderBy(F.asc("freq"), F.desc("item")).first() if n_items > m else None
         f_out = 0 if outside is None else int(outside["freq"])
-        # The candidate list holds at most m rows, a proven bound for the broadcast.
-        restricted = lines.join(F.broadcast(cand), "item")
+        # The candidate list holds at most m rows: broadcast it only under a fixed row bound.
+        restricted = lines.join(F.broadcast(cand) if m <= broadcast_rows else cand, "item")
         a = restricted.select("basket", F.col("item").alias("product_a"))
         b = restricted.select("basket", F.col("item").alias("product_b"))
         pairs = (

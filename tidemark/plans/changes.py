@@ -145,6 +145,8 @@ p_changes AS (
   WHERE rn = 1)
 """
 
+SILVER_PRODUCT_CHANGES_SQL = f"WITH {GOLD_CTES}, {PRODUCT_CHANGES_CTE} SELECT * FROM p_changes"
+
 APPLY_PRODUCT_CHANGES_SQL = f"""
 WITH {GOLD_CTES}, {PRODUCT_CHANGES_CTE},
 last AS (

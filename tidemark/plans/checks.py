@@ -89,6 +89,26 @@ def reject_reason_summary(silver: Silver) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+REJECT_TIMESTAMPS = (("payments", "payment_ts"), ("shipments", "shipped_ts"), ("web_events", "event_ts"))
+
+
+def rejected_rows_daily(silver: Silver) -> DataFrame:
+    """Rejected rows per dataset, UTC date of the row's own timestamp, and failed rule.
+
+    The date is NULL when the timestamp itself is missing or unreadable, so
+    those rows form their own group. A row failing two rules counts under both.
+    """
+    parts = [
+        silver.rejected(name)
+        .select(F.to_date(ts).alias("date"), F.explode("reject_reasons").alias("reason"))
+        .groupBy("date", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("dataset"), "date", "reason", "rows")
+        for name, ts in REJECT_TIMESTAMPS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def date_coverage(fact: DataFrame, name: str, dim_date: DataFrame) -> DataFrame:
     """Fact rows, NULL date keys, and non-NULL keys missing from the date dimension."""
     per_key = fact.groupBy("date_key").agg(F.count(F.lit(1)).alias("n"))
@@ -175,6 +195,16 @@ GROUP BY dataset, reason
 """
 
 
+REJECTED_ROWS_DAILY_SQL = f"""
+WITH {GOLD_CTES}
+SELECT dataset, date, reason, count(*) AS rows FROM (
+  SELECT 'payments' AS dataset, CAST(payment_ts AS DATE) AS date, unnest(reject_reasons) AS reason FROM r_payments
+  UNION ALL SELECT 'shipments', CAST(shipped_ts AS DATE), unnest(reject_reasons) FROM r_shipments
+  UNION ALL SELECT 'web_events', CAST(event_ts AS DATE), unnest(reject_reasons) FROM r_web_events) t
+GROUP BY dataset, date, reason
+"""
+
+
 def _coverage_sql(fact: str) -> str:
     return f"""
 SELECT '{fact}' AS fact, count(*) AS rows, count(*) FILTER (WHERE date_key IS NULL) AS null_keys,

@@ -319,6 +319,10 @@ def unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.unpaid_orders(s.orders, s.payments)
 
 
+def duplicate_payment_report(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment.duplicate_payment_report(_silver(spark, root).payments)
+
+
 def payment_failure_rate_by_method(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.payment_failure_rate_by_method(_silver(spark, root).payments)
 
@@ -416,6 +420,10 @@ def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     return checks.reject_reason_summary(_silver(spark, root))
 
 
+def rejected_rows_daily(spark: SparkSession, root: str) -> DataFrame:
+    return checks.rejected_rows_daily(_silver(spark, root))
+
+
 def fact_date_coverage_check(spark: SparkSession, root: str) -> DataFrame:
     return checks.fact_date_coverage_check(_gold(spark, root))
 
@@ -443,6 +451,12 @@ def customer_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     return changes.customer_incremental_merge(spark, _silver(spark, root).customers, target, CUSTOMER_CUTOFF)
 
 
+def silver_product_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The product change feed cleaned like Silver, one row per change_id, written and read back."""
+    feed = changes.cleaned_product_changes(_silver(spark, root).sources.read(spark, "product_changes"))
+    return _written(spark, feed, "silver", "product_changes")
+
+
 def apply_product_changes(spark: SparkSession, root: str) -> DataFrame:
     g = _gold(spark, root)
     return changes.apply_product_changes(g.dim_product, g.silver.sources.read(spark, "product_changes"))
