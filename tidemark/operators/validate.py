@@ -113,3 +113,12 @@ def reason_counts(rejected: DataFrame, dataset: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(dataset).alias("dataset"), "reason", "rows")
     )
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table: its name and row count, from one aggregate per table."""
+    parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
