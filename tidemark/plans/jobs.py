@@ -9,6 +9,7 @@ extra pass over the data.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,7 +27,7 @@ from tidemark.sources.lake import Lake, write_table
 
 def _write_counted(df: DataFrame, path: str, name: str, **kwargs) -> int:
     """Write ``df`` to ``path`` and return the number of rows written."""
-    obs = Observation(name)
+    obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, **kwargs)
     return int(obs.get["rows"])
 
