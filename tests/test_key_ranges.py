@@ -23,5 +23,6 @@ def test_extract_read_in_ranges_equals_full_read(spark, small_dir):
     source = DatabaseTable("customer_orders", path=f"{small_dir}/customer_orders.parquet")
     full = read_database_table(spark, source)
     for n, lo, hi in ((8, None, None), (3, 50_000_100, 50_000_200), (12, 0, 10)):
-        parts = read_database_table(spark, source, "order_id", n, lo, hi)
+        parts = read_database_table(spark, source, "order_id", n, lo, hi, split_extract=True)
+        assert parts.rdd.getNumPartitions() >= min(n, 2)
         assert sorted(parts.collect()) == sorted(full.collect())

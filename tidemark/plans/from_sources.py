@@ -160,8 +160,7 @@ def extract_orders_by_key_range(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingested_lake(spark: SparkSession, root: str, label: str) -> Lake:
     lake = _lake(spark, label)
-    jobs.ingest_file_sources(spark, _silver(spark, root), lake)
-    jobs.ingest_database_sources(spark, _silver(spark, root, split_reads=True), lake)
+    jobs.ingest_all(spark, _silver(spark, root, split_reads=True), lake)
     return lake
 
 

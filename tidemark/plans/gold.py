@@ -113,6 +113,8 @@ class Gold:
 
     @cached_property
     def observed_dates(self) -> DataFrame:
+        if self.silver is None:
+            raise ValueError("observed dates are derived from Silver; the lake keeps only dim_date")
         return activity_dates(self.silver)
 
     @cached_property

@@ -72,7 +72,7 @@ def ingest_database_sources(spark: SparkSession, silver: Silver, lake: Lake) ->
     """Extract the five database tables to Silver and report the rows written.
 
     ``silver`` should read with ``split_reads`` so that orders and order
-    lines come in parallel key ranges.
+    lines held in a database come in parallel key ranges.
     """
     tasks = {
         spec.name: (
@@ -94,8 +94,12 @@ def extract_orders_by_key_range(
     lower_bound: int | None = None,
     upper_bound: int | None = None,
 ) -> DataFrame:
-    """Read orders in ``ranges`` key ranges of order_id, standardise, and replace Silver orders."""
-    raw = silver.sources.read(spark, ORDERS.source, "order_id", ranges, lower_bound, upper_bound)
+    """Read orders in ``ranges`` key ranges of order_id, standardise, and replace Silver orders.
+
+    The ranges are applied to a Parquet extract too, each as its own scan,
+    so the range logic is exercised whatever the source.
+    """
+    raw = silver.sources.read(spark, ORDERS.source, "order_id", ranges, lower_bound, upper_bound, split_extract=True)
     path = lake.path("silver", "orders")
     write_table(ORDERS.clean(raw), path)
     return spark.read.parquet(path)
@@ -144,10 +148,23 @@ def monthly_sales_from_catalog(spark: SparkSession, database: str) -> DataFrame:
     return sales.monthly_sales(spark.table(f"{database}.fact_sales"), spark.table(f"{database}.dim_date"))
 
 
+def ingest_all(spark: SparkSession, silver: Silver, lake: Lake) -> None:
+    """Run the file ingestion and the database extraction side by side (they share no table)."""
+    run_concurrently(
+        {
+            "files": lambda: ingest_file_sources(spark, silver, lake).count(),
+            "database": lambda: ingest_database_sources(spark, silver, lake).count(),
+        }
+    )
+
+
 def warehouse_refresh(spark: SparkSession, silver: Silver, lake: Lake, database: str) -> DataFrame:
-    """Raw sources to the monthly report: ingest, extract, build Gold, publish, report."""
-    ingest_file_sources(spark, silver, lake)
-    ingest_database_sources(spark, silver, lake)
+    """Raw sources to the monthly report: ingest and extract, build Gold, publish, report.
+
+    Each stage reads only what the previous one wrote, so a restart from any
+    stage gives the same tables and report.
+    """
+    ingest_all(spark, silver, lake)
     build_gold(spark, lake)
     publish_gold(spark, lake, database)
     return monthly_sales_from_catalog(spark, database)

@@ -21,8 +21,8 @@ class Silver:
     """Lazy Silver frames over one set of sources.
 
     ``split_reads`` reads the two large database tables in their key ranges
-    (the extraction path); analytic plans read them whole, which lets the
-    scan be split by file size instead.
+    when they come over JDBC (the extraction path). Parquet extracts are read
+    in one scan either way: Spark already splits a file scan by size.
     """
 
     def __init__(self, spark: SparkSession, sources: Sources, split_reads: bool = False):

@@ -52,12 +52,17 @@ class Sources:
         ranges: int = 1,
         lower_bound: int | None = None,
         upper_bound: int | None = None,
+        split_extract: bool = False,
     ) -> DataFrame:
-        """Read a raw dataset as it lies; database tables may be split in key ranges."""
+        """Read a raw dataset as it lies.
+
+        Database tables are read in ``ranges`` ranges of ``range_key``; a
+        Parquet extract only when ``split_extract`` asks for it.
+        """
         source = self.tables[name]
         if isinstance(source, DatabaseTable):
-            return read_database_table(spark, source, range_key, ranges, lower_bound, upper_bound)
-        if range_key and ranges > 1 and source.format == "parquet":
+            return read_database_table(spark, source, range_key, ranges, lower_bound, upper_bound, split_extract)
+        if split_extract and range_key and ranges > 1 and source.format == "parquet":
             extract = DatabaseTable(name, path=source.path)
-            return read_database_table(spark, extract, range_key, ranges, lower_bound, upper_bound)
+            return read_database_table(spark, extract, range_key, ranges, lower_bound, upper_bound, True)
         return read_source(spark, source)

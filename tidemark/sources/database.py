@@ -5,10 +5,12 @@ the work: the first is open below and the last open above, and NULL keys go
 with the first, so every row is read exactly once whatever the bounds. Without
 bounds they come from the table's minimum and maximum key.
 
-The same predicates drive two kinds of source: a JDBC table (one query and one
-task per range, through ``DataFrameReader.jdbc(predicates=...)``) and a table
-already extracted to Parquet (one filtered scan per range; the filter reaches
-the Parquet reader, which skips row groups outside the range).
+The predicates drive a JDBC table as one query and one task per range,
+through ``DataFrameReader.jdbc(predicates=...)``. A table already extracted
+to Parquet needs no ranges: Spark splits a file scan into tasks by size. On
+request (``split_extract``) an extract is still read as one filtered scan per
+range; each filter reaches the Parquet reader, which skips row groups outside
+the range, so an extract written in key order is read about once in total.
 """
 
 from __future__ import annotations
@@ -81,12 +83,14 @@ def read_database_table(
     num_partitions: int = 1,
     lower_bound: int | None = None,
     upper_bound: int | None = None,
+    split_extract: bool = False,
 ) -> DataFrame:
     """Read a whole source table, split into key ranges when asked.
 
     Returns the rows with the source's own schema. With ``partition_column``
-    and ``num_partitions`` > 1 the read is split into ranges of that key;
-    missing bounds are taken from the data.
+    and ``num_partitions`` > 1 a JDBC read is split into ranges of that key;
+    missing bounds are taken from the table. A Parquet extract is read in one
+    scan unless ``split_extract`` asks for the ranges too.
     """
     if source.url is not None:
         props = {"fetchsize": str(source.fetch_size), **source.properties}
@@ -104,7 +108,7 @@ def read_database_table(
     if source.path is None:
         raise ValueError(f"{source.table}: give a JDBC url or an extract path")
     full = spark.read.parquet(source.path)
-    if not partition_column or num_partitions <= 1:
+    if not partition_column or num_partitions <= 1 or not split_extract:
         return full
     if lower_bound is None or upper_bound is None:
         found = _key_bounds_frame(full, partition_column)
