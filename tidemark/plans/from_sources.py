@@ -23,7 +23,7 @@ from tidemark.plans.silver import Silver
 from tidemark.plans.sources import Sources
 from tidemark.plans.specs import PAYMENTS, SPECS, WEB_EVENTS
 from tidemark.session import configure, configure_streaming, run_folder
-from tidemark.sources.files import describe, preview
+from tidemark.sources.files import describe, preview, text_schema
 from tidemark.sources.lake import Lake, read_version
 from tidemark.streaming.events import (
     deduplicated_event_stream,
@@ -468,9 +468,9 @@ def product_history(spark: SparkSession, root: str) -> DataFrame:
 # Streaming -------------------------------------------------------------------
 
 
-def _raw_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+def _raw_stream(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
     """A stream over the raw extract ``{root}/{table}.parquet``."""
-    return read_stream(spark, root, file_pattern=f"{table}.parquet")
+    return read_stream(spark, root, schema=schema, file_pattern=f"{table}.parquet")
 
 
 def streaming_event_ingestion(spark: SparkSession, root: str) -> DataFrame:
@@ -485,7 +485,8 @@ def streaming_payment_ingestion(spark: SparkSession, root: str) -> DataFrame:
     """The Silver sink of the streaming payment ingestion after the whole landing."""
     configure_streaming(spark)
     paths = StreamPaths(run_folder(spark, "stream-payments"))
-    await_all(*ingest_stream(_raw_stream(spark, root, "payments"), PAYMENTS, paths))
+    declared = text_schema(list(PAYMENTS.columns))
+    await_all(*ingest_stream(_raw_stream(spark, root, "payments", declared), PAYMENTS, paths))
     return spark.read.parquet(paths.sink("payments"))
 
 
