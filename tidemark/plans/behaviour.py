@@ -163,7 +163,7 @@ def top_customers_by_events(events: DataFrame, n: int = 10) -> DataFrame:
     total = events.agg(F.count(F.lit(1))).scalar()
     per_customer = events.groupBy("customer_id").agg(F.count(F.lit(1)).alias("events"))
     top = top_n(per_customer, n, [F.desc("events"), F.asc("customer_id")])
-    return top.select("rank", "customer_id", "events", (F.col("events") / total).cast("double").alias("share"))
+    return top.select("rank", "customer_id", "events", F.try_divide(F.col("events").cast("double"), total).alias("share"))
 
 
 def approx_daily_unique_visitors(web_events: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -231,21 +231,29 @@ def top_customers_by_revenue(fact_sales: DataFrame, dim_customer: DataFrame, n:
         "full_name",
         "revenue",
         "orders",
-        (F.col("revenue").cast("double") / total).alias("share"),
+        F.try_divide(F.col("revenue").cast("double"), total).alias("share"),
     )
 
 
 def customer_order_summary(fact_sales: DataFrame) -> DataFrame:
-    """Lifetime orders, revenue, first and last order time and mean order value per customer."""
-    return fact_sales.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("orders"),
-        _revenue().alias("revenue"),
-        F.min("order_ts").alias("first_order_ts"),
-        F.max("order_ts").alias("last_order_ts"),
-        (
-            F.sum("line_total").cast("double")
-            / F.count_distinct(F.when(F.col("line_total").isNotNull(), F.col("order_id")))
-        ).alias("avg_order_value"),
+    """Lifetime orders, revenue, first and last order time and mean order value per customer.
+
+    Lines are first reduced to one row per (customer, order); each order
+    belongs to one customer, so the per-customer figures are plain sums and
+    counts over those rows, with no distinct aggregate that would expand the
+    lines.
+    """
+    per_order = fact_sales.groupBy("customer_id", "order_id").agg(
+        F.sum("line_total").alias("order_total"),
+        F.min("order_ts").alias("first_ts"),
+        F.max("order_ts").alias("last_ts"),
+    )
+    return per_order.groupBy("customer_id").agg(
+        F.count("order_id").alias("orders"),
+        _revenue("order_total").alias("revenue"),
+        F.min("first_ts").alias("first_order_ts"),
+        F.max("last_ts").alias("last_order_ts"),
+        F.try_divide(F.sum("order_total").cast("double"), F.count("order_total")).alias("avg_order_value"),
     )
 
 
