@@ -90,6 +90,7 @@ ORACLES = [
     ("duplicate_payment_report", fulfilment.DUPLICATE_PAYMENT_REPORT_SQL),
     ("silver_product_changes", changes.SILVER_PRODUCT_CHANGES_SQL),
     ("rejected_rows_daily", checks.REJECTED_ROWS_DAILY_SQL),
+    ("source_row_counts", checks.SOURCE_ROW_COUNTS_SQL),
 ]
 
 ORDERED = {"monthly_sales", "warehouse_refresh"}

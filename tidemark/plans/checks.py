@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.validate import reason_counts
+from tidemark.operators.validate import reason_counts, row_counts
 from tidemark.plans.gold import GOLD_CTES
 from tidemark.plans.silver import Silver
 
@@ -39,6 +39,11 @@ FOREIGN_KEYS = (
 )
 
 
+def source_row_counts(silver: Silver, tables: tuple[str, ...]) -> DataFrame:
+    """Rows of each raw source as read, before any cleaning, one row per source table."""
+    return row_counts({t: silver.sources.read(silver.spark, t) for t in tables})
+
+
 def key_profile(df: DataFrame, table: str, key: str) -> DataFrame:
     """Rows, NULL keys, distinct keys and keys held more than once, for one table."""
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
@@ -179,6 +184,21 @@ FROM s_{child} c WHERE c.{column} IS NOT NULL
 """
 
 
+SOURCE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in (
+        "customers",
+        "suppliers",
+        "products",
+        "customer_orders",
+        "order_items",
+        "payments",
+        "shipments",
+        "web_events",
+        "product_changes",
+    )
+)
+
 KEY_UNIQUENESS_CHECK_SQL = f"WITH {GOLD_CTES} " + " UNION ALL ".join(
     _key_profile_sql(t, f"s_{t}", k) for t, k in NATURAL_KEYS
 )

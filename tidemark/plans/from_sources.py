@@ -20,7 +20,7 @@ from tidemark.plans import behaviour, changes, checks, fulfilment, jobs, sales
 from tidemark.plans.catalog import register_views
 from tidemark.plans.gold import GOLD_TABLES, Gold
 from tidemark.plans.silver import Silver
-from tidemark.plans.sources import Sources
+from tidemark.plans.sources import RAW_TABLES, Sources
 from tidemark.plans.specs import PAYMENTS, SPECS, WEB_EVENTS
 from tidemark.session import configure, configure_streaming, run_folder
 from tidemark.sources.files import describe, preview, text_schema
@@ -406,6 +406,11 @@ def customer_session_windows(spark: SparkSession, root: str) -> DataFrame:
 # Checks --------------------------------------------------------------------
 
 
+def source_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each of the nine raw sources as extracted."""
+    return checks.source_row_counts(_silver(spark, root), RAW_TABLES)
+
+
 def key_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:
     return checks.key_uniqueness_check(_silver(spark, root))
 
