@@ -174,12 +174,14 @@ def write_partitioned_fact_sales(spark: SparkSession, fact_sales: DataFrame, pat
     """Write the sales fact partitioned by UTC year and month of order_ts; rows per partition.
 
     Lines without order_ts land in the partition with NULL year and month. A
-    filter on year and month then reads only that partition's folder. The
-    rows are clustered by the partition columns first, so each task writes
-    few files.
+    filter on year and month then reads only that partition's folder. Rows
+    are range-partitioned on (year, month, order_item_id) first: Spark samples
+    the keys, so a large month is spread over many tasks while each task
+    holds one month or a few, and writes few files.
     """
     by_month = fact_sales.withColumns({"year": F.year("order_ts"), "month": F.month("order_ts")})
-    write_table(by_month.repartition("year", "month"), path, partition_by=["year", "month"])
+    clustered = by_month.repartitionByRange("year", "month", "order_item_id")
+    write_table(clustered, path, partition_by=["year", "month"])
     back = spark.read.parquet(path)
     return back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
