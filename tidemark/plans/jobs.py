@@ -11,12 +11,14 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable
+from typing import Any
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.facts import build_sales_fact
+from tidemark.operators.validate import passes, tag_rejects
 from tidemark.plans import sales
 from tidemark.plans.catalog import ensure_database, list_tables, register_table
 from tidemark.plans.gold import GOLD_CTES, GOLD_TABLES, Gold
@@ -32,7 +34,7 @@ def _write_counted(df: DataFrame, path: str, name: str, **kwargs) -> int:
     return int(obs.get["rows"])
 
 
-def run_concurrently(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
+def run_concurrently(tasks: dict[str, Callable[[], Any]]) -> dict[str, Any]:
     """Run independent write jobs at the same time and return their results by name.
 
     Spark schedules jobs submitted from several driver threads side by side,
@@ -47,24 +49,39 @@ def run_concurrently(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
 def ingest_file_sources(spark: SparkSession, silver: Silver, lake: Lake) -> DataFrame:
     """Land payments, shipments and web events as Silver and rejected tables, with counts.
 
-    Returns dataset, raw_rows, valid_rows, rejected_rows; raw = valid +
-    rejected holds by construction, since every tagged row goes to exactly
-    one side. Both sides are replaced, the rejected one even when empty.
-    The six writes are independent and run concurrently.
+    Returns dataset, raw_rows, valid_rows, rejected_rows. The raw and valid
+    counts are observed on the valid-side write, before its filter, and the
+    rejected count on the rejected-side write, so raw = valid + rejected is a
+    real check across two jobs rather than a sum; the job fails if it does
+    not hold. Both sides are replaced, the rejected one even when empty. The
+    six writes are independent and run concurrently.
     """
+    observed = {}
     tasks = {}
     for spec in FILE_SPECS:
-        valid, rejected = silver.split(spec.name)
-        for side, df, zone in (("valid", valid, "silver"), ("rejected", rejected, "rejected")):
-            path = lake.path(zone, spec.name)
-            tasks[f"{side}:{spec.name}"] = (
-                lambda df=df, path=path, name=f"{side}_{spec.name}": _write_counted(df, path, name)
+        cleaned = silver.cleaned(spec.name)
+        rules = spec.rules()
+        ok = passes(rules)
+        obs = Observation(f"raw_{spec.name}_{uuid.uuid4().hex[:8]}")
+        observed[spec.name] = obs
+        valid = cleaned.observe(obs, F.count(F.lit(1)).alias("raw"), F.count_if(ok).alias("valid")).where(ok)
+        rejected = tag_rejects(cleaned.where(~ok), rules)
+        tasks[f"valid:{spec.name}"] = (
+            lambda df=valid, path=lake.path("silver", spec.name): write_table(df, path)
+        )
+        tasks[f"rejected:{spec.name}"] = (
+            lambda df=rejected, path=lake.path("rejected", spec.name), name=f"rejected_{spec.name}": (
+                _write_counted(df, path, name)
             )
+        )
     counts = run_concurrently(tasks)
     rows = []
     for spec in FILE_SPECS:
-        valid, rejected = counts[f"valid:{spec.name}"], counts[f"rejected:{spec.name}"]
-        rows.append((spec.name, valid + rejected, valid, rejected))
+        metrics = observed[spec.name].get
+        raw, valid, rejected = int(metrics["raw"]), int(metrics["valid"]), counts[f"rejected:{spec.name}"]
+        if raw != valid + rejected:
+            raise RuntimeError(f"{spec.name}: {raw} raw rows but {valid} valid and {rejected} rejected")
+        rows.append((spec.name, raw, valid, rejected))
     return spark.createDataFrame(rows, "dataset string, raw_rows bigint, valid_rows bigint, rejected_rows bigint")
 
 
