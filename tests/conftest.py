@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Collected timestamps come back in the process's local zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

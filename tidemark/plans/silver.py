@@ -113,7 +113,6 @@ class WrittenSilver(Silver):
         return self.lake.read(self.spark, "rejected", name)
 
 
-
 # Reference SQL (DuckDB) for the Silver and rejected tables, over the raw
 # extracts registered as views under their own names, in a UTC session. It
 # restates the cleaning rules independently of the DataFrame code above, so
