@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same_rows, duck
 from tidemark.plans import behaviour, changes, checks, from_sources, fulfilment, gold, jobs, sales, silver
 
-ORACLES = [
+REFERENCE_SQL = [
     ("ingest_file_sources", silver.INGEST_FILE_SOURCES_SQL),
     ("ingest_database_sources", silver.INGEST_DATABASE_SOURCES_SQL),
     ("build_gold", gold.BUILD_GOLD_SQL),
@@ -102,7 +102,7 @@ ORDERED = {"monthly_sales", "warehouse_refresh"}
 ARRIVAL_DEPENDENT = {"streaming_hourly_event_counts"}
 
 
-@pytest.mark.parametrize("name,sql", ORACLES, ids=[n for n, _ in ORACLES])
+@pytest.mark.parametrize("name,sql", REFERENCE_SQL, ids=[n for n, _ in REFERENCE_SQL])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_reference_sql(spark, small_dir, odd_dir, name, sql, which):
     folder = small_dir if which == "small" else odd_dir
