@@ -33,10 +33,14 @@ def top_pairs(
     The candidate list is broadcast while it holds at most ``broadcast_rows``
     items and joined with a shuffle beyond that.
     """
+    # The distinct (basket, item) pairs are read by every pass; writing these two
+    # narrow columns to the checkpoint folder once spares recomputing the
+    # input's plan and cuts its lineage.
     lines = (
         baskets.where(F.col(basket).isNotNull() & F.col(item).isNotNull())
         .select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         .distinct()
+        .checkpoint()
     )
     freq = lines.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).checkpoint()
     n_items = freq.count()
