@@ -4,9 +4,9 @@ A session of a key is a run of its events in time order in which each event
 follows the previous one by at most ``gap``. A plain window partitioned by
 the key would send all events of a very active customer to one task. Here the
 events are first split into (key, time bucket) groups, sessions are found
-inside each bucket with an ordinary window, and only the sessions that can
-cross a bucket edge (those within ``gap`` of it) are merged in a second,
-much smaller pass. Bucket width is at least ``gap``, so sessions in
+inside each bucket with Spark's ``session_window`` (a new session after a
+gap of more than ``gap``), and only the sessions that can cross a bucket
+edge (those within ``gap`` of it) are merged in a second, much smaller pass. Bucket width is at least ``gap``, so sessions in
 non-adjacent buckets can never join.
 """
 
@@ -41,10 +41,9 @@ def sessionize(
     e = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
         F.col(key).alias("k"), F.unix_micros(F.col(ts)).alias("t")
     )
-    e = e.withColumn("b", F.floor(F.col("t") / bucket_us))
+    e = e.withColumn("b", F.floor(F.col("t") / bucket_us)).withColumn("ts", F.timestamp_micros("t"))
     # Pass 1: sessions inside each (key, bucket).
-    marked = _island_ids(e.withColumn("t_end", F.col("t")), ["k", "b"], "t", "t_end", gap_us)
-    local = marked.groupBy("k", "b", "_island").agg(
+    local = e.groupBy("k", "b", F.session_window("ts", f"{gap_seconds} seconds")).agg(
         F.min("t").alias("s"), F.max("t").alias("l"), F.count(F.lit(1)).alias("n")
     )
     # Only sessions that start or end within the gap of a bucket edge can merge.
