@@ -15,9 +15,10 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def ensure_database(spark: SparkSession, database: str) -> None:
-    """Create the database if absent."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create the database if absent, with its folder at ``location`` when given."""
+    where = "" if location is None else " LOCATION '" + location.replace("'", "\\'") + "'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
 
 
 def _location(spark: SparkSession, qualified: str) -> str | None:

@@ -153,8 +153,12 @@ def build_gold(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def publish_gold(spark: SparkSession, lake: Lake, database: str) -> DataFrame:
-    """Register the eight Gold tables in ``database`` and list them with column counts."""
-    ensure_database(spark, database)
+    """Register the eight Gold tables in ``database`` and list them with column counts.
+
+    A new database gets its folder beside the lake's zones; the tables are
+    external and stay where the Gold build wrote them.
+    """
+    ensure_database(spark, database, f"{lake.root.rstrip('/')}/catalog/{database}.db")
     for name in GOLD_TABLES:
         register_table(spark, database, name, lake.path("gold", name))
     return list_tables(spark, database, list(GOLD_TABLES))
