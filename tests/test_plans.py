@@ -56,6 +56,8 @@ REPORTS = [
     "payments_typed",
     "duplicate_payment_report",
     "rejected_rows_daily",
+    "gold_table_profile",
+    "source_row_counts",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF")

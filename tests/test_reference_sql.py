@@ -91,6 +91,7 @@ REFERENCE_SQL = [
     ("silver_product_changes", changes.SILVER_PRODUCT_CHANGES_SQL),
     ("rejected_rows_daily", checks.REJECTED_ROWS_DAILY_SQL),
     ("source_row_counts", checks.SOURCE_ROW_COUNTS_SQL),
+    ("gold_table_profile", checks.GOLD_TABLE_PROFILE_SQL),
 ]
 
 ORDERED = {"monthly_sales", "warehouse_refresh"}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.validate import reason_counts, row_counts
-from tidemark.plans.gold import GOLD_CTES
+from tidemark.plans.gold import GOLD_CTES, GOLD_TABLES
 from tidemark.plans.silver import Silver
 
 NATURAL_KEYS = (
@@ -136,6 +136,29 @@ def fact_date_coverage_check(gold) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Rows and NULL count of every column of ``df``, one output row per column.
+
+    One aggregate computes all counts in a single pass; ``stack`` turns the
+    wide result into rows.
+    """
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)],
+    )
+    pairs = ", ".join(f"'{c}', n{i}" for i, c in enumerate(df.columns))
+    return counts.select(
+        F.lit(table).alias("table_name"),
+        F.expr(f"stack({len(df.columns)}, {pairs}) AS (column_name, null_count)"),
+        F.col("_rows").alias("rows"),
+    ).select("table_name", "column_name", "rows", "null_count")
+
+
+def gold_table_profile(gold) -> DataFrame:
+    """Rows and NULL counts per column of the eight Gold tables."""
+    return reduce(DataFrame.unionByName, [column_profile(gold.table(t), t) for t in GOLD_TABLES])
+
+
 def customer_changes_report(customers: DataFrame) -> DataFrame:
     """Customers with two or more distinct extracted rows and which attributes differ.
 
@@ -205,6 +228,41 @@ KEY_UNIQUENESS_CHECK_SQL = f"WITH {GOLD_CTES} " + " UNION ALL ".join(
 
 ORPHAN_CHECK_SQL = f"WITH {GOLD_CTES} " + " UNION ALL ".join(_orphan_sql(*fk) for fk in FOREIGN_KEYS)
 
+def _profile_sql(table: str, columns: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {table}"
+        for c in columns
+    )
+
+
+GOLD_COLUMNS = {
+    "dim_customer": ("customer_id", "full_name", "email", "country", "city", "created_at", "updated_at"),
+    "dim_supplier": ("supplier_id", "supplier_name", "country", "created_at"),
+    "dim_product": ("product_id", "supplier_id", "sku", "product_name", "category", "unit_price", "unit_cost", "active"),
+    "dim_date": ("date", "date_key", "year", "quarter", "month", "day", "day_of_week", "is_weekend"),
+    "fact_sales": (
+        "order_item_id", "order_id", "customer_id", "product_id", "supplier_id", "date_key", "order_ts",
+        "quantity", "unit_price", "line_total", "order_status", "currency",
+    ),
+    "fact_payments": (
+        "payment_id", "order_id", "customer_id", "payment_ts", "amount", "currency", "payment_method",
+        "payment_status", "transaction_ref", "date_key",
+    ),
+    "fact_shipments": (
+        "shipment_id", "order_id", "customer_id", "carrier", "tracking_number", "shipped_ts", "delivered_ts",
+        "shipment_status", "date_key",
+    ),
+    "fact_events": (
+        "event_id", "event_ts", "event_type", "customer_id", "order_id", "product_id", "device", "session_id",
+        "date_key",
+    ),
+}
+
+GOLD_TABLE_PROFILE_SQL = f"WITH {GOLD_CTES} " + " UNION ALL ".join(
+    _profile_sql(t, cols) for t, cols in GOLD_COLUMNS.items()
+)
+
 REJECT_REASON_SUMMARY_SQL = f"""
 WITH {GOLD_CTES}
 SELECT dataset, reason, count(*) AS rows FROM (

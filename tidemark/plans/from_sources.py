@@ -431,6 +431,11 @@ def fact_date_coverage_check(spark: SparkSession, root: str) -> DataFrame:
     return checks.fact_date_coverage_check(_gold(spark, root))
 
 
+def gold_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and NULL counts per column of every Gold table built from the extracts."""
+    return checks.gold_table_profile(_gold(spark, root))
+
+
 def customer_changes_report(spark: SparkSession, root: str) -> DataFrame:
     return checks.customer_changes_report(_silver(spark, root).customers)
 
