@@ -210,97 +210,118 @@ def ad_hoc_sql_over_gold(spark: SparkSession, root: str, sql: str | None = None)
 
 
 def fact_sales_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the number of sales fact rows."""
     return sales.fact_sales_rows(_gold(spark, root).fact_sales)
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue (rounded half up to cents), units and distinct orders per year and month."""
     g = _gold(spark, root)
     return sales.monthly_sales(g.fact_sales, g.sales_dates)
 
 
 def monthly_sales_approx(spark: SparkSession, root: str) -> DataFrame:
+    """``monthly_sales`` with a HyperLogLog++ distinct order count."""
     g = _gold(spark, root)
     return sales.monthly_sales_approx(g.fact_sales, g.sales_dates)
 
 
 def quarterly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue (rounded half up), units and distinct orders per year and quarter."""
     g = _gold(spark, root)
     return sales.quarterly_sales(g.fact_sales, g.sales_dates)
 
 
 def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, distinct orders and active days per day of week (1 Sunday .. 7 Saturday)."""
     g = _gold(spark, root)
     return sales.sales_by_weekday(g.fact_sales, g.sales_dates)
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units, distinct orders and lines per date key."""
     return sales.daily_sales(_gold(spark, root).fact_sales)
 
 
 def monthly_sales_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and distinct orders per month and currency, never converted or mixed."""
     return sales.monthly_sales_by_currency(_gold(spark, root).fact_sales)
 
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units, distinct orders and distinct products per category (case kept)."""
     g = _gold(spark, root)
     return sales.revenue_by_category(g.fact_sales, g.dim_product)
 
 
 def returns_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and units in returned orders per category, and their ratio."""
     g = _gold(spark, root)
     return sales.returns_by_category(g.fact_sales, g.dim_product)
 
 
 def supplier_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost at product unit cost, and gross margin per supplier of the fact."""
     g = _gold(spark, root)
     return sales.supplier_margin(g.fact_sales, g.dim_product, g.dim_supplier)
 
 
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, distinct orders and buying customers per customer country (case kept)."""
     g = _gold(spark, root)
     return sales.revenue_by_country(g.fact_sales, g.dim_customer)
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ``n`` products with the highest revenue, ties to the smaller product_id."""
     g = _gold(spark, root)
     return sales.top_products_by_revenue(g.fact_sales, g.dim_product)
 
 
 def top_customers_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ``n`` customers with the highest revenue and their share of all revenue."""
     g = _gold(spark, root)
     return sales.top_customers_by_revenue(g.fact_sales, g.dim_customer)
 
 
 def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime orders, revenue, first and last order time and mean order value per customer."""
     return sales.customer_order_summary(_gold(spark, root).fact_sales)
 
 
 def inactive_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, units, revenue and last order time of products flagged inactive."""
     g = _gold(spark, root)
     return sales.inactive_product_sales(g.fact_sales, g.dim_product)
 
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per number of lines, with the mean units of those orders."""
     return sales.basket_size_distribution(_gold(spark, root).fact_sales)
 
 
 def product_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty product pairs found together in the most orders, counted exactly."""
     return top_pairs(_gold(spark, root).fact_sales, "order_id", "product_id", k=20)
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers active per cohort month and months since their first order."""
     return sales.customer_cohort_retention(_gold(spark, root).fact_sales)
 
 
 def monthly_active_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buyers, first-time buyers and revenue per month."""
     return sales.monthly_active_buyers(_gold(spark, root).fact_sales)
 
 
 def order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per month."""
     return sales.order_value_quantiles(_gold(spark, root).fact_sales)
 
 
 def order_status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per year, month and status; NULL times and NULL statuses are their own groups."""
     return sales.order_status_breakdown(_silver(spark, root).orders)
 
 
@@ -308,46 +329,56 @@ def order_status_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's line total against what was paid, classified."""
     g = _gold(spark, root)
     return fulfilment.payment_reconciliation(g.silver.orders, g.fact_sales, g.silver.payments)
 
 
 def unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders not cancelled with no successful payment, and their failed attempts."""
     s = _silver(spark, root)
     return fulfilment.unpaid_orders(s.orders, s.payments)
 
 
 def duplicate_payment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Payment ids held by two or more valid rows, with the copies and whether all are equal."""
     return fulfilment.duplicate_payment_report(_silver(spark, root).payments)
 
 
 def payment_failure_rate_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, failed attempts and their ratio per payment method (distinct rows)."""
     return fulfilment.payment_failure_rate_by_method(_silver(spark, root).payments)
 
 
 def payment_method_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Successful payments and their amount per month and method (distinct rows)."""
     return fulfilment.payment_method_mix_monthly(_silver(spark, root).payments)
 
 
 def payment_latency_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes from order to its first successful payment, per method of that payment."""
     s = _silver(spark, root)
     return fulfilment.payment_latency_by_method(s.orders, s.payments)
 
 
 def delivery_times_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier: shipments, deliveries, delivery hours (mean, least, greatest), impossible times."""
     return fulfilment.delivery_times_by_carrier(_silver(spark, root).shipments)
 
 
 def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct shipments delivered more than ``days`` days after dispatch."""
     return fulfilment.late_deliveries(_silver(spark, root).shipments)
 
 
 def orders_without_shipment(spark: SparkSession, root: str) -> DataFrame:
+    """Orders marked shipped or delivered with no valid shipment row."""
     s = _silver(spark, root)
     return fulfilment.orders_without_shipment(s.orders, s.shipments)
 
 
 def order_fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of order: shipments, mean hours to dispatch, deliveries, mean hours to delivery."""
     s = _silver(spark, root)
     return fulfilment.order_fulfilment_times(s.orders, s.shipments)
 
@@ -360,46 +391,57 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid web events with repeated deliveries removed, one row per event_id."""
     return _events(spark, root)
 
 
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids held by two or more rows, with the number of copies and whether all are equal."""
     return behaviour.duplicate_event_report(_silver(spark, root).web_events)
 
 
 def conversion_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: sessions, sessions that viewed, added to cart and purchased, and customers."""
     return behaviour.conversion_funnel_daily(_events(spark, root))
 
 
 def cart_abandonment_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per date of a session's first event: sessions with a cart addition and those never purchased."""
     return behaviour.cart_abandonment_daily(_events(spark, root))
 
 
 def product_view_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Views, cart additions, purchases and purchases per view for each product."""
     return behaviour.product_view_to_purchase(_events(spark, root))
 
 
 def device_mix_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Events and distinct customers per date and device (trimmed, lower-cased)."""
     return behaviour.device_mix_daily(_events(spark, root))
 
 
 def event_type_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events, distinct customers and distinct products per date and event type."""
     return behaviour.event_type_daily_counts(_events(spark, root))
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per session_id: customer, first and last event, duration, events, purchase flag."""
     return behaviour.session_summary(_events(spark, root))
 
 
 def top_customers_by_events(spark: SparkSession, root: str) -> DataFrame:
+    """The ``n`` customers with the most events and their share of all events."""
     return behaviour.top_customers_by_events(_events(spark, root))
 
 
 def approx_daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: exact events and a HyperLogLog++ count of distinct customers."""
     return behaviour.approx_daily_unique_visitors(_silver(spark, root).web_events)
 
 
 def customer_session_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's activity sessions split by more than ``gap_minutes`` of inactivity."""
     return behaviour.customer_session_windows(_events(spark, root))
 
 
@@ -412,22 +454,27 @@ def source_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:
+    """Key profile of each Silver table (valid rows for the file sources)."""
     return checks.key_uniqueness_check(_silver(spark, root))
 
 
 def orphan_check(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan counts for every foreign key of the Silver model."""
     return checks.orphan_check(_silver(spark, root))
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per dataset and failed rule."""
     return checks.reject_reason_summary(_silver(spark, root))
 
 
 def rejected_rows_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per dataset, UTC date of the row's own timestamp, and failed rule."""
     return checks.rejected_rows_daily(_silver(spark, root))
 
 
 def fact_date_coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Date-key coverage of the four facts against the date dimension."""
     return checks.fact_date_coverage_check(_gold(spark, root))
 
 
@@ -437,6 +484,7 @@ def gold_table_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_changes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with two or more distinct extracted rows and which attributes differ."""
     return checks.customer_changes_report(_silver(spark, root).customers)
 
 
@@ -466,11 +514,13 @@ def silver_product_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_product_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Current products after the change feed: creates and updates upserted, deletes removed."""
     g = _gold(spark, root)
     return changes.apply_product_changes(g.dim_product, g.silver.sources.read(spark, "product_changes"))
 
 
 def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every product with valid_from, valid_to and is_current."""
     g = _gold(spark, root)
     return changes.product_history(g.dim_product, g.silver.sources.read(spark, "product_changes"))
 
