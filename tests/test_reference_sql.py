@@ -92,6 +92,7 @@ REFERENCE_SQL = [
     ("rejected_rows_daily", checks.REJECTED_ROWS_DAILY_SQL),
     ("source_row_counts", checks.SOURCE_ROW_COUNTS_SQL),
     ("gold_table_profile", checks.GOLD_TABLE_PROFILE_SQL),
+    ("ad_hoc_sql_over_gold", from_sources.AD_HOC_SQL_OVER_GOLD_SQL),
 ]
 
 ORDERED = {"monthly_sales", "warehouse_refresh"}

@@ -18,7 +18,7 @@ from tidemark.operators.pairs import top_pairs
 from tidemark.operators.standardize import standardize
 from tidemark.plans import behaviour, changes, checks, fulfilment, jobs, sales
 from tidemark.plans.catalog import register_views
-from tidemark.plans.gold import GOLD_TABLES, Gold
+from tidemark.plans.gold import GOLD_CTES, GOLD_TABLES, Gold
 from tidemark.plans.silver import Silver
 from tidemark.plans.sources import RAW_TABLES, Sources
 from tidemark.plans.specs import PAYMENTS, SPECS, WEB_EVENTS
@@ -193,17 +193,23 @@ def compact_gold_tables(spark: SparkSession, root: str) -> DataFrame:
     return jobs.compact_gold_tables(spark, lake, _lake(spark, "compacted"))
 
 
+# An analyst's question over the Gold tables: revenue and orders by year and product category.
+REVENUE_BY_YEAR_AND_CATEGORY_SQL = (
+    "SELECT d.year, p.category, SUM(f.line_total) AS revenue, COUNT(DISTINCT f.order_id) AS orders "
+    "FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key "
+    "LEFT JOIN dim_product p ON f.product_id = p.product_id "
+    "GROUP BY d.year, p.category"
+)
+
+# The same question for DuckDB, with the Gold tables derived from the raw extracts.
+AD_HOC_SQL_OVER_GOLD_SQL = f"WITH {GOLD_CTES} {REVENUE_BY_YEAR_AND_CATEGORY_SQL}"
+
+
 def ad_hoc_sql_over_gold(spark: SparkSession, root: str, sql: str | None = None) -> DataFrame:
-    """Analyst SQL over the Gold tables; by default revenue by year and category."""
+    """Analyst SQL over the Gold tables, exposed as views; by default revenue by year and category."""
     gold = _gold(spark, root)
     register_views(spark, {t: gold.table(t) for t in GOLD_TABLES})
-    query = sql or (
-        "SELECT d.year, p.category, SUM(f.line_total) AS revenue, COUNT(DISTINCT f.order_id) AS orders "
-        "FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key "
-        "LEFT JOIN dim_product p ON f.product_id = p.product_id "
-        "GROUP BY d.year, p.category"
-    )
-    return spark.sql(query)
+    return spark.sql(sql or REVENUE_BY_YEAR_AND_CATEGORY_SQL)
 
 
 # Sales reports -----------------------------------------------------------
