@@ -146,14 +146,22 @@ def revenue_by_category(fact_sales: DataFrame, dim_product: DataFrame) -> DataFr
 
 
 def returns_by_category(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Units sold and units in returned orders per category, and their ratio."""
+    """Units sold and units in returned orders per category, and their ratio.
+
+    Lines are summed per product first, so the join to the product dimension
+    sees one row per product however many lines a best-selling product has.
+    """
     returned = F.col("order_status") == "RETURNED"
+    per_product = fact_sales.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"),
+        F.sum(F.when(returned, F.col("quantity"))).alias("returned_units"),
+    )
     agg = (
-        _with_product(fact_sales, dim_product, "category")
+        _with_product(per_product, dim_product, "category")
         .groupBy("category")
         .agg(
-            F.sum("quantity").cast("bigint").alias("units"),
-            F.coalesce(F.sum(F.when(returned, F.col("quantity"))), F.lit(0)).cast("bigint").alias("returned_units"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.coalesce(F.sum("returned_units"), F.lit(0)).cast("bigint").alias("returned_units"),
         )
     )
     rate = F.when(F.col("units") != 0, F.col("returned_units") / F.col("units"))
@@ -163,14 +171,28 @@ def returns_by_category(fact_sales: DataFrame, dim_product: DataFrame) -> DataFr
 
 
 def supplier_margin(fact_sales: DataFrame, dim_product: DataFrame, dim_supplier: DataFrame) -> DataFrame:
-    """Revenue, cost at product unit cost, and gross margin per supplier of the fact."""
-    lines = _with_product(fact_sales, dim_product, "unit_cost")
-    cost = (F.col("quantity") * F.col("unit_cost")).cast("decimal(23,2)")
-    both = F.col("line_total").isNotNull() & F.col("unit_cost").isNotNull()
+    """Revenue, cost at product unit cost, and gross margin per supplier of the fact.
+
+    A product's unit cost is one value, so the cost of its lines is that cost
+    times their summed quantity: lines are summed per product first and the
+    product dimension is joined to one row per product, exactly.
+    """
+    priced = F.col("line_total").isNotNull()
+    per_product = fact_sales.groupBy("product_id", "supplier_id").agg(
+        F.sum("line_total").alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.sum(F.when(priced, F.col("quantity"))).alias("priced_units"),
+    )
+    lines = _with_product(per_product, dim_product, "unit_cost")
+    has_cost = F.col("unit_cost").isNotNull()
+    cost = (F.col("units") * F.col("unit_cost")).cast("decimal(33,2)")
+    priced_cost = (F.col("priced_units") * F.col("unit_cost")).cast("decimal(33,2)")
     agg = lines.groupBy("supplier_id").agg(
-        _revenue().alias("revenue"),
-        F.sum(cost).cast(REVENUE).alias("cost"),
-        F.sum(F.when(both, F.col("line_total") - cost)).cast("decimal(34,2)").alias("margin"),
+        _revenue("revenue").alias("revenue"),
+        F.sum(F.when(has_cost, cost)).cast(REVENUE).alias("cost"),
+        F.sum(F.when(has_cost & F.col("revenue").isNotNull(), F.col("revenue") - priced_cost))
+        .cast("decimal(34,2)")
+        .alias("margin"),
     )
     names = dim_supplier.select("supplier_id", "supplier_name")
     return agg.join(names, "supplier_id", "left").select(
@@ -258,18 +280,19 @@ def customer_order_summary(fact_sales: DataFrame) -> DataFrame:
 
 
 def inactive_product_sales(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Lines, units, revenue and last order time of products flagged inactive."""
+    """Lines, units, revenue and last order time of products flagged inactive.
+
+    Lines are summed per product before the semi join with the inactive
+    products, so the join matches one row per product.
+    """
     inactive = dim_product.where(~F.col("active")).select("product_id")
-    return (
-        fact_sales.join(inactive, "product_id", "left_semi")
-        .groupBy("product_id")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("quantity").cast("bigint").alias("units"),
-            _revenue().alias("revenue"),
-            F.max("order_ts").alias("last_order_ts"),
-        )
+    per_product = fact_sales.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        _revenue().alias("revenue"),
+        F.max("order_ts").alias("last_order_ts"),
     )
+    return per_product.join(inactive, "product_id", "left_semi")
 
 
 def basket_size_distribution(fact_sales: DataFrame) -> DataFrame:
