@@ -63,3 +63,28 @@ def test_stream_dedup_keeps_one_row_per_event(spark, small_dir):
     valid = silver.web_events
     assert out.count() == out.select("event_id").distinct().count() == valid.select("event_id").distinct().count()
     assert out.subtract(valid).count() == 0
+
+
+def test_csv_payment_landing_stream_with_declared_schema(spark, odd_dir):
+    from tidemark.sources.files import text_schema
+
+    silver = Silver.at(spark, odd_dir)
+    raw = silver.raw("payments")
+    rows = raw.collect()
+    landing = run_folder(spark, "test-csv-landing")
+    paths = StreamPaths(run_folder(spark, "test-csv-stream"))
+    step = len(rows) // 3 + 1
+    schema = text_schema(list(PAYMENTS.columns))
+    for i in range(3):
+        part = spark.createDataFrame(rows[i * step : (i + 1) * step], raw.schema)
+        (
+            part.coalesce(1)
+            .write.mode("append")
+            .option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(landing)
+        )
+        await_all(*ingest_stream(read_stream(spark, landing, "csv", schema=schema), PAYMENTS, paths))
+    assert canon(spark.read.parquet(paths.sink("payments"))) == canon(silver.payments)
+    assert canon(spark.read.parquet(paths.sink("rejected_payments"))) == canon(silver.rejected("payments"))
