@@ -88,3 +88,38 @@ def test_csv_payment_landing_stream_with_declared_schema(spark, odd_dir):
         await_all(*ingest_stream(read_stream(spark, landing, "csv", schema=schema), PAYMENTS, paths))
     assert canon(spark.read.parquet(paths.sink("payments"))) == canon(silver.payments)
     assert canon(spark.read.parquet(paths.sink("rejected_payments"))) == canon(silver.rejected("payments"))
+
+
+def test_hourly_counts_drop_events_behind_the_watermark(spark):
+    from tidemark.streaming.events import hourly_counts_with_lateness_limit
+
+    configure_streaming(spark)
+    schema = (
+        "event_id string, event_ts string, event_type string, customer_id long, order_id long, "
+        "product_id long, device string, session_id string"
+    )
+    # Made-up events landing in three chunks, in arrival order.
+    chunks = [
+        [
+            ("e1", "2026-03-01 10:05:00", "view", 1, None, 7, "mobile", "s1"),
+            ("e2", "2026-03-01 10:30:00", " VIEW ", 1, None, 7, "mobile", "s1"),
+            ("e8", "2026-03-01 10:40:00", "view", 1, None, 7, "mobile", "s1"),
+            ("e3", "2026-03-01 11:15:00", "view", 2, None, 8, None, "s2"),
+            ("e4", "2026-03-01 11:20:00", "view", None, None, 8, None, "s2"),  # no customer: rejected
+        ],
+        [("e5", "2026-03-01 15:00:00", "purchase", 2, 9, 8, "desktop", "s3")],
+        [
+            ("e6", "2026-03-01 07:30:00", "view", 3, None, 8, "tablet", "s4"),  # arrives far behind the stream
+            ("e7", "2026-03-01 20:00:00", "view", 4, None, 8, "tablet", "s5"),
+        ],
+    ]
+    landing = run_folder(spark, "test-late-landing")
+    for rows in chunks:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+    paths = StreamPaths(run_folder(spark, "test-late"))
+    stream = read_stream(spark, landing, max_files_per_trigger=1)
+    out = spark.read.parquet(hourly_counts_with_lateness_limit(spark, stream, paths, lateness="2 hours"))
+    got = sorted((r.window_start.strftime("%H:%M"), r.event_type, r.events) for r in out.collect())
+    assert all(w != "07:00" for w, _, _ in got)
+    assert got[:2] == [("10:00", "view", 3), ("11:00", "view", 1)]
+    assert all(w != "20:00" for w, _, _ in got)

@@ -90,14 +90,17 @@ def hourly_counts_with_lateness_limit(
 ) -> str:
     """Hourly event counts that drop events later than ``lateness`` behind the stream.
 
-    The watermark trails the latest event time seen by ``lateness``; an event
-    older than the watermark when it arrives is dropped, and each hour is
-    written once, when the watermark has passed its end. Returns the sink.
+    The watermark trails the latest event time seen in earlier batches by
+    ``lateness``; an event older than the watermark in force when its batch
+    starts is dropped (Spark judges lateness against the previous batch's
+    watermark). Each hour is written once, when the
+    watermark has passed its end. Rows are counted as delivered: a second
+    stateful step (such as dropping repeated deliveries) would hold the
+    watermark back by its own delay. Returns the sink.
     """
     events = valid_events(source).withWatermark("event_ts", lateness)
     counts = (
-        events.dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(F.window("event_ts", "1 hour"), normalised_type("event_type").alias("event_type"))
+        events.groupBy(F.window("event_ts", "1 hour"), normalised_type("event_type").alias("event_type"))
         .agg(F.count(F.lit(1)).alias("events"))
         .select(
             F.col("window.start").alias("window_start"),
