@@ -22,10 +22,12 @@ def deduplicated_event_stream(
 ) -> str:
     """Run the dedup stream of ``source`` (a raw event stream) to the sink 'events_dedup'.
 
-    Returns the sink folder.
+    Valid events pass once per event_id: the first copy to arrive is kept and
+    copies arriving within ``memory`` of it are dropped, however late their
+    event time. The sink is exactly-once across restarts through its
+    checkpoint. Returns the sink folder.
     """
-    stream = source
-    deduped = dedup_stream(valid_events(stream), "event_id", memory)
+    deduped = dedup_stream(valid_events(source), "event_id", memory)
     await_all(start_file_sink(deduped, paths, "events_dedup"))
     return paths.sink("events_dedup")
 
