@@ -1,7 +1,8 @@
-"""Command-line entry: run a warehouse job or a report with spark-submit.
+"""Command-line entry: run a warehouse job or a report.
 
-    spark-submit -m tidemark refresh --sources s3://shop/raw --lake s3://shop/warehouse --database shop_gold
-    spark-submit -m tidemark report monthly_sales --sources s3://shop/raw --output s3://shop/reports/monthly
+    spark-submit --py-files tidemark.zip tidemark/__main__.py refresh \
+        --sources s3://shop/raw --lake s3://shop/warehouse --database shop_gold
+    python -m tidemark report monthly_sales --sources s3://shop/raw --output s3://shop/reports/monthly
 
 ``refresh`` runs ingestion, extraction, the Gold build and publication, then
 prints the monthly report. ``ingest``, ``build-gold`` and ``publish`` run one
