@@ -80,12 +80,54 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, r
 
 
 def orphan_check(silver: Silver) -> DataFrame:
-    """Orphan counts for every foreign key of the Silver model."""
-    parts = [
-        orphans(silver.table(c), col, silver.table(p), key, f"{c}.{col}->{p}")
-        for c, col, p, key in FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """Orphan counts for every foreign key of the Silver model.
+
+    Each child table is read once: its foreign-key columns are unpivoted to
+    (relation, parent, value) and counted per value. Each parent table is
+    read once and reduced to its distinct keys. One join on (parent, value)
+    then answers every relation, and it sees each distinct value once however
+    skewed the child is.
+    """
+    by_child: dict[str, list[tuple[str, str, str]]] = {}
+    for child, column, parent, key in FOREIGN_KEYS:
+        by_child.setdefault(child, []).append((column, parent, f"{child}.{column}->{parent}"))
+    values = []
+    for child, fks in by_child.items():
+        pairs = F.array(
+            *[
+                F.struct(F.lit(rel).alias("relation"), F.lit(parent).alias("parent"), F.col(col).cast("bigint").alias("v"))
+                for col, parent, rel in fks
+            ]
+        )
+        values.append(silver.table(child).select(F.explode(pairs).alias("fk")).select("fk.*"))
+    counted = (
+        reduce(DataFrame.unionByName, values)
+        .where(F.col("v").isNotNull())
+        .groupBy("relation", "parent", "v")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    parent_keys = {parent: key for _, _, parent, key in FOREIGN_KEYS}
+    keys = reduce(
+        DataFrame.unionByName,
+        [
+            silver.table(parent).select(F.lit(parent).alias("parent"), F.col(key).cast("bigint").alias("v")).distinct()
+            for parent, key in parent_keys.items()
+        ],
+    ).withColumn("found", F.lit(True))
+    joined = counted.join(keys, ["parent", "v"], "left")
+    per_relation = joined.groupBy("relation").agg(
+        F.sum("n").cast("bigint").alias("checked_rows"),
+        F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+    )
+    # Relations whose child column is always NULL still get a row, with zeros.
+    every = silver.spark.createDataFrame(
+        [(f"{c}.{col}->{p}",) for c, col, p, _ in FOREIGN_KEYS], "relation string"
+    )
+    return every.join(per_relation, "relation", "left").select(
+        "relation",
+        F.coalesce("checked_rows", F.lit(0)).cast("bigint").alias("checked_rows"),
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+    )
 
 
 def reject_reason_summary(silver: Silver) -> DataFrame:
