@@ -156,26 +156,38 @@ def rejected_rows_daily(silver: Silver) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def date_coverage(fact: DataFrame, name: str, dim_date: DataFrame) -> DataFrame:
-    """Fact rows, NULL date keys, and non-NULL keys missing from the date dimension."""
-    per_key = fact.groupBy("date_key").agg(F.count(F.lit(1)).alias("n"))
-    keys = dim_date.select("date_key").distinct().withColumn("found", F.lit(True))
+def fact_date_coverage_check(gold) -> DataFrame:
+    """Date-key coverage of the four facts against the date dimension.
+
+    Each fact is reduced to a count per date key; the four small results are
+    joined to the dimension's keys in a single join.
+    """
+    facts = ("fact_sales", "fact_payments", "fact_shipments", "fact_events")
+    per_key = reduce(
+        DataFrame.unionByName,
+        [
+            gold.table(f).groupBy("date_key").agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(f).alias("fact"), "date_key", "n"
+            )
+            for f in facts
+        ],
+    )
+    keys = gold.dim_date.select("date_key").distinct().withColumn("found", F.lit(True))
     joined = per_key.join(keys, "date_key", "left")
-    return joined.agg(
-        F.lit(name).alias("fact"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+    counts = joined.groupBy("fact").agg(
+        F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("date_key").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
         F.coalesce(
             F.sum(F.when(F.col("date_key").isNotNull() & F.col("found").isNull(), F.col("n"))), F.lit(0)
         ).cast("bigint").alias("missing_keys"),
     )
-
-
-def fact_date_coverage_check(gold) -> DataFrame:
-    """Date-key coverage of the four facts against the date dimension."""
-    facts = ("fact_sales", "fact_payments", "fact_shipments", "fact_events")
-    parts = [date_coverage(gold.table(f), f, gold.dim_date) for f in facts]
-    return reduce(DataFrame.unionByName, parts)
+    every = gold.spark.createDataFrame([(f,) for f in facts], "fact string")
+    return every.join(counts, "fact", "left").select(
+        "fact",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("null_keys", F.lit(0)).cast("bigint").alias("null_keys"),
+        F.coalesce("missing_keys", F.lit(0)).cast("bigint").alias("missing_keys"),
+    )
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
