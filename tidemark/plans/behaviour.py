@@ -37,13 +37,19 @@ def deduplicated_events(web_events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_report(web_events: DataFrame) -> DataFrame:
-    """Event ids held by two or more rows, with the number of copies and whether all are equal."""
-    row = F.struct(*[F.col(c) for c in EVENT_COLUMNS[1:]])
+    """Event ids held by two or more rows, with the number of copies and whether all are equal.
+
+    Rows are first counted per distinct whole row (grouping treats NULLs as
+    equal), then per event_id: all copies are identical exactly when an id
+    has one distinct row. Both steps are hash aggregates with partial
+    aggregation before their shuffles.
+    """
+    variants = web_events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
-        web_events.groupBy("event_id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+        variants.groupBy("event_id")
+        .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("variants"))
         .where(F.col("copies") > 1)
-        .select("event_id", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
+        .select("event_id", "copies", (F.col("variants") == 1).alias("identical"))
     )
 
 
