@@ -232,7 +232,7 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int, frequ
             .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares").cast("int") - 1))))
     rows = (pairs.join(shares, "hub")
             .withColumn("share", F.pmod(F.xxhash64("id"), "shares").cast("int")).drop("shares")
-            .join(texts, "id").join(hubs.drop("shares"), ["hub", "share"]))
+            .join(texts.hint("merge"), "id").join(hubs.drop("shares").hint("merge"), ["hub", "share"]))
     more = F.expr("several AND NOT last").alias("more")
     return rows.select("hub", "id", "open", more, "text", "hub_text").mapInArrow(
         run, "hub long, id long, open boolean, linked boolean, looks array<long>, filed array<long>")
@@ -280,7 +280,8 @@ def jaccard_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     pairs = stored(grouped.where("probe AND id <> hub").select("hub", "id").distinct()
                    .select("*", F.lit(False).alias("open"), F.lit(False).alias("last")), "pairs")
     wanted = pairs.select("id").union(pairs.select("hub")).distinct()
-    texts = stored(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    # The ids grow with the collection, so they are joined by sorting at every size and never broadcast.
+    texts = stored(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
     frequency = token_frequency(texts, width)
     links = None
     while not pairs.isEmpty():
