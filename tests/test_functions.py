@@ -52,3 +52,12 @@ def test_to_utc_timestamp_formats(spark):
 def test_date_key_is_yyyymmdd(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 9, 20, 23, 59),), (None,)], "ts timestamp")
     assert [r[0] for r in df.select(date_key("ts")).collect()] == [20260920, None]
+
+
+def test_only_the_stated_shapes_are_read(spark):
+    # Made-up texts that look close to valid ones.
+    texts = ["2026-01-02T01:30:00", "2026-01-02 01:30:00+02:00", "2026-01-02 01:30:00.5", "2026-01-02 01:30:00\n", "12\n"]
+    row = spark.createDataFrame([(t,) for t in texts], "s string").selectExpr("s")
+    from tidemark.functions import to_long, to_utc_timestamp
+
+    assert [tuple(r) for r in row.select(to_utc_timestamp("s"), to_long("s")).collect()] == [(None, None)] * 5

@@ -22,9 +22,9 @@ def brute_force(lines, k):
     return [(r + 1, a, c, n) for r, ((a, c), n) in enumerate(ranked)]
 
 
-def run(spark, lines, k, first, broadcast_rows=100_000):
+def run(spark, lines, k, first):
     df = spark.createDataFrame(lines, "order_id long, product_id long")
-    pairs = top_pairs(df, "order_id", "product_id", k=k, first_candidates=first, broadcast_rows=broadcast_rows)
+    pairs = top_pairs(df, "order_id", "product_id", k=k, first_candidates=first)
     return [tuple(r) for r in pairs.orderBy("rank").collect()]
 
 
@@ -40,7 +40,6 @@ def test_skewed_items_and_growing_candidate_set(spark):
     lines.append((5, None))
     for first in (2, 8, 512):
         assert run(spark, lines, 20, first) == brute_force(lines, 20)
-    assert run(spark, lines, 20, 2, broadcast_rows=4) == brute_force(lines, 20)
 
 
 def test_ties_resolved_by_smaller_ids(spark):

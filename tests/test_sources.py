@@ -70,3 +70,13 @@ def test_preview_and_row_counts(spark, small_dir):
     assert len(rows) == 5
     counts = {r["table_name"]: r["rows"] for r in row_counts({"a": base.customers, "b": base.suppliers}).collect()}
     assert counts == {"a": base.customers.count(), "b": base.suppliers.count()}
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    import pytest
+
+    (tmp_path / "t.csv").write_text('b,a\n1,"x\ny"\n')
+    got = read_csv(spark, str(tmp_path), columns=["a", "b"], multi_line=True).collect()
+    assert [tuple(r) for r in got] == [("x\ny", "1")]
+    with pytest.raises(Exception, match="missing"):
+        read_csv(spark, str(tmp_path), columns=["a", "missing"])

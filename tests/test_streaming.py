@@ -91,7 +91,7 @@ def test_csv_payment_landing_stream_with_declared_schema(spark, odd_dir):
 
 
 def test_hourly_counts_drop_events_behind_the_watermark(spark):
-    from tidemark.streaming.events import hourly_counts_with_lateness_limit
+    from tidemark.streaming.events import hourly_counts_with_lateness_limit, read_totals
 
     configure_streaming(spark)
     schema = (
@@ -118,8 +118,16 @@ def test_hourly_counts_drop_events_behind_the_watermark(spark):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
     paths = StreamPaths(run_folder(spark, "test-late"))
     stream = read_stream(spark, landing, max_files_per_trigger=1)
-    out = spark.read.parquet(hourly_counts_with_lateness_limit(spark, stream, paths, lateness="2 hours"))
+    out = read_totals(spark, hourly_counts_with_lateness_limit(spark, stream, paths, lateness="2 hours"))
     got = sorted((r.window_start.strftime("%H:%M"), r.event_type, r.events) for r in out.collect())
-    assert all(w != "07:00" for w, _, _ in got)
-    assert got[:2] == [("10:00", "view", 3), ("11:00", "view", 1)]
-    assert all(w != "20:00" for w, _, _ in got)
+    # Only the late event is missing; the last hour is still open and counted.
+    assert got == [("10:00", "view", 3), ("11:00", "view", 1), ("15:00", "purchase", 1), ("20:00", "view", 1)]
+
+
+def test_streams_read_a_folder_of_part_files(spark, small_dir):
+    from tidemark.plans import from_sources
+
+    root = run_folder(spark, "test-parts")
+    events = spark.read.parquet(f"{small_dir}/web_events.parquet")
+    events.repartition(3).write.parquet(f"{root}/web_events.parquet")
+    assert from_sources.streaming_event_ingestion(spark, root).count() == from_sources.silver_web_events(spark, small_dir).count()

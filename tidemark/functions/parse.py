@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import strip_spaces
 
 # An optional sign followed by digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # Plain decimal notation: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# 'yyyy-MM-dd HH:mm:ss' or ISO-8601 with 'T', optional fraction, and an
-# optional 'Z' or numeric offset.
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# 'yyyy-MM-dd HH:mm:ss', or the same with 'T' and a 'Z' or an offset. The
+# patterns end at the true end of the text, so a trailing line break is no match.
 TIMESTAMP_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2}))\z"
 )
 
 

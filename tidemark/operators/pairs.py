@@ -1,13 +1,9 @@
 """Exact top-k co-occurring pairs without enumerating every pair of every basket.
 
-Counting all pairs would cost the sum of squared basket sizes, and a single
-huge basket would land in one task. Instead the count of a pair is bounded by
-the basket count of its rarer item: pairs are counted only among the M most
-frequent items, and the answer is exact as soon as the k-th best pair among
-them beats the frequency of the most frequent item left out. Otherwise M
-grows and the count repeats; once every item is a candidate the answer is
-exact by definition. Each basket contributes at most M items, so the pairs
-emitted per basket are bounded by the candidate set, not by the basket.
+A pair is found together in at most as many baskets as its rarer item. A first
+count among the most frequent items gives the k-th best pair there, and with it
+a bound: an item in fewer baskets than that pair can't be part of the answer.
+The second count covers every item that reaches the bound, so it is exact.
 """
 
 from __future__ import annotations
@@ -16,26 +12,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_pairs(
-    baskets: DataFrame,
-    basket: str,
-    item: str,
-    k: int = 20,
-    first_candidates: int = 512,
-    growth: int = 4,
-    broadcast_rows: int = 100_000,
-) -> DataFrame:
+def _count_pairs(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Baskets per pair of ``items`` (a < b)."""
+    restricted = lines.join(items.select("item"), "item")
+    a = restricted.select("basket", F.col("item").alias("product_a"))
+    b = restricted.select("basket", F.col("item").alias("product_b"))
+    return (
+        a.join(b, "basket")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+
+
+def top_pairs(baskets: DataFrame, basket: str, item: str, k: int = 20, first_candidates: int = 512) -> DataFrame:
     """The ``k`` item pairs (a < b) found together in the most baskets.
 
     Returns rank (1..k), product_a, product_b, orders, ordered by orders
     descending, then a, then b. ``baskets`` holds one row per basket line;
     repeated items of a basket count once. NULL baskets and items are ignored.
-    The candidate list is broadcast while it holds at most ``broadcast_rows``
-    items and joined with a shuffle beyond that.
+    With fewer than ``k`` pairs among the first candidates, every item is counted.
     """
-    # The distinct (basket, item) pairs are read by every pass; writing these two
-    # narrow columns to the checkpoint folder once spares recomputing the
-    # input's plan and cuts its lineage.
+    # Both counts read the distinct (basket, item) pairs; the checkpoint spares
+    # recomputing the input's plan.
     lines = (
         baskets.where(F.col(basket).isNotNull() & F.col(item).isNotNull())
         .select(F.col(basket).alias("basket"), F.col(item).alias("item"))
@@ -43,32 +42,11 @@ def top_pairs(
         .checkpoint()
     )
     freq = lines.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).checkpoint()
-    n_items = freq.count()
-    by_freq = [F.desc("freq"), F.asc("item")]
-    m = first_candidates
-    while True:
-        # Distributed top-n: each partition keeps its best m + 1 items.
-        head = freq.orderBy(*by_freq).limit(m + 1).checkpoint()
-        cand = head.orderBy(*by_freq).limit(m).select("item")
-        outside = head.orderBy(F.asc("freq"), F.desc("item")).first() if n_items > m else None
-        f_out = 0 if outside is None else int(outside["freq"])
-        # The candidate list holds at most m rows: broadcast it only under a fixed row bound.
-        restricted = lines.join(F.broadcast(cand) if m <= broadcast_rows else cand, "item")
-        a = restricted.select("basket", F.col("item").alias("product_a"))
-        b = restricted.select("basket", F.col("item").alias("product_b"))
-        pairs = (
-            a.join(b, "basket")
-            .where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b")
-            .agg(F.count(F.lit(1)).alias("orders"))
-        )
-        order = [F.desc("orders"), F.asc("product_a"), F.asc("product_b")]
-        top = pairs.orderBy(*order).limit(k).checkpoint()
-        found = top.count()
-        kth = top.agg(F.min("orders")).first()[0] if found else 0
-        exact = m >= n_items or (found == k and kth > f_out)
-        if exact:
-            return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
-                "rank", "product_a", "product_b", "orders"
-            )
-        m *= growth
+    head = freq.orderBy(F.desc("freq"), F.asc("item")).limit(first_candidates)
+    order = [F.desc("orders"), F.asc("product_a"), F.asc("product_b")]
+    first = _count_pairs(lines, head).orderBy(*order).limit(k).collect()
+    bound = first[-1]["orders"] if len(first) == k else 1
+    top = _count_pairs(lines, freq.where(F.col("freq") >= bound)).orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "product_a", "product_b", "orders"
+    )

@@ -24,10 +24,11 @@ from tidemark.plans.sources import RAW_TABLES, Sources
 from tidemark.plans.specs import PAYMENTS, SPECS, WEB_EVENTS
 from tidemark.session import configure, configure_streaming, run_folder
 from tidemark.sources.files import describe, preview, text_schema
-from tidemark.sources.lake import Lake, read_version
+from tidemark.sources.lake import Lake
 from tidemark.streaming.events import (
     deduplicated_event_stream,
     hourly_event_counts_stream,
+    read_totals,
 )
 from tidemark.streaming.ingest import StreamPaths, await_all, ingest_stream, read_stream
 
@@ -223,25 +224,25 @@ def fact_sales_rows(spark: SparkSession, root: str) -> DataFrame:
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Revenue (rounded half up to cents), units and distinct orders per year and month."""
     g = _gold(spark, root)
-    return sales.monthly_sales(g.fact_sales, g.sales_dates)
+    return sales.monthly_sales(g.fact_sales, g.dim_date)
 
 
 def monthly_sales_approx(spark: SparkSession, root: str) -> DataFrame:
     """``monthly_sales`` with a HyperLogLog++ distinct order count."""
     g = _gold(spark, root)
-    return sales.monthly_sales_approx(g.fact_sales, g.sales_dates)
+    return sales.monthly_sales_approx(g.fact_sales, g.dim_date)
 
 
 def quarterly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Revenue (rounded half up), units and distinct orders per year and quarter."""
     g = _gold(spark, root)
-    return sales.quarterly_sales(g.fact_sales, g.sales_dates)
+    return sales.quarterly_sales(g.fact_sales, g.dim_date)
 
 
 def sales_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, distinct orders and active days per day of week (1 Sunday .. 7 Saturday)."""
     g = _gold(spark, root)
-    return sales.sales_by_weekday(g.fact_sales, g.sales_dates)
+    return sales.sales_by_weekday(g.fact_sales, g.dim_date)
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -535,7 +536,11 @@ def product_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _raw_stream(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
-    """A stream over the raw extract ``{root}/{table}.parquet``."""
+    """A stream over the raw extract ``{root}/{table}.parquet``, one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return read_stream(spark, str(path), schema=schema)
     return read_stream(spark, root, schema=schema, file_pattern=f"{table}.parquet")
 
 
@@ -568,4 +573,4 @@ def streaming_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     configure_streaming(spark)
     paths = StreamPaths(run_folder(spark, "stream-hourly"))
     dedup = deduplicated_event_stream(spark, _raw_stream(spark, root, "web_events"), paths)
-    return read_version(spark, hourly_event_counts_stream(spark, dedup, paths))
+    return read_totals(spark, hourly_event_counts_stream(spark, dedup, paths))

@@ -121,22 +121,6 @@ class Gold:
     def dim_date(self) -> DataFrame:
         return self._get("dim_date", lambda: build_date_dimension(self.observed_dates))
 
-    @cached_property
-    def sales_dates(self) -> DataFrame:
-        """The rows of dim_date that the sales fact can match.
-
-        Every non-NULL date_key of the sales fact is the date of an order_ts,
-        and order dates are one of dim_date's sources, so an inner join of
-        the fact with these rows keeps exactly the rows and attributes a join
-        with the whole dimension keeps. Built from the orders alone, it saves
-        parsing and validating the payment, shipment and event sources when a
-        sales report runs straight from the raw extracts. Read from a lake,
-        it is the written dimension.
-        """
-        if self.silver is None:
-            return self.dim_date
-        return build_date_dimension(observed_dates([("orders", self.silver.orders, "order_ts")]))
-
     @cached_property
     def fact_sales(self) -> DataFrame:
         return self._get(

@@ -132,8 +132,8 @@ def _sql_double(c: str) -> str:
 
 def _sql_timestamp(c: str) -> str:
     return (
-        f"CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
-        f"(\\.[0-9]{{1,9}})?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?$') THEN try_cast({c} AS TIMESTAMPTZ) END"
+        f"CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
+        f"( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}|T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:[0-9]{{2}}))$') THEN try_cast({c} AS TIMESTAMPTZ) END"
     )
 
 

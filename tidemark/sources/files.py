@@ -28,22 +28,28 @@ def read_csv(
     path: str,
     columns: list[str] | None = None,
     infer: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a directory of CSV files with a header line.
 
-    With ``columns`` every column is declared as text, in that order; with
-    ``infer`` Spark samples the data to pick types (one extra pass over the
-    files). Padding is kept either way: trimming is the cleaning step's job.
+    With ``columns`` every column is text and found by its name in the header,
+    wherever it stands; a missing one fails the read, and so does a file whose
+    header differs from the first one's. With ``infer`` Spark samples the data to
+    pick types (one extra pass over the files). Padding is kept either way:
+    trimming is the cleaning step's job. Quoted values may hold line breaks only
+    with ``multi_line``, which reads each file in one task.
     """
     reader = (
         spark.read.option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
+        .option("multiLine", str(multi_line).lower())
     )
     if columns is not None:
-        reader = reader.schema(text_schema(columns))
-    elif infer:
+        header = reader.csv(path).columns
+        return reader.schema(text_schema(header)).option("enforceSchema", "false").csv(path).select(*columns)
+    if infer:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import normalised_type
 from tidemark.operators.validate import validate
 from tidemark.plans.specs import WEB_EVENTS
-from tidemark.sources.lake import append_version, latest_version, read_version
+from tidemark.sources.lake import append_version
 from tidemark.streaming.ingest import StreamPaths, await_all, dedup_stream, read_stream, start_file_sink
 
 
@@ -32,58 +32,53 @@ def deduplicated_event_stream(
     return paths.sink("events_dedup")
 
 
-def _upsert_counts(target: str):
-    """A foreachBatch function that merges updated (window, type) totals into a versioned table.
+def _hourly_totals(events: DataFrame) -> DataFrame:
+    """Events per UTC hour and event type."""
+    return (
+        events.groupBy(F.window("event_ts", "1 hour"), normalised_type("event_type").alias("event_type"))
+        .agg(F.count(F.lit(1)).alias("events"))
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "event_type",
+            "events",
+        )
+    )
 
-    Update mode hands over the running totals of the keys changed in the
-    batch, so replacing those keys is idempotent: a replayed batch writes the
-    same version again.
+
+def _keep_totals(totals: DataFrame, target: str, checkpoint: str) -> None:
+    """Run a stream of totals until its input is read, adding the changed ones of each batch to ``target``.
+
+    Batch b writes only version b + 1, so a replayed batch replaces its own rows.
     """
+    await_all(
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: append_version(batch, target, batch_id + 1))
+        .trigger(availableNow=True)
+        .start()
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keys = ["window_start", "event_type"]
-        updated = batch.select("window_start", "window_end", "event_type", "events")
-        # Batch b writes version b + 1 on top of the newest version up to b,
-        # so a replay of b rebuilds the same version from the same base.
-        base = latest_version(spark, target, at_most=batch_id)
-        if base is None:
-            merged = updated
-        else:
-            current = read_version(spark, target, base)
-            merged = current.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-        append_version(merged, target, batch_id + 1)
 
-    return merge
+def read_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The newest total of every hour and event type in a table written by a counting stream."""
+    return (
+        spark.read.parquet(target)
+        .groupBy("window_start", "window_end", "event_type")
+        .agg(F.max_by("events", "version").alias("events"))
+    )
 
 
 def hourly_event_counts_stream(spark: SparkSession, dedup_sink: str, paths: StreamPaths) -> str:
     """Count deduplicated events per UTC hour and event type, late events included.
 
     Reads the dedup sink as a stream and keeps running totals per hour and
-    type in the state store (a few hundred keys per day). Totals are merged
-    into the versioned table 'hourly_event_counts'; returns its folder.
+    type in the state store (a few hundred keys per day). Each batch adds its
+    changed totals to the table 'hourly_event_counts'; returns its folder, for
+    ``read_totals``.
     """
-    stream = read_stream(spark, dedup_sink)
-    counts = (
-        stream.groupBy(F.window("event_ts", "1 hour"), normalised_type("event_type").alias("event_type"))
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "event_type",
-            "events",
-        )
-    )
     target = paths.sink("hourly_event_counts")
-    q = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint("hourly_event_counts"))
-        .foreachBatch(_upsert_counts(target))
-        .trigger(availableNow=True)
-        .start()
-    )
-    await_all(q)
+    _keep_totals(_hourly_totals(read_stream(spark, dedup_sink)), target, paths.checkpoint("hourly_event_counts"))
     return target
 
 
@@ -93,23 +88,14 @@ def hourly_counts_with_lateness_limit(
     """Hourly event counts that drop events later than ``lateness`` behind the stream.
 
     The watermark trails the latest event time seen in earlier batches by
-    ``lateness``; an event older than the watermark in force when its batch
-    starts is dropped (Spark judges lateness against the previous batch's
-    watermark). Each hour is written once, when the
-    watermark has passed its end. Rows are counted as delivered: a second
-    stateful step (such as dropping repeated deliveries) would hold the
-    watermark back by its own delay. Returns the sink.
+    ``lateness``; an event whose hour ended before the watermark in force when
+    its batch starts is dropped. Totals are kept as they change, so hours still
+    open when the stream stops are there as well. Rows are counted as
+    delivered: a second stateful step (such as dropping repeated deliveries)
+    would hold the watermark back by its own delay. Returns the folder, for
+    ``read_totals``.
     """
     events = valid_events(source).withWatermark("event_ts", lateness)
-    counts = (
-        events.groupBy(F.window("event_ts", "1 hour"), normalised_type("event_type").alias("event_type"))
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "event_type",
-            "events",
-        )
-    )
-    await_all(start_file_sink(counts, paths, "hourly_counts_late_drop"))
-    return paths.sink("hourly_counts_late_drop")
+    target = paths.sink("hourly_counts_late_drop")
+    _keep_totals(_hourly_totals(events), target, paths.checkpoint("hourly_counts_late_drop"))
+    return target
