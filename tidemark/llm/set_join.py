@@ -28,6 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +104,23 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(part, at, width)
 
 
+def _packed(texts: DataFrame) -> DataFrame:
+    """(id, text) with compressed texts, which are moved once per comparison."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=9).compress
+        for batch in batches:
+            packed = [pack((t.as_py() or "").encode()) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "text"])
+
+    return texts.select("id", "text").mapInArrow(run, "id long, text binary")
+
+
+def _unpacked(texts: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(t.as_py()) for t in texts], pa.large_binary()).cast(pa.large_string())
+
+
 def _set_key(tokens: np.ndarray) -> int:
     """One 64-bit key for a whole set."""
     return int(mix(mix(tokens).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
@@ -153,7 +171,7 @@ def token_frequency(texts: DataFrame, width: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for tokens in _sets(batch.column("text"), width):
+            for tokens in _sets(_unpacked(batch.column("text")), width):
                 counts += np.bincount((tokens >> BUCKET_SHIFT).astype(np.int64), minlength=BUCKETS)
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["bucket", "docs"])
@@ -208,9 +226,9 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int, frequ
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, first, back = np.unique(batch.column("hub").to_numpy(), return_index=True, return_inverse=True)
-            hubs = list(_sets(batch.column("hub_text").take(pa.array(first)), width))
+            hubs = list(_sets(_unpacked(batch.column("hub_text").take(pa.array(first))), width))
             links, keys, looks = [], [], []
-            rows = zip(_sets(batch.column("text"), width), back, batch.column("hub").to_numpy(),
+            rows = zip(_sets(_unpacked(batch.column("text")), width), back, batch.column("hub").to_numpy(),
                        batch.column("more").to_pylist(), strict=True)
             for doc, k, hub_id, more in rows:
                 hub = hubs[k]
@@ -281,7 +299,7 @@ def jaccard_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                    .select("*", F.lit(False).alias("open"), F.lit(False).alias("last")), "pairs")
     wanted = pairs.select("id").union(pairs.select("hub")).distinct()
     # The ids grow with the collection, so they are joined by sorting at every size and never broadcast.
-    texts = stored(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
+    texts = stored(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]).transform(_packed), "texts")
     frequency = token_frequency(texts, width)
     links = None
     while not pairs.isEmpty():
@@ -322,6 +340,11 @@ def one_per_group(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Data
 
     Of rows that repeat an id one stays, and rows without an id all stay.
     """
-    groups = jaccard_groups(docs, width=width, percent=percent)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    groups = stored(jaccard_groups(docs, width=width, percent=percent), "groups")
+    # Copies and repeated ids are few beside the documents, so only their ids are joined.
+    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = stored(repeated, "repeated")
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    rest = docs.join(copies, "doc_id", "left_anti")
+    once = rest.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return once.union(rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
