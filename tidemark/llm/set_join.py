@@ -149,7 +149,8 @@ def difference_keys(hub: np.ndarray, doc: np.ndarray, linked: bool, percent: int
     differences = np.concatenate((added, missing))
     differences = differences[np.lexsort((differences, rank))]
     most = most_apart(len(doc), len(doc) * 100 // percent, percent)
-    step = max(1, most_apart(len(hub), len(hub), percent) // 4)
+    # Two classes then hold all partners, which keeps the keys few.
+    step = max(1, most_apart(len(hub), len(hub), percent))
     # A linked document's partner is not linked, and then shares this part of the differences.
     least = -(-apart * percent // (100 + percent)) if linked else 1
     keys, looks = [], []
