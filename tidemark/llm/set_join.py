@@ -8,8 +8,8 @@ more than ``H``, two linked documents agree in some segment within its
 tolerance (pigeonhole): identical subsets for tolerance 1, at most one token
 apart for tolerance 2. The first segment of each band has tolerance 2, so a
 document also gives the signatures of its subset there with any one token left
-out. The tolerances exceed need by a little, and each document spends that
-surplus on its costliest segments: those with no token or one token, whose
+out. The tolerances exceed need by about a tenth, and each document spends that
+surplus on its costliest segments: those with the fewest tokens, whose
 signatures unrelated documents share, don't start a comparison.
 
 Documents under one signature are never paired with each other. All are
@@ -38,8 +38,8 @@ from tidemark.llm.wordhash import mix, shingle_sets, slices, text_buffers
 
 # Largest set of a size band relative to its smallest.
 BAND_RATIO = 1.4
-# Tolerance beyond what the largest sets of a band need.
-SURPLUS = 2
+# One segment more than needed for each so many tokens in which the largest sets of a band may differ.
+SURPLUS_EVERY = 10
 # Comparisons with one hub that share a copy of its text.
 HUB_SHARE = 256
 # Rows of a group whose documents are compared pair by pair.
@@ -69,7 +69,8 @@ def bands_of(size: int, percent: int) -> tuple[tuple[int, int], ...]:
 
 @lru_cache(maxsize=None)
 def _cuts(segments: int) -> np.ndarray:
-    return np.array([(k << 64) // segments for k in range(segments)] + [(1 << 64) - 1], dtype=np.uint64)
+    """Bounds of the segments; the first, of tolerance 2, is twice as wide as the others."""
+    return np.array([0] + [((k + 1) << 64) // (segments + 1) for k in range(1, segments)] + [(1 << 64) - 1], dtype=np.uint64)
 
 
 def signatures(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,17 +79,18 @@ def signatures(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray
     values = mix(tokens ^ np.uint64(0x5851F42D4C957F2D))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
     for band, high in bands_of(len(tokens), percent):
-        segments = most_apart(high, high, percent) - 1 + SURPLUS
+        # The tolerances add up to segments + 1, and those that start comparisons must exceed the differences.
+        most = most_apart(high, high, percent)
+        surplus = 2 + most // SURPLUS_EVERY
+        segments = most + surplus
         at = np.searchsorted(tokens, _cuts(segments))
         at[-1] = len(tokens)
         held = np.diff(at)
-        spare = SURPLUS + most_apart(high, high, percent) - most_apart(len(tokens), len(tokens), percent)
+        spare = segments - most_apart(len(tokens), len(tokens), percent)
         probe = np.ones(segments, dtype=bool)
-        if held[0] <= 1 and spare >= 2:
+        if held[0] <= 2 and spare >= 2:
             probe[0], spare = False, spare - 2
-        for few in (0, 1):
-            skip = np.flatnonzero(held[1:] == few)[:spare] + 1
-            probe[skip], spare = False, spare - len(skip)
+        probe[np.argsort(held[1:], kind="stable")[:spare] + 1] = False
         seeds = mix(np.arange(segments, dtype=np.uint64) + np.uint64((band + 1) << 32))
         subset = np.diff(sums[at])
         keys += [mix(subset + seeds), mix(subset[0] - values[: held[0]] + seeds[0])]
