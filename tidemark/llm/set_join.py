@@ -17,8 +17,9 @@ compared exactly with one of them, the hub. What is left are links between
 two documents of which at least one is not linked to the hub. Such a pair
 must share part of its differences from the hub, so the members are grouped
 again by a short prefix of those differences, tokens that the hub lacks first,
-and the next hub is taken from each new group. A group of a million edited
-copies of one text so costs about a million comparisons, and no link is lost.
+and the next hub is taken from each new group. Documents that links already
+connect aren't compared again. A group of a million edited copies of one text so
+costs about a million comparisons, and no two groups with a link stay apart.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ HUB_SHARE = 256
 # Rows of a group whose documents are compared pair by pair.
 PAIRED = 1000
 # Buckets of the table that tells rare tokens from frequent ones.
-BUCKETS = 1 << 14
-BUCKET_SHIFT = np.uint64(64 - 14)
+BUCKETS = 1 << 16
+BUCKET_SHIFT = np.uint64(64 - 16)
 NO_KEYS = (np.empty(0, np.uint64), np.empty(0, bool))
 
 
@@ -135,7 +136,8 @@ def difference_keys(hub: np.ndarray, doc: np.ndarray, linked: bool, percent: int
     Two such documents share most of their differences from the hub, so short
     prefixes of them meet if both follow one order. Rare differences come
     first: a token that the hub lacks is as rare as its documents, one that
-    only the hub holds is as rare as the documents without it. How many must
+    only the hub holds is as rare as the documents without it, and comes after
+    the others of its rank, as unrelated documents all lack it. How many must
     be shared depends on both numbers of differences. A document is filed
     under the class of its own number and looks into each class of smaller
     numbers that can hold a partner. The second array marks those looks.
@@ -149,7 +151,7 @@ def difference_keys(hub: np.ndarray, doc: np.ndarray, linked: bool, percent: int
     rank = np.concatenate((frequency[(added >> BUCKET_SHIFT).astype(np.int64)],
                            held - frequency[(missing >> BUCKET_SHIFT).astype(np.int64)]))
     differences = np.concatenate((added, missing))
-    differences = differences[np.lexsort((differences, rank))]
+    differences = differences[np.lexsort((differences, np.arange(apart) >= len(added), rank))]
     most = most_apart(len(doc), len(doc) * 100 // percent, percent)
     step = max(1, most_apart(len(hub), len(hub), percent) // 4)
     # A linked document's partner is not linked, and then shares this part of the differences.
@@ -168,7 +170,10 @@ def difference_keys(hub: np.ndarray, doc: np.ndarray, linked: bool, percent: int
 
 
 def token_frequency(texts: DataFrame, width: int) -> np.ndarray:
-    """Documents per bucket of the hash space: a table of fixed size that only orders tokens."""
+    """Documents per bucket of the hash space: a table of fixed size that only orders tokens.
+
+    Each bucket holds many rare tokens, so only what exceeds twice the usual count is kept.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
@@ -181,7 +186,7 @@ def token_frequency(texts: DataFrame, width: int) -> np.ndarray:
     counts = np.zeros(BUCKETS, np.int64)
     for bucket, docs in texts.select("text").mapInArrow(run, "bucket long, docs long").groupBy("bucket").sum("docs").collect():
         counts[bucket] = docs
-    return counts
+    return np.maximum(counts - 2 * int(np.median(counts)), 0)
 
 
 def set_keys(docs: DataFrame, width: int) -> DataFrame:
@@ -258,26 +263,29 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int, frequ
         run, "hub long, id long, open boolean, linked boolean, looks array<long>, filed array<long>")
 
 
-def _unsettled(done: DataFrame) -> DataFrame:
+def _unsettled(done: DataFrame, connected: DataFrame) -> DataFrame:
     """The comparisons (hub, id, open, last) that the finished ones leave to be made.
 
-    A group of up to ``PAIRED`` rows is compared pair by pair, which ends it.
+    ``connected`` holds (id, component) for the links found so far; a group
+    within one component is finished. Another group of up to ``PAIRED`` rows is
+    compared pair by pair across its components, which ends it.
     A larger one gets its next hub: the first of its documents after the old
     hub that some hub has not settled.
     """
     by_key = Window.partitionBy("key")
     keys = F.expr("concat(transform(looks, k -> named_struct('key', k, 'look', true)), "
                   "transform(filed, k -> named_struct('key', k, 'look', false)))")
-    member = done.select("hub", "id", (~F.col("linked")).alias("apart"), (F.col("open") | ~F.col("linked")).alias("open"),
-                         F.inline(keys))
+    member = (done.join(connected.hint("merge"), "id", "left")
+              .select("hub", "id", F.coalesce("component", "id").alias("component"),
+                      (F.col("open") | ~F.col("linked")).alias("open"), F.inline(keys)))
     groups = stored(
-        member.select("*", F.count("*").over(by_key).alias("size"), F.max("apart").over(by_key).alias("any_apart"),
+        member.select("*", F.count("*").over(by_key).alias("size"), F.min("component").over(by_key).alias("low"), F.max("component").over(by_key).alias("high"),
                       F.max("look").over(by_key).alias("any_look"), F.min("look").over(by_key).alias("all_look"),
                       F.min(F.when(F.col("open") & (F.col("id") > F.col("hub")), F.col("id"))).over(by_key).alias("next"))
-        .where("any_apart AND any_look AND NOT all_look").select("key", "id", "apart", "open", "look", "size", "next"), "groups")
+        .where("low < high AND any_look AND NOT all_look").select("key", "id", "component", "open", "look", "size", "next"), "groups")
     small = groups.where(F.col("size") <= PAIRED)
-    other = small.where("NOT look").select("key", F.col("id").alias("other"), F.col("apart").alias("other_apart"))
-    paired = (small.where("look").join(other, "key").where("id <> other AND (apart OR other_apart)")
+    other = small.where("NOT look").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    paired = (small.where("look").join(other, "key").where("component <> other_component")
               .select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id"), F.lit(False).alias("open"),
                       F.lit(True).alias("last")).distinct())
     starred = (groups.where((F.col("size") > PAIRED) & (F.col("next") != F.col("id")))
@@ -287,7 +295,7 @@ def _unsettled(done: DataFrame) -> DataFrame:
 
 def jaccard_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, width: int = 3,
                   percent: int = 90) -> DataFrame:
-    """Links (a, b) that connect all documents whose sets reach the similarity.
+    """Links (a, b) that connect any two documents whose sets reach the similarity.
 
     Every row is an exact link, and any two documents of that similarity are
     joined by a path of rows. Sets that are equal are linked through one of
@@ -308,7 +316,10 @@ def jaccard_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         done = stored(_compare(pairs, texts, width, percent, frequency), "compared")
         found = done.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
         links = found if links is None else links.union(found)
-        pairs = stored(_unsettled(done), "pairs")
+        grouped_next = done.where("size(looks) > 0 OR size(filed) > 0")
+        if grouped_next.isEmpty():
+            break
+        pairs = stored(_unsettled(grouped_next, components(links)), "pairs")
     return links if links is not None else pairs.select(F.col("hub").alias("a"), F.col("id").alias("b"))
 
 
