@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 import pytest
@@ -14,7 +13,7 @@ from tidemark.plans.catalog import register_table
 from tidemark.plans.gold import DIMENSION_KEYS, GOLD_TABLES
 from tidemark.plans.silver import Silver
 from tidemark.session import run_folder
-from tidemark.sources.lake import Lake
+from tidemark.sources.lake import Lake, append_version, current_folder, read_version, write_table
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +32,7 @@ def canon(df):
 
 
 def table_rows(spark, path):
-    return canon(spark.read.parquet(path))
+    return canon(read_version(spark, path))
 
 
 def test_raw_equals_valid_plus_rejected(built):
@@ -70,15 +69,32 @@ def test_publish_registers_replaces_and_keeps_files(spark, built):
         "dim_customer": 7, "dim_supplier": 4, "dim_product": 8, "dim_date": 8,
         "fact_sales": 12, "fact_payments": 10, "fact_shipments": 9, "fact_events": 9,
     }
-    path = lake.path("gold", "dim_date")
-    assert register_table(spark, db, "dim_date", path) == "refreshed"
+    dates = lake.read(spark, "gold", "dim_date")
+    assert register_table(spark, db, "dim_date", current_folder(spark, lake.path("gold", "dim_date"))) == "refreshed"
     other = Lake(run_folder(spark, "test-other"))
-    spark.read.parquet(path).write.parquet(other.path("gold", "dim_date"))
-    assert register_table(spark, db, "dim_date", other.path("gold", "dim_date")) == "replaced"
+    fewer = other.write(dates.where("year = 2026"), "gold", "dim_date")
+    assert register_table(spark, db, "dim_date", fewer) == "moved"
+    assert canon(jobs.query_gold(spark, db, "SELECT DISTINCT year FROM dim_date")) == ["Row(year=2026)"]
+    assert spark.catalog.currentDatabase() == "default"
+    wider = other.write(dates.withColumn("more", F.lit(1)), "gold", "dim_date")
+    assert register_table(spark, db, "dim_date", wider) == "replaced"
     assert jobs.monthly_sales_from_catalog(spark, db).count() > 0
     spark.sql(f"DROP TABLE {db}.dim_date")
     assert not spark.catalog.tableExists(f"{db}.dim_date")
-    assert spark.read.parquet(other.path("gold", "dim_date")).count() > 0
+    assert other.read(spark, "gold", "dim_date").count() > 0
+
+
+def test_a_failed_write_keeps_the_old_table(spark):
+    lake = Lake(run_folder(spark, "test-failed"))
+    lake.write(spark.range(10), "silver", "numbers")
+    # The second task fails after the first has written its rows.
+    broken = spark.range(0, 20, 1, 2).select(F.when(F.col("id") < 15, F.col("id")).otherwise(
+        F.raise_error(F.lit("unreadable row")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="unreadable row"):
+        lake.write(broken, "silver", "numbers")
+    assert lake.read(spark, "silver", "numbers").count() == 10
+    lake.write(lake.read(spark, "silver", "numbers").where("id < 4"), "silver", "numbers")
+    assert lake.read(spark, "silver", "numbers").count() == 4
 
 
 def test_partitioned_fact_sales_prunes_partitions(spark, built):
@@ -87,11 +103,11 @@ def test_partitioned_fact_sales_prunes_partitions(spark, built):
     path = Lake(run_folder(spark, "test-part")).path("gold", "fact_sales_by_month")
     per = jobs.write_partitioned_fact_sales(spark, fact, path)
     assert per.agg(F.sum("rows")).first()[0] == counts["fact_sales"]
-    one = spark.read.parquet(path).where((F.col("year") == 2025) & (F.col("month") == 11))
+    one = read_version(spark, path).where((F.col("year") == 2025) & (F.col("month") == 11))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "isnotnull(year" in plan
     assert one.count() == fact.where((F.year("order_ts") == 2025) & (F.month("order_ts") == 11)).count()
-    back = spark.read.parquet(path).drop("year", "month").select(*fact.columns)
+    back = read_version(spark, path).drop("year", "month").select(*fact.columns)
     assert canon(back) == canon(fact)
 
 
@@ -99,14 +115,24 @@ def test_compaction_keeps_rows_and_cuts_files(spark, built):
     lake, _, _, counts = built
     scattered = Lake(run_folder(spark, "test-scattered"))
     for t in GOLD_TABLES:
-        lake.read(spark, "gold", t).repartition(6).write.parquet(scattered.path("gold", t))
-    out = Lake(run_folder(spark, "test-compacted"))
-    result = {r["table_name"]: r["rows"] for r in jobs.compact_gold_tables(spark, scattered, out).collect()}
+        scattered.write(lake.read(spark, "gold", t).repartition(6), "gold", t)
+    result = {r["table_name"]: r["rows"] for r in jobs.compact_gold_tables(spark, scattered).collect()}
     assert result == counts
     for t in GOLD_TABLES:
-        files = [f for f in os.listdir(out.path("gold", t)) if f.endswith(".parquet")]
-        assert len(files) == 1
-        assert table_rows(spark, out.path("gold", t)) == table_rows(spark, lake.path("gold", t))
+        assert len(scattered.read(spark, "gold", t).inputFiles()) == 1
+        assert table_rows(spark, scattered.path("gold", t)) == table_rows(spark, lake.path("gold", t))
+
+
+def test_compaction_keeps_partitions(spark):
+    path = Lake(run_folder(spark, "test-compact-parts")).path("gold", "numbers")
+    rows = spark.range(0, 3000, 1, 6).select("id", (F.col("id") % 3).cast("int").alias("part"))
+    write_table(rows, path, partition_by=["part"])
+    assert len(read_version(spark, path).inputFiles()) == 18
+    assert jobs.compact_table(spark, path) == 3000
+    folder = current_folder(spark, path)
+    assert jobs.partition_columns(spark, folder) == ["part"]
+    assert len(spark.read.parquet(folder).inputFiles()) == 3
+    assert canon(spark.read.parquet(folder)) == canon(rows)
 
 
 def test_incremental_orders_load_reruns_are_no_ops(spark, small_dir):
@@ -119,6 +145,25 @@ def test_incremental_orders_load_reruns_are_no_ops(spark, small_dir):
     assert load.run(silver.cleaned("orders")) == version
 
 
+def test_incremental_load_stores_only_changed_rows(spark):
+    target = Lake(run_folder(spark, "test-hwm")).path("silver", "numbers")
+    load = changes.HighWaterMarkLoad(spark, target, "id", "at")
+    first = spark.range(100).select("id", F.lit("old").alias("v"), F.lit(dt.datetime(2026, 1, 1)).alias("at"))
+    later = spark.createDataFrame([(7, "new", dt.datetime(2026, 1, 2)), (200, "new", dt.datetime(2026, 1, 3))], first.schema)
+    assert load.run(first) == 1
+    assert load.run(first.union(later)) == 2
+    assert read_version(spark, target, 2).count() == 2
+    expected = canon(first.where("id <> 7").union(later))
+    assert canon(load.current()) == expected
+    # Rows of a run that stopped before it stored its mark aren't seen.
+    append_version(later.withColumn("v", F.lit("unfinished")), target, 3)
+    assert canon(load.current()) == expected
+    assert load.fold() == 3
+    assert canon(load.current()) == canon(read_version(spark, target, 3)) == expected
+    assert load.fold() == 3
+    assert load.run(first.union(later)) == 3
+
+
 def test_customer_merge_equals_rebuild_and_remerge_is_no_op(spark, small_dir):
     from tidemark.operators.merge import merge_latest
     from tidemark.plans.gold import CUSTOMER_ORDER, dim_customer

@@ -21,7 +21,7 @@ from tidemark.plans import from_sources, jobs
 from tidemark.plans.silver import Silver
 from tidemark.plans.sources import Sources
 from tidemark.session import configure
-from tidemark.sources.lake import Lake, write_table
+from tidemark.sources.lake import Lake
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--sources", help="folder of raw extracts, one Parquet file per dataset")
     parser.add_argument("--lake", help="root folder of the warehouse's zones")
     parser.add_argument("--database", default="tidemark_gold", help="catalog database for the Gold tables")
-    parser.add_argument("--output", help="where to write a report (Parquet); shown when absent")
+    parser.add_argument("--output", help="new folder to write a report to (Parquet); shown when absent")
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"tidemark-{args.command}").getOrCreate())
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("report needs a name and --sources")
         result = getattr(from_sources, args.name)(spark, args.sources)
         if args.output:
-            write_table(result, args.output)
+            result.write.parquet(args.output)
         else:
             result.show(50, truncate=False)
         return 0

@@ -2,8 +2,8 @@
 
 Tables are external (``USING PARQUET LOCATION``): dropping a registration
 keeps the files, and registering never copies data. A registration whose
-location or schema no longer matches the files is replaced; a matching one is
-refreshed so readers see the latest files.
+files moved is pointed at the new ones in one step, so readers always find the
+table. Only a changed schema makes it be dropped and created again.
 """
 
 from __future__ import annotations
@@ -44,19 +44,23 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
     """Register Parquet files at ``path`` as ``database.name``; returns what was done.
 
     'created' for a new name, 'refreshed' when the registration already
-    matches, 'replaced' when its location or schema differed.
+    matches, 'moved' when only its location differed, 'replaced' when its
+    schema did.
     """
     qualified = f"{_quote(database)}.{_quote(name)}"
     files_schema = spark.read.parquet(path).schema
+    location = path.replace("'", "\\'")
     action = "created"
     if spark.catalog.tableExists(f"{database}.{name}"):
         same_schema = spark.table(qualified).schema == files_schema
-        if same_schema and _same_path(_location(spark, qualified), path):
+        if same_schema:
+            moved = not _same_path(_location(spark, qualified), path)
+            if moved:
+                spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
             spark.sql(f"REFRESH TABLE {qualified}")
-            return "refreshed"
+            return "moved" if moved else "refreshed"
         spark.sql(f"DROP TABLE {qualified}")
         action = "replaced"
-    location = path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE {qualified} USING PARQUET LOCATION '{location}'")
     return action
 
@@ -68,9 +72,3 @@ def list_tables(spark: SparkSession, database: str, names: list[str] | None = No
         tables = [t for t in names if t in tables]
     rows = [(t, len(spark.table(f"{_quote(database)}.{_quote(t)}").columns)) for t in tables]
     return spark.createDataFrame(rows, "table_name string, column_count int")
-
-
-def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Expose frames to SQL under their names for this session."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)

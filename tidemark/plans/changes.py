@@ -1,8 +1,8 @@
 """Incremental loads, dimension merges and the product change feed.
 
-State lives in versioned tables (one partition per committed version, see
-``tidemark.sources.lake``): a run reads the latest version, writes the next
-one, and a replay of the same run rewrites only its own version.
+State lives in versioned tables (see ``tidemark.sources.lake``): each run adds
+only its changed rows as the next version, readers take the newest row of each
+key, and a replay of the same run rewrites only its own version.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.ordering import desc
+from tidemark.functions.ordering import asc, desc
 from tidemark.functions.text import strip_spaces
 from tidemark.operators.dedup import deduplicate
-from tidemark.operators.merge import apply_change_feed, merge_latest, upsert, version_history
+from tidemark.operators.merge import apply_change_feed, merge_latest, version_history
 from tidemark.plans.gold import CUSTOMER_ORDER, GOLD_CTES, dim_customer
 from tidemark.plans.specs import ORDERS
-from tidemark.sources.lake import append_version, latest_version, read_version
+from tidemark.sources.lake import VERSION, append_version, latest_version, read_version
 
 UTC = dt.timezone.utc
 
@@ -32,10 +32,12 @@ def _ts(value: dt.datetime) -> F.Column:
 class HighWaterMarkLoad:
     """Incremental load of a source keyed by ``key`` with a change time ``mark_column``.
 
-    Each run reads only source rows changed after the stored mark, upserts
-    them into the target by key and stores the new mark with the target
-    version, so the two always move together. A run that finds no newer rows
-    writes nothing.
+    Each run reads only source rows changed after the stored mark, adds them to
+    the target as its next version, and then stores the new mark. Readers take
+    the versions that the newest mark names, so rows of a run that failed
+    before its mark stay unseen and are written again. A run that finds no
+    newer rows writes nothing. ``fold`` merges the versions now and then, so
+    that reads don't slow down.
     """
 
     def __init__(self, spark: SparkSession, target_path: str, key: str, mark_column: str):
@@ -45,15 +47,28 @@ class HighWaterMarkLoad:
         self.key = key
         self.mark_column = mark_column
 
-    def stored_mark(self):
+    def _state(self) -> tuple[dt.datetime | None, int, int]:
+        """The stored mark, and the first and last version that hold the current rows."""
         version = latest_version(self.spark, self.marks_path)
         if version is None:
-            return None, 0
-        return read_version(self.spark, self.marks_path, version).first()["mark"], version
+            return None, 1, 0
+        stored = read_version(self.spark, self.marks_path, version).first()
+        return stored["mark"], stored["base"], version
+
+    def _add(self, rows: DataFrame, version: int, mark: dt.datetime, base: int) -> int:
+        append_version(rows, self.target_path, version)
+        marks = self.spark.createDataFrame([(mark, base)], "mark timestamp, base int")
+        append_version(marks, self.marks_path, version)
+        return version
+
+    def stored_mark(self) -> tuple[dt.datetime | None, int]:
+        """The stored mark and the version it came with (None and 0 before the first run)."""
+        mark, _, version = self._state()
+        return mark, version
 
     def run(self, source: DataFrame, upper: dt.datetime | None = None) -> int:
         """Load rows above the stored mark (and up to ``upper``, if given); returns the version."""
-        mark, version = self.stored_mark()
+        mark, base, version = self._state()
         batch = source
         if mark is not None:
             batch = batch.where(F.col(self.mark_column) > F.lit(mark))
@@ -62,18 +77,22 @@ class HighWaterMarkLoad:
         new_mark = batch.agg(F.max(self.mark_column).alias("mark")).first()["mark"]
         if new_mark is None:
             return version
-        if version == 0:
-            merged = deduplicate(batch, [self.key], [desc(self.mark_column)])
-        else:
-            current = read_version(self.spark, self.target_path, version)
-            merged = upsert(current, batch, [self.key], [desc(self.mark_column)])
-        append_version(merged, self.target_path, version + 1)
-        marks = self.spark.createDataFrame([(new_mark,)], "mark timestamp")
-        append_version(marks, self.marks_path, version + 1)
-        return version + 1
+        others = [asc(c) for c in source.columns if c not in (self.key, self.mark_column)]
+        changed = deduplicate(batch, [self.key], [desc(self.mark_column), *others])
+        return self._add(changed, version + 1, new_mark, base)
 
     def current(self) -> DataFrame:
-        return read_version(self.spark, self.target_path)
+        """The newest row of every key."""
+        _, base, version = self._state()
+        rows = self.spark.read.parquet(self.target_path).where(F.col(VERSION).between(base, version))
+        return deduplicate(rows, [self.key], [desc(VERSION)]).drop(VERSION)
+
+    def fold(self) -> int:
+        """Write the current rows as one version, where readers then start; returns the version."""
+        mark, base, version = self._state()
+        if version <= base:
+            return version
+        return self._add(self.current(), version + 1, mark, version + 1)
 
 
 def incremental_orders_load(
@@ -96,17 +115,18 @@ def customer_incremental_merge(
 ) -> DataFrame:
     """Build the customer dimension from rows before ``cutoff``, then merge the later batch.
 
-    The merge keeps, per customer, the row the dimension's ordering prefers
-    (latest updated_at first), so the merged table equals a full rebuild and
-    merging the same batch again changes nothing.
+    Each step stores only its own customers. The merge on reading keeps, per
+    customer, the row the dimension's ordering prefers (latest updated_at
+    first), so the result equals a full rebuild and merging the same batch
+    again changes nothing.
     """
     c = _ts(cutoff)
     early = customers.where(F.col("updated_at").isNull() | (F.col("updated_at") < c))
     batch = customers.where(F.col("updated_at") >= c)
     append_version(dim_customer(early), target_path, 1)
-    merged = merge_latest(read_version(spark, target_path, 1), batch, ["customer_id"], CUSTOMER_ORDER)
-    append_version(merged, target_path, 2)
-    return read_version(spark, target_path, 2)
+    append_version(dim_customer(batch), target_path, 2)
+    stored = [read_version(spark, target_path, version) for version in (1, 2)]
+    return merge_latest(*stored, ["customer_id"], CUSTOMER_ORDER)
 
 
 def cleaned_product_changes(changes: DataFrame) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators.pairs import top_pairs
 from tidemark.operators.standardize import standardize
 from tidemark.plans import behaviour, changes, checks, fulfilment, jobs, sales
-from tidemark.plans.catalog import register_views
-from tidemark.plans.gold import GOLD_CTES, GOLD_TABLES, Gold
+from tidemark.plans.gold import GOLD_CTES, Gold
 from tidemark.plans.silver import Silver
 from tidemark.plans.sources import RAW_TABLES, Sources
 from tidemark.plans.specs import PAYMENTS, SPECS, WEB_EVENTS
@@ -191,7 +190,7 @@ def compact_gold_tables(spark: SparkSession, root: str) -> DataFrame:
     """Rows per Gold table after rewriting each into fewer files."""
     lake = _ingested_lake(spark, root, "compact")
     jobs.build_gold(spark, lake)
-    return jobs.compact_gold_tables(spark, lake, _lake(spark, "compacted"))
+    return jobs.compact_gold_tables(spark, lake)
 
 
 # An analyst's question over the Gold tables: revenue and orders by year and product category.
@@ -207,10 +206,9 @@ AD_HOC_SQL_OVER_GOLD_SQL = f"WITH {GOLD_CTES} {REVENUE_BY_YEAR_AND_CATEGORY_SQL}
 
 
 def ad_hoc_sql_over_gold(spark: SparkSession, root: str, sql: str | None = None) -> DataFrame:
-    """Analyst SQL over the Gold tables, exposed as views; by default revenue by year and category."""
-    gold = _gold(spark, root)
-    register_views(spark, {t: gold.table(t) for t in GOLD_TABLES})
-    return spark.sql(sql or REVENUE_BY_YEAR_AND_CATEGORY_SQL)
+    """Analyst SQL over the registered Gold tables; by default revenue by year and category."""
+    publish_gold(spark, root)
+    return jobs.query_gold(spark, WAREHOUSE_DB, sql or REVENUE_BY_YEAR_AND_CATEGORY_SQL)
 
 
 # Sales reports -----------------------------------------------------------

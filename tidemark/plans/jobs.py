@@ -24,7 +24,7 @@ from tidemark.plans.catalog import ensure_database, list_tables, register_table
 from tidemark.plans.gold import GOLD_CTES, GOLD_TABLES, Gold
 from tidemark.plans.silver import Silver, WrittenSilver
 from tidemark.plans.specs import DATABASE_SPECS, FILE_SPECS, ORDERS
-from tidemark.sources.lake import Lake, write_table
+from tidemark.sources.lake import Lake, current_folder, file_system, write_table
 
 
 def _write_counted(df: DataFrame, path: str, name: str, **kwargs) -> int:
@@ -117,9 +117,7 @@ def extract_orders_by_key_range(
     so the range logic is exercised whatever the source.
     """
     raw = silver.sources.read(spark, ORDERS.source, "order_id", ranges, lower_bound, upper_bound, split_extract=True)
-    path = lake.path("silver", "orders")
-    write_table(ORDERS.clean(raw), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(lake.write(ORDERS.clean(raw), "silver", "orders"))
 
 
 def build_gold(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -160,10 +158,20 @@ def publish_gold(spark: SparkSession, lake: Lake, database: str) -> DataFrame:
     """
     ensure_database(spark, database, f"{lake.root.rstrip('/')}/catalog/{database}.db")
     for name in GOLD_TABLES:
-        register_table(spark, database, name, lake.path("gold", name))
+        register_table(spark, database, name, current_folder(spark, lake.path("gold", name)))
     return list_tables(spark, database, list(GOLD_TABLES))
 
 
+def query_gold(spark: SparkSession, database: str, sql: str) -> DataFrame:
+    """The answer to analyst SQL that names the tables registered in ``database`` without qualifying them."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def monthly_sales_from_catalog(spark: SparkSession, database: str) -> DataFrame:
     """The monthly sales report over the registered Gold tables."""
     return sales.monthly_sales(spark.table(f"{database}.fact_sales"), spark.table(f"{database}.dim_date"))
@@ -202,48 +210,58 @@ def write_partitioned_fact_sales(spark: SparkSession, fact_sales: DataFrame, pat
     """
     by_month = fact_sales.withColumns({"year": F.year("order_ts"), "month": F.month("order_ts")})
     clustered = by_month.repartitionByRange("year", "month", "order_item_id")
-    write_table(clustered, path, partition_by=["year", "month"])
-    back = spark.read.parquet(path)
+    back = spark.read.parquet(write_table(clustered, path, partition_by=["year", "month"]))
     return back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files below ``path``, through Hadoop's FileSystem API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """Columns that the files below ``folder`` are partitioned by, from the outside in."""
+    fs, path = file_system(spark, folder)
+    columns = []
+    while True:
+        below = [s.getPath() for s in fs.listStatus(path) if s.isDirectory() and "=" in s.getPath().getName()]
+        if not below:
+            return columns
+        path = below[0]
+        columns.append(path.getName().split("=")[0])
 
 
-def compact_table(spark: SparkSession, path: str, out_path: str, target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Rewrite the table at ``path`` into about size / ``target_bytes`` files at ``out_path``.
+def compact_table(spark: SparkSession, path: str, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Rewrite the table at ``path`` into about size / ``target_bytes`` files; returns its rows.
 
-    The new files go to a fresh location; the old ones stay readable until
-    the catalog points at the new location, so no reader sees a half-written
-    table. Returns the number of rows written.
+    The files form a new version, so readers keep the old ones until all are
+    written. A partitioned table stays so, with at most one more file per
+    partition: rows are dealt in ranges of its partition columns, and a large
+    partition spreads over several ranges.
     """
-    df = spark.read.parquet(path)
-    files = max(1, math.ceil(folder_bytes(spark, path) / target_bytes))
-    return _write_counted(df.coalesce(files), out_path, f"compact_{files}")
+    folder = current_folder(spark, path)
+    df = spark.read.parquet(folder)
+    fs, hadoop_path = file_system(spark, folder)
+    files = max(1, math.ceil(fs.getContentSummary(hadoop_path).getLength() / target_bytes))
+    by = partition_columns(spark, folder)
+    if by:
+        rows = df.repartitionByRange(files, *by, F.xxhash64(*[c for c in df.columns if c not in by]))
+    else:
+        rows = df.coalesce(files)
+    return _write_counted(rows, path, f"compact_{files}", partition_by=by)
 
 
 def compact_gold_tables(
-    spark: SparkSession, lake: Lake, compacted: Lake, database: str | None = None, target_bytes: int = 128 * 1024 * 1024
+    spark: SparkSession, lake: Lake, database: str | None = None, target_bytes: int = 128 * 1024 * 1024
 ) -> DataFrame:
-    """Compact every Gold table of ``lake`` into ``compacted``; rows per table.
+    """Compact every Gold table of ``lake`` in place; rows per table.
 
-    With ``database`` each registration is switched to the compacted files.
+    With ``database`` each registration moves to the compacted files as well.
     """
     rows = []
     for name in GOLD_TABLES:
-        out = compacted.path("gold", name)
-        rows.append((name, compact_table(spark, lake.path("gold", name), out, target_bytes)))
+        path = lake.path("gold", name)
+        rows.append((name, compact_table(spark, path, target_bytes)))
         if database is not None:
-            register_table(spark, database, name, out)
+            register_table(spark, database, name, current_folder(spark, path))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-
 # Reference SQL (DuckDB) for the jobs' reports.
 
 PARTITIONED_FACT_SALES_COUNTS_SQL = f"""

@@ -1,19 +1,64 @@
 """The lake: one root folder with a subfolder per zone and one per table.
 
 Zones are 'silver' (cleaned sources), 'rejected' (rows that failed validation)
-and 'gold' (the star schema). Every write replaces a table in full, so a rerun
-after a failure leaves the same result as a clean run.
+and 'gold' (the star schema). A table's folder holds a subfolder ``version=N``
+per write, and readers take the newest one whose write has committed. A write
+that fails therefore leaves the table as it was, and a job may replace a table
+that it reads. Older versions stay until an operator removes them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ZONES = ("silver", "rejected", "gold")
+VERSION = "version"
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path`` and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{VERSION}={version}"
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions with a folder below ``path``, whether their write committed or not."""
+    fs, folder = file_system(spark, path)
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(int(n.removeprefix(f"{VERSION}=")) for n in names if n.startswith(f"{VERSION}="))
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The newest version whose write committed, or None.
+
+    Spark adds the file ``_SUCCESS`` when a write job commits.
+    """
+    for version in reversed(_versions(spark, path)):
+        fs, mark = file_system(spark, f"{version_path(path, version)}/_SUCCESS")
+        if fs.exists(mark):
+            return version
+    return None
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds the newest committed version of the table at ``path``."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no committed version at {path}")
+    return version_path(path, version)
+
+
+def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """One version of a table (the newest committed by default), without the version column."""
+    return spark.read.parquet(current_folder(spark, path) if version is None else version_path(path, version))
 
 
 def write_table(
@@ -21,18 +66,29 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     max_records_per_file: int | None = None,
-) -> None:
-    """Replace the Parquet table at ``path`` with the rows of ``df``.
+) -> str:
+    """Replace the Parquet table at ``path`` with the rows of ``df``; returns the new version's folder.
 
-    Spark's commit protocol publishes the files only when every task has
-    succeeded; a lost executor makes its tasks rerun, not duplicate.
+    Readers move to the new version when its write commits, and a lost
+    executor makes its tasks rerun, not duplicate.
     """
-    writer = df.write.mode("overwrite")
+    folder = version_path(path, max(_versions(df.sparkSession, path), default=0) + 1)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.parquet(path)
+    writer.parquet(folder)
+    return folder
+
+
+def append_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of the table at ``path``.
+
+    For jobs that number their own steps: a replayed step replaces only what
+    it wrote before.
+    """
+    df.write.mode("overwrite").parquet(version_path(path, version))
 
 
 @dataclass(frozen=True)
@@ -47,53 +103,8 @@ class Lake:
         return f"{self.root.rstrip('/')}/{zone}/{name}"
 
     def write(self, df: DataFrame, zone: str, name: str, **kwargs) -> str:
-        path = self.path(zone, name)
-        write_table(df, path, **kwargs)
-        return path
+        """Replace a table; returns the folder of its new version."""
+        return write_table(df, self.path(zone, name), **kwargs)
 
     def read(self, spark: SparkSession, zone: str, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(zone, name))
-
-
-VERSION = "version"
-
-
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/{VERSION}={version}"
-
-
-def append_version(df: DataFrame, path: str, version: int) -> None:
-    """Add ``df`` as version ``version`` of a versioned table.
-
-    A versioned table keeps each full state in its own partition folder
-    ``version=N``. The folder's files are published only when the write job
-    commits, so readers of the latest version never see a half-written
-    state, and a replayed write of the same version replaces only that
-    folder.
-    """
-    write_table(df, version_path(path, version))
-
-
-def latest_version(spark: SparkSession, path: str, at_most: int | None = None) -> int | None:
-    """The highest committed version of a versioned table (not above ``at_most``), or None.
-
-    The answer comes from partition values, which Spark reads from the folder
-    listing without touching data files.
-    """
-    try:
-        versions = spark.read.parquet(path)
-        if at_most is not None:
-            versions = versions.where(F.col(VERSION) <= at_most)
-        row = versions.agg(F.max(VERSION)).first()
-    except AnalysisException:  # no version written yet
-        return None
-    return None if row is None or row[0] is None else int(row[0])
-
-
-def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """One version of a versioned table (the latest by default), without the version column."""
-    if version is None:
-        version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no committed version at {path}")
-    return spark.read.parquet(version_path(path, version))
+        return read_version(spark, self.path(zone, name))
