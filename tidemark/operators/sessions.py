@@ -5,9 +5,9 @@ follows the previous one by at most ``gap``. A plain window partitioned by
 the key would send all events of a very active customer to one task. Here the
 events are first split into (key, time bucket) groups, sessions are found
 inside each bucket with Spark's ``session_window`` (a new session after a
-gap of more than ``gap``), and only the sessions that can cross a bucket
-edge (those within ``gap`` of it) are merged in a second, much smaller pass. Bucket width is at least ``gap``, so sessions in
-non-adjacent buckets can never join.
+gap of more than ``gap``), and a second, much smaller pass merges those that
+go on across a bucket edge. It holds few rows per key and bucket, as sessions
+of one bucket lie more than ``gap`` apart.
 """
 
 from __future__ import annotations
@@ -46,20 +46,12 @@ def sessionize(
     local = e.groupBy("k", "b", F.session_window("ts", f"{gap_seconds} seconds")).agg(
         F.min("t").alias("s"), F.max("t").alias("l"), F.count(F.lit(1)).alias("n")
     )
-    # Only sessions that start or end within the gap of a bucket edge can merge.
-    b_start = F.col("b") * bucket_us
-    b_end = (F.col("b") + 1) * bucket_us
-    edge = (F.col("s") - b_start <= gap_us) | (b_end - F.col("l") <= gap_us)
-    inner = local.where(~edge).select("k", "s", "l", "n")
-    border = local.where(edge).select("k", "s", "l", "n")
-    # Pass 2: merge border sessions of a key across buckets (few per key).
-    merged = (
-        _island_ids(border, ["k"], "s", "l", gap_us)
+    # Pass 2: merge a key's sessions across buckets.
+    sessions = (
+        _island_ids(local, ["k"], "s", "l", gap_us)
         .groupBy("k", "_island")
         .agg(F.min("s").alias("s"), F.max("l").alias("l"), F.sum("n").alias("n"))
-        .select("k", "s", "l", "n")
     )
-    sessions = inner.unionByName(merged)
     return sessions.select(
         F.col("k").alias(key),
         F.timestamp_micros("s").alias("session_start"),
