@@ -5,7 +5,8 @@ smallest hash. An empty bin borrows from the filled bin that comes first in
 the empty bin's own fixed order of bins (optimal densification), so two texts
 that agree borrow alike. Only the low bits of each bin are kept, packed into
 longs; the chance that such bits agree by accident is taken out of the
-likeness again.
+likeness again. A borrowed hash is hashed again with the number of the empty
+bin, so accidents in several bins stay independent of each other.
 """
 
 from __future__ import annotations
@@ -52,8 +53,9 @@ def fingerprint(text: Column, width: int = 5) -> Column:
             own = F.array_position(bins, b)
             # The order of the filled bins for this empty one, with their places in the last bits.
             order = F.transform(bins, lambda other, i: F.xxhash64(b, other).bitwiseAND(F.lit(-BINS)).bitwiseOR(i.cast("long")))
-            at = F.when(own > 0, own.cast("int") - 1).otherwise(F.array_min(order).bitwiseAND(F.lit(BINS - 1)).cast("int"))
-            return F.get(first, at).bitwiseAND(F.lit((1 << LOW_BITS) - 1))
+            borrowed = F.get(first, F.array_min(order).bitwiseAND(F.lit(BINS - 1)).cast("int"))
+            value = F.when(own > 0, F.get(first, own.cast("int") - 1)).otherwise(F.xxhash64(borrowed, b))
+            return value.bitwiseAND(F.lit((1 << LOW_BITS) - 1))
 
         return _let(bins, lambda held: F.transform(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")),
                                                    lambda b: low_bits(b, held)))
