@@ -130,11 +130,19 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
 # Share of the crawl against the curated sources, and of languages within both.
 DOMAIN_WEIGHTS = {("crawl",): 0.35, ("curated",): 0.65}
 LANGUAGE_WEIGHTS = {"en": 0.58, "de": 0.16, "fr": 0.15, "es": 0.11}
+WEIGHTS = DOMAIN_WEIGHTS | {(*d, lang): w for d in DOMAIN_WEIGHTS for lang, w in LANGUAGE_WEIGHTS.items()}
 CRAWLS = ("src0",)
 
 
-def mix_by_domain(docs: DataFrame) -> DataFrame:
-    """``docs`` mixed over domain, language and source to the weights above; sources short of their weight give up to two passes."""
-    weights = DOMAIN_WEIGHTS | {(*d, lang): w for d in DOMAIN_WEIGHTS for lang, w in LANGUAGE_WEIGHTS.items()}
-    domain = F.when(F.col("source").isin(*CRAWLS), "crawl").otherwise("curated")
-    return mix(docs, {"domain": domain.alias("domain"), "lang": F.col("lang"), "source": F.col("source")}, weights, max_epochs=2.0)
+def mix_by_domain(docs: DataFrame, crawls: Sequence[str] = CRAWLS, weights: Mapping[tuple, float] = WEIGHTS, *,
+                  budget: float | None = None, max_epochs: float = 4.0) -> DataFrame:
+    """``docs`` mixed over domain, language and source to ``weights``.
+
+    The domain is ``crawl`` for the sources in ``crawls``, else ``curated``.
+    Without a ``budget`` every document is taken at least once, so a domain
+    that holds far more or less than its weight reaches it only as far as
+    ``max_epochs`` passes over the other sources allow.
+    """
+    domain = F.when(F.col("source").isin(*crawls), "crawl").otherwise("curated")
+    return mix(docs, {"domain": domain.alias("domain"), "lang": F.col("lang"), "source": F.col("source")}, weights,
+               budget=budget, max_epochs=max_epochs)
