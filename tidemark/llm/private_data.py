@@ -183,13 +183,15 @@ def span_report(docs: DataFrame) -> DataFrame:
 def mask(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of ``text`` replaced by its kind in angle brackets.
 
+    Spans that overlap are replaced as one, by the kind of the first of them.
     A NULL text stays NULL. A column ``n_chars`` is set to the new length.
     """
     columns = docs.columns
     found = find_spans(docs)
-    # From the end of the text to its start, so positions stay right; a span inside an earlier one is skipped.
-    step = ("aggregate(array_sort(spans, (a, b) -> b.end - a.end), named_struct('text', text, 'from', char_length(text)), "
-            "(t, s) -> if(s.end <= t.from, named_struct('text', concat(left(t.text, s.start), '<', s.kind, '>', "
-            "substring(t.text, s.end + 1)), 'from', s.start), t), t -> t.text)")
+    # From the start of the text to its end; 'upto' is where the text not yet copied begins.
+    step = ("aggregate(array_sort(spans, (a, b) -> if(a.start = b.start, b.end - a.end, a.start - b.start)), "
+            "named_struct('text', '', 'upto', 0), (t, s) -> named_struct('text', if(s.start < t.upto, t.text, "
+            "concat(t.text, substring(text, t.upto + 1, s.start - t.upto), '<', s.kind, '>')), 'upto', greatest(t.upto, s.end)), "
+            "t -> concat(t.text, substring(text, t.upto + 1)))")
     masked = found.withColumn("text", F.expr(step)).select(*columns)
     return masked.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in columns else masked
