@@ -3,8 +3,8 @@
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers; those spans always count. Wider patterns propose further spans:
 credentials and phone numbers without a country code. Labelers (strict
-patterns, word lists, the text before a span and the look of its characters) vote
-on every span or abstain. Expectation-maximisation estimates from the counts of
+patterns, announcing words, the text before a span, the look of its characters
+and lists of known values) vote on every span or abstain. Expectation-maximisation estimates from the counts of
 all vote patterns in the collection how reliable each labeler is. Its
 probabilities then train a logistic classifier on the span's features, which
 decides on the proposed spans.
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.gazetteer import listed
 from tidemark.llm.store import stored
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -39,7 +40,7 @@ ANNOUNCE = {
 }
 DENY = re.compile(r"\b(version|isbn|issn|doi|commit|checksum|order|invoice)\W*$", re.I)
 CONTEXT = 24
-LABELERS = 4
+LABELERS = 5
 YES, NO, ABSTAIN = 1, 2, 0
 
 
@@ -63,13 +64,14 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def votes(text: str, kind: int, start: int, end: int, fixed: bool) -> tuple[int, ...]:
-    """What each labeler says about a span: strict pattern, announcing words, text before it, variety of characters."""
+    """What each labeler says about a span: strict pattern, announcing words, text before it, variety of characters, lists of values."""
     span, before = text[start:end], text[max(0, start - CONTEXT): start]
     strict = YES if fixed or kind == 4 and KNOWN_SECRET.fullmatch(span) else ABSTAIN
     named = YES if ANNOUNCE[KINDS[kind]].search(before) else ABSTAIN
     denied = NO if DENY.search(before) else YES if before.rstrip(" \"'")[-1:] in ("=", ":") else ABSTAIN
     varied = YES if len(set(span)) >= min(8, len(span) // 2) and any(c.isdigit() for c in span) else NO
-    return strict, named, denied, varied
+    known = {True: YES, False: NO, None: ABSTAIN}[listed(KINDS[kind], span)]
+    return strict, named, denied, varied, known
 
 
 def _propose(text: str) -> list[tuple[int, int, int, int]]:
