@@ -1,7 +1,8 @@
 """The text jobs as functions of ``(spark, root)``, where ``root`` holds one Parquet table per name.
 
 Tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality) and ``pages`` (page_id, url, html). Vocabulary files are read
+(doc_id, quality), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
+embedding) and ``benchmark`` (item_id, text). Vocabulary files are read
 from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -11,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, byte_network, lattice, mixing, private_data, rules, set_join, warc
+from tidemark.llm import bpe, byte_network, decontaminate, lattice, mixing, private_data, rules, set_join, warc, whitening
 
 BPE_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
@@ -63,3 +64,13 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again."""
     return bpe.round_trip(_read(spark, root, "documents"), bpe.read_definition(vocabulary_path(BPE_FILE)))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 32 leading components, each scaled to unit variance."""
+    return whitening.whiten(_read(spark, root, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages found in every document."""
+    return decontaminate.contamination_digest(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
