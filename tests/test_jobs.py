@@ -13,7 +13,8 @@ from tidemark.plans.catalog import register_table
 from tidemark.plans.gold import DIMENSION_KEYS, GOLD_TABLES
 from tidemark.plans.silver import Silver
 from tidemark.session import run_folder
-from tidemark.sources.lake import Lake, append_version, current_folder, read_version, write_table
+from tidemark.functions.ordering import desc
+from tidemark.sources.lake import Lake, add_changes, fold, manifest, read_table, read_version, write_table
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,7 @@ def canon(df):
 
 
 def table_rows(spark, path):
-    return canon(read_version(spark, path))
+    return canon(read_table(spark, path))
 
 
 def test_raw_equals_valid_plus_rejected(built):
@@ -70,7 +71,7 @@ def test_publish_registers_replaces_and_keeps_files(spark, built):
         "fact_sales": 12, "fact_payments": 10, "fact_shipments": 9, "fact_events": 9,
     }
     dates = lake.read(spark, "gold", "dim_date")
-    assert register_table(spark, db, "dim_date", current_folder(spark, lake.path("gold", "dim_date"))) == "refreshed"
+    assert register_table(spark, db, "dim_date", fold(spark, lake.path("gold", "dim_date"))) == "refreshed"
     other = Lake(run_folder(spark, "test-other"))
     fewer = other.write(dates.where("year = 2026"), "gold", "dim_date")
     assert register_table(spark, db, "dim_date", fewer) == "moved"
@@ -103,11 +104,11 @@ def test_partitioned_fact_sales_prunes_partitions(spark, built):
     path = Lake(run_folder(spark, "test-part")).path("gold", "fact_sales_by_month")
     per = jobs.write_partitioned_fact_sales(spark, fact, path)
     assert per.agg(F.sum("rows")).first()[0] == counts["fact_sales"]
-    one = read_version(spark, path).where((F.col("year") == 2025) & (F.col("month") == 11))
+    one = read_table(spark, path).where((F.col("year") == 2025) & (F.col("month") == 11))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "isnotnull(year" in plan
     assert one.count() == fact.where((F.year("order_ts") == 2025) & (F.month("order_ts") == 11)).count()
-    back = read_version(spark, path).drop("year", "month").select(*fact.columns)
+    back = read_table(spark, path).drop("year", "month").select(*fact.columns)
     assert canon(back) == canon(fact)
 
 
@@ -127,9 +128,9 @@ def test_compaction_keeps_partitions(spark):
     path = Lake(run_folder(spark, "test-compact-parts")).path("gold", "numbers")
     rows = spark.range(0, 3000, 1, 6).select("id", (F.col("id") % 3).cast("int").alias("part"))
     write_table(rows, path, partition_by=["part"])
-    assert len(read_version(spark, path).inputFiles()) == 18
+    assert len(read_table(spark, path).inputFiles()) == 18
     assert jobs.compact_table(spark, path) == 3000
-    folder = current_folder(spark, path)
+    folder = fold(spark, path)
     assert jobs.partition_columns(spark, folder) == ["part"]
     assert len(spark.read.parquet(folder).inputFiles()) == 3
     assert canon(spark.read.parquet(folder)) == canon(rows)
@@ -141,8 +142,9 @@ def test_incremental_orders_load_reruns_are_no_ops(spark, small_dir):
     result = changes.incremental_orders_load(spark, silver.raw("orders"), target, dt.datetime(2026, 6, 1))
     assert canon(result) == canon(silver.orders)
     load = changes.HighWaterMarkLoad(spark, target, "order_id", "updated_at")
-    version = load.stored_mark()[1]
-    assert load.run(silver.cleaned("orders")) == version
+    before = manifest(spark, target)
+    assert not load.run(silver.cleaned("orders"))
+    assert manifest(spark, target) == before
 
 
 def test_incremental_load_stores_only_changed_rows(spark):
@@ -150,18 +152,49 @@ def test_incremental_load_stores_only_changed_rows(spark):
     load = changes.HighWaterMarkLoad(spark, target, "id", "at")
     first = spark.range(100).select("id", F.lit("old").alias("v"), F.lit(dt.datetime(2026, 1, 1)).alias("at"))
     later = spark.createDataFrame([(7, "new", dt.datetime(2026, 1, 2)), (200, "new", dt.datetime(2026, 1, 3))], first.schema)
-    assert load.run(first) == 1
-    assert load.run(first.union(later)) == 2
+    assert load.run(first) and load.run(first.union(later))
     assert read_version(spark, target, 2).count() == 2
     expected = canon(first.where("id <> 7").union(later))
-    assert canon(load.current()) == expected
-    # Rows of a run that stopped before it stored its mark aren't seen.
-    append_version(later.withColumn("v", F.lit("unfinished")), target, 3)
-    assert canon(load.current()) == expected
-    assert load.fold() == 3
-    assert canon(load.current()) == canon(read_version(spark, target, 3)) == expected
-    assert load.fold() == 3
-    assert load.run(first.union(later)) == 3
+    assert canon(read_table(spark, target)) == expected
+    # Rows of a run that stopped before its commit aren't seen.
+    later.withColumn("v", F.lit("unfinished")).write.parquet(f"{target}/version=3")
+    assert canon(read_table(spark, target)) == expected
+    assert canon(spark.read.parquet(fold(spark, target))) == canon(read_table(spark, target)) == expected
+    assert fold(spark, target) == fold(spark, target)
+    assert not load.run(first.union(later))
+
+
+def test_changed_rows_replace_all_older_rows_of_their_key(spark):
+    path = f"{run_folder(spark, 'test-changes')}/lines"
+    schema = "k long, v string"
+    add_changes(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], schema), path, ["k"])
+    add_changes(spark.createDataFrame([(1, "e"), (3, "f"), (3, "g")], schema), path, ["k"])
+    add_changes(spark.createDataFrame([(3, "h"), (None, "i")], schema), path, ["k"])
+    assert {tuple(r) for r in read_table(spark, path).collect()} == {(1, "e"), (2, "c"), (3, "h"), (None, "i")}
+    assert {tuple(r) for r in read_table(spark, path, 1).collect()} == {(1, "a"), (1, "b"), (2, "c"), (None, "d")}
+    ordered = f"{run_folder(spark, 'test-ordered')}/rows"
+    for rows in ([(1, "m"), (2, "m")], [(1, "a"), (2, "z")], [(2, "b"), (4, "q")]):
+        add_changes(spark.createDataFrame(rows, schema), ordered, ["k"], [desc("v")])
+    assert {tuple(r) for r in read_table(spark, ordered).collect()} == {(1, "m"), (2, "z"), (4, "q")}
+
+
+def test_every_reader_sees_whole_tables_after_incremental_loads(spark, small_dir):
+    silver = Silver.at(spark, small_dir)
+    lake = Lake(run_folder(spark, "test-whole"))
+    jobs.ingest_all(spark, silver, lake)
+    orders = lake.path("silver", "orders")
+    before = lake.read(spark, "silver", "orders").where("updated_at <= '2026-06-01'")
+    write_table(before, orders, marks={"mark": int(dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc).timestamp() * 1e6)})
+    assert changes.HighWaterMarkLoad(spark, orders, "order_id", "updated_at").run(silver.cleaned("orders"))
+    assert canon(lake.read(spark, "silver", "orders")) == canon(silver.orders)
+    counts = {r["table_name"]: r["rows"] for r in jobs.build_gold(spark, lake).collect()}
+    assert lake.read(spark, "gold", "fact_sales").select("order_id").distinct().count() == silver.order_items.join(
+        silver.orders, "order_id").select("order_id").distinct().count()
+    changes.customer_incremental_merge(spark, silver.customers, lake.path("gold", "dim_customer"), dt.datetime(2026, 4, 1))
+    assert lake.read(spark, "gold", "dim_customer").count() == counts["dim_customer"]
+    db = f"test_{uuid.uuid4().hex[:8]}"
+    jobs.publish_gold(spark, lake, db)
+    assert spark.table(f"{db}.dim_customer").count() == counts["dim_customer"]
 
 
 def test_customer_merge_equals_rebuild_and_remerge_is_no_op(spark, small_dir):

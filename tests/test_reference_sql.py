@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 from tidemark.plans import behaviour, changes, checks, from_sources, fulfilment, gold, jobs, sales, silver
+from tidemark.streaming import orders
 
 REFERENCE_SQL = [
     ("ingest_file_sources", silver.INGEST_FILE_SOURCES_SQL),
@@ -92,27 +93,17 @@ REFERENCE_SQL = [
     ("rejected_rows_daily", checks.REJECTED_ROWS_DAILY_SQL),
     ("source_row_counts", checks.SOURCE_ROW_COUNTS_SQL),
     ("gold_table_profile", checks.GOLD_TABLE_PROFILE_SQL),
+    ("streaming_purchase_payment_match", orders.PURCHASE_PAYMENTS_SQL),
     ("ad_hoc_sql_over_gold", from_sources.AD_HOC_SQL_OVER_GOLD_SQL),
 ]
 
 ORDERED = {"monthly_sales", "warehouse_refresh"}
 
 
-# A stream keeps the first copy of an event it sees; when copies of one
-# event_id disagree (as in the odd tables), which copy that is depends on
-# arrival, so only the totals are fixed there.
-ARRIVAL_DEPENDENT = {"streaming_hourly_event_counts"}
-
-
 @pytest.mark.parametrize("name,sql", REFERENCE_SQL, ids=[n for n, _ in REFERENCE_SQL])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_query_matches_reference_sql(spark, small_dir, odd_dir, name, sql, which):
     folder = small_dir if which == "small" else odd_dir
     df = getattr(from_sources, name)(spark, folder)
     con = duck(folder)
-    if which == "odd" and name in ARRIVAL_DEPENDENT:
-        total = df.agg({"events": "sum"}).first()[0]
-        expected = con.execute(f"SELECT sum(events) FROM ({sql}) t").fetchone()[0]
-        assert total == expected
-        return
     assert_same_rows(df, con, sql, ordered=name in ORDERED)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tidemark.plans.silver import Silver
-from tidemark.session import configure_streaming
+from tidemark.plans.specs import PAYMENTS, WEB_EVENTS
+from tidemark.session import configure_streaming, run_folder
+from tidemark.streaming.events import deduplicated_event_stream
+from tidemark.streaming.ingest import StreamPaths, await_all, ingest_stream, read_stream
 
 
 def canon(df):
     """Rows as a sortable multiset; NULLs compare by their text form."""
     return sorted(map(repr, df.collect()))
-from tidemark.plans.specs import PAYMENTS, WEB_EVENTS
-from tidemark.session import run_folder
-from tidemark.streaming.events import deduplicated_event_stream
-from tidemark.streaming.ingest import StreamPaths, await_all, ingest_stream, read_stream
 
 
 def land_chunks(spark, rows, schema, folder, chunks):
@@ -131,3 +132,82 @@ def test_streams_read_a_folder_of_part_files(spark, small_dir):
     events = spark.read.parquet(f"{small_dir}/web_events.parquet")
     events.repartition(3).write.parquet(f"{root}/web_events.parquet")
     assert from_sources.streaming_event_ingestion(spark, root).count() == from_sources.silver_web_events(spark, small_dir).count()
+
+
+def in_two_runs(spark, raw, rows, run):
+    """Land ``rows`` in six files and call ``run`` with the landing's stream after three of them and at the end."""
+    landing = run_folder(spark, "test-order")
+    cut = len(rows) // 2
+    for part in (rows[:cut], rows[cut:]):
+        land_chunks(spark, part, raw.schema, landing, 3)
+        run(read_stream(spark, landing, schema=raw.schema, max_files_per_trigger=1))
+
+
+def test_hourly_counts_do_not_depend_on_the_order_of_arrival(spark, odd_dir):
+    from tidemark.functions.text import normalised_type
+    from tidemark.plans.behaviour import deduplicated_events
+    from tidemark.streaming.events import hourly_event_counts_stream, read_totals
+
+    configure_streaming(spark)
+    silver = Silver.at(spark, odd_dir)
+    raw = silver.raw("web_events")
+    rows = raw.collect()
+    hour = F.date_trunc("hour", "event_ts").alias("window_start")
+    expected = canon(deduplicated_events(silver.web_events).groupBy(hour, normalised_type("event_type").alias("event_type"))
+                     .agg(F.count("*").alias("events")))
+    for arrived in (rows, rows[::-1]):
+        paths = StreamPaths(run_folder(spark, "test-hourly"))
+        in_two_runs(spark, raw, arrived, lambda stream: hourly_event_counts_stream(stream, paths))
+        assert canon(read_totals(spark, paths.sink("hourly_event_counts")).drop("window_end")) == expected
+
+
+def test_a_better_copy_moves_its_event(spark):
+    from tidemark.streaming.events import hourly_event_counts_stream, read_totals
+
+    schema = ("event_id string, event_ts string, event_type string, customer_id long, order_id long, product_id long, "
+              "device string, session_id string")
+    # Made-up copies of one event, the one that counts arriving last.
+    copies = [("e", f"2026-03-01 {hour}:05:00", kind, 1, None, 7, None, "s") for hour, kind in ((12, "view"), (12, "view"), (11, " VIEW"), (11, "search"))]
+    landing, paths = run_folder(spark, "test-copies"), StreamPaths(run_folder(spark, "test-copies"))
+    seen = []
+    for copy in copies:
+        spark.createDataFrame([copy], schema).write.mode("append").parquet(landing)
+        hourly_event_counts_stream(read_stream(spark, landing, schema=schema), paths)
+        seen.append([(r.window_start.hour, r.event_type, r.events) for r in read_totals(spark, paths.sink("hourly_event_counts")).collect()])
+    assert seen == [[(12, "view", 1)], [(12, "view", 1)], [(11, "view", 1)], [(11, "view", 1)]]
+
+
+def test_purchases_meet_their_payments_in_any_order(spark):
+    from tidemark.streaming.orders import match_purchases, read_purchases
+
+    configure_streaming(spark)
+    event = ("event_id string, event_ts string, event_type string, customer_id long, order_id long, product_id long, "
+             "device string, session_id string")
+    pay = ", ".join(f"{c} string" for c in PAYMENTS.columns)
+
+    def bought(order, time, kind="purchase"):
+        return (f"e{order}{time}", f"2026-03-01 {time}", kind, 1, order, 7, None, "s")
+
+    def paid(number, order, time, status):
+        return (number, order, "1", f"2026-03-01 {time}", "5.00", "EUR", "CARD", status, "made-up")
+
+    # Made-up purchases and payments; order 3 is never bought on the site, order 4 never paid.
+    arrivals = [
+        ([bought(1, "10:00:00"), bought(4, "08:00:00", " PURCHASE ")], []),
+        ([], [paid("p1", "1", "12:00:00", "PAID"), paid("p2", "1", "11:00:00", "failed"), paid("p3", "3", "11:00:00", "PAID")]),
+        ([bought(1, "09:00:00"), bought(2, "09:30:00")], [paid("p1", "1", "12:00:00", "PAID"), paid("p2", "1", "11:00:00", "failed"),
+                                                         paid("p4", "1", "10:30:00", "PAID"), paid("p5", "1", "11:00:00", "failed")]),
+    ]
+    found = []
+    for order in (arrivals, arrivals[::-1]):
+        events, payments = run_folder(spark, "test-bought"), run_folder(spark, "test-paid")
+        paths = StreamPaths(run_folder(spark, "test-match"))
+        for some_events, some_payments in order:
+            spark.createDataFrame(some_events, event).coalesce(1).write.mode("append").parquet(events)
+            spark.createDataFrame(some_payments, pay).coalesce(1).write.mode("append").parquet(payments)
+            target = match_purchases(read_stream(spark, events, schema=event), read_stream(spark, payments, schema=pay), paths)
+            found.append({r.order_id: (r.purchase_ts.strftime("%H:%M"), r.paid_ts and r.paid_ts.strftime("%H:%M"), r.failed_attempts)
+                          for r in read_purchases(spark, target).collect()})
+    assert found[0] == {1: ("10:00", None, 0), 4: ("08:00", None, 0)}
+    assert found[1][1] == ("10:00", "12:00", 1)
+    assert found[2] == found[5] == {1: ("09:00", "10:30", 2), 2: ("09:30", None, 0), 4: ("08:00", None, 0)}

@@ -1,8 +1,7 @@
 """Incremental loads, dimension merges and the product change feed.
 
-State lives in versioned tables (see ``tidemark.sources.lake``): each run adds
-only its changed rows as the next version, readers take the newest row of each
-key, and a replay of the same run rewrites only its own version.
+Each run adds only its changed rows to the target (see ``tidemark.sources.lake``),
+and whoever reads the table gets them merged.
 """
 
 from __future__ import annotations
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.ordering import asc, desc
 from tidemark.functions.text import strip_spaces
 from tidemark.operators.dedup import deduplicate
-from tidemark.operators.merge import apply_change_feed, merge_latest, version_history
+from tidemark.operators.merge import apply_change_feed, version_history
 from tidemark.plans.gold import CUSTOMER_ORDER, GOLD_CTES, dim_customer
 from tidemark.plans.specs import ORDERS
-from tidemark.sources.lake import VERSION, append_version, latest_version, read_version
+from tidemark.sources.lake import add_changes, manifest, read_table, write_table
 
 UTC = dt.timezone.utc
 
@@ -32,67 +31,38 @@ def _ts(value: dt.datetime) -> F.Column:
 class HighWaterMarkLoad:
     """Incremental load of a source keyed by ``key`` with a change time ``mark_column``.
 
-    Each run reads only source rows changed after the stored mark, adds them to
-    the target as its next version, and then stores the new mark. Readers take
-    the versions that the newest mark names, so rows of a run that failed
-    before its mark stay unseen and are written again. A run that finds no
-    newer rows writes nothing. ``fold`` merges the versions now and then, so
-    that reads don't slow down.
+    Each run reads only source rows changed after the stored mark and adds them
+    to the target together with the new mark, in one commit. A run that failed
+    before is simply done again, and one that finds no newer rows writes
+    nothing. Any reader of the table sees the merged rows.
     """
 
     def __init__(self, spark: SparkSession, target_path: str, key: str, mark_column: str):
         self.spark = spark
         self.target_path = target_path
-        self.marks_path = f"{target_path}_marks"
         self.key = key
         self.mark_column = mark_column
 
-    def _state(self) -> tuple[dt.datetime | None, int, int]:
-        """The stored mark, and the first and last version that hold the current rows."""
-        version = latest_version(self.spark, self.marks_path)
-        if version is None:
-            return None, 1, 0
-        stored = read_version(self.spark, self.marks_path, version).first()
-        return stored["mark"], stored["base"], version
-
-    def _add(self, rows: DataFrame, version: int, mark: dt.datetime, base: int) -> int:
-        append_version(rows, self.target_path, version)
-        marks = self.spark.createDataFrame([(mark, base)], "mark timestamp, base int")
-        append_version(marks, self.marks_path, version)
-        return version
-
-    def stored_mark(self) -> tuple[dt.datetime | None, int]:
-        """The stored mark and the version it came with (None and 0 before the first run)."""
-        mark, _, version = self._state()
-        return mark, version
-
-    def run(self, source: DataFrame, upper: dt.datetime | None = None) -> int:
-        """Load rows above the stored mark (and up to ``upper``, if given); returns the version."""
-        mark, base, version = self._state()
+    def stored_mark(self) -> int | None:
+        """The latest change time loaded, in microseconds since 1970, or None before the first run."""
+        current = manifest(self.spark, self.target_path)
+        return current.marks.get("mark") if current else None
+
+    def run(self, source: DataFrame, upper: dt.datetime | None = None) -> bool:
+        """Load rows above the stored mark (and up to ``upper``, if given); tells whether there were any."""
+        mark = self.stored_mark()
         batch = source
         if mark is not None:
-            batch = batch.where(F.col(self.mark_column) > F.lit(mark))
+            batch = batch.where(F.col(self.mark_column) > F.timestamp_micros(F.lit(mark)))
         if upper is not None:
             batch = batch.where(F.col(self.mark_column) <= _ts(upper))
-        new_mark = batch.agg(F.max(self.mark_column).alias("mark")).first()["mark"]
+        new_mark = batch.agg(F.max(F.unix_micros(self.mark_column))).first()[0]
         if new_mark is None:
-            return version
+            return False
         others = [asc(c) for c in source.columns if c not in (self.key, self.mark_column)]
         changed = deduplicate(batch, [self.key], [desc(self.mark_column), *others])
-        return self._add(changed, version + 1, new_mark, base)
-
-    def current(self) -> DataFrame:
-        """The newest row of every key."""
-        _, base, version = self._state()
-        rows = self.spark.read.parquet(self.target_path).where(F.col(VERSION).between(base, version))
-        return deduplicate(rows, [self.key], [desc(VERSION)]).drop(VERSION)
-
-    def fold(self) -> int:
-        """Write the current rows as one version, where readers then start; returns the version."""
-        mark, base, version = self._state()
-        if version <= base:
-            return version
-        return self._add(self.current(), version + 1, mark, version + 1)
+        add_changes(changed, self.target_path, [self.key], marks={"mark": new_mark})
+        return True
 
 
 def incremental_orders_load(
@@ -107,7 +77,7 @@ def incremental_orders_load(
     load = HighWaterMarkLoad(spark, target_path, "order_id", "updated_at")
     load.run(cleaned, upper=first_mark)
     load.run(cleaned)
-    return load.current()
+    return read_table(spark, target_path)
 
 
 def customer_incremental_merge(
@@ -115,18 +85,21 @@ def customer_incremental_merge(
 ) -> DataFrame:
     """Build the customer dimension from rows before ``cutoff``, then merge the later batch.
 
-    Each step stores only its own customers. The merge on reading keeps, per
-    customer, the row the dimension's ordering prefers (latest updated_at
-    first), so the result equals a full rebuild and merging the same batch
-    again changes nothing.
+    The second step stores only its own customers. Readers keep, per customer,
+    the row that the dimension's ordering prefers (latest updated_at first),
+    so the result equals a full rebuild, and merging the same batch again
+    changes nothing.
     """
     c = _ts(cutoff)
     early = customers.where(F.col("updated_at").isNull() | (F.col("updated_at") < c))
-    batch = customers.where(F.col("updated_at") >= c)
-    append_version(dim_customer(early), target_path, 1)
-    append_version(dim_customer(batch), target_path, 2)
-    stored = [read_version(spark, target_path, version) for version in (1, 2)]
-    return merge_latest(*stored, ["customer_id"], CUSTOMER_ORDER)
+    write_table(dim_customer(early), target_path)
+    merge_customers(customers.where(F.col("updated_at") >= c), target_path)
+    return read_table(spark, target_path)
+
+
+def merge_customers(batch: DataFrame, target_path: str) -> None:
+    """Add newly changed customer rows to the customer dimension at ``target_path``."""
+    add_changes(dim_customer(batch), target_path, ["customer_id"], CUSTOMER_ORDER)
 
 
 def cleaned_product_changes(changes: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from tidemark.streaming.events import (
     read_totals,
 )
 from tidemark.streaming.ingest import StreamPaths, await_all, ingest_stream, read_stream
+from tidemark.streaming.orders import match_purchases, read_purchases
 
 WAREHOUSE_DB = "tidemark_gold"
 
@@ -567,8 +568,16 @@ def streaming_event_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly counts per event type from the deduplicated event stream."""
+    """Distinct valid events per hour and event type, counted from the event stream."""
     configure_streaming(spark)
     paths = StreamPaths(run_folder(spark, "stream-hourly"))
-    dedup = deduplicated_event_stream(spark, _raw_stream(spark, root, "web_events"), paths)
-    return read_totals(spark, hourly_event_counts_stream(spark, dedup, paths))
+    return read_totals(spark, hourly_event_counts_stream(_raw_stream(spark, root, "web_events"), paths))
+
+
+def streaming_purchase_payment_match(spark: SparkSession, root: str) -> DataFrame:
+    """Orders bought on the site with their first payment and failed attempts, from both streams."""
+    configure_streaming(spark)
+    paths = StreamPaths(run_folder(spark, "stream-purchases"))
+    declared = text_schema(list(PAYMENTS.columns))
+    events, payments = _raw_stream(spark, root, "web_events"), _raw_stream(spark, root, "payments", declared)
+    return read_purchases(spark, match_purchases(events, payments, paths))

@@ -24,7 +24,7 @@ from tidemark.plans.catalog import ensure_database, list_tables, register_table
 from tidemark.plans.gold import GOLD_CTES, GOLD_TABLES, Gold
 from tidemark.plans.silver import Silver, WrittenSilver
 from tidemark.plans.specs import DATABASE_SPECS, FILE_SPECS, ORDERS
-from tidemark.sources.lake import Lake, current_folder, file_system, write_table
+from tidemark.sources.lake import Lake, file_system, fold, manifest, write_table
 
 
 def _write_counted(df: DataFrame, path: str, name: str, **kwargs) -> int:
@@ -154,11 +154,12 @@ def publish_gold(spark: SparkSession, lake: Lake, database: str) -> DataFrame:
     """Register the eight Gold tables in ``database`` and list them with column counts.
 
     A new database gets its folder beside the lake's zones; the tables are
-    external and stay where the Gold build wrote them.
+    external and stay where the Gold build wrote them. Changes added to a table
+    since are merged into one version first, so SQL users see all of its rows.
     """
     ensure_database(spark, database, f"{lake.root.rstrip('/')}/catalog/{database}.db")
     for name in GOLD_TABLES:
-        register_table(spark, database, name, current_folder(spark, lake.path("gold", name)))
+        register_table(spark, database, name, fold(spark, lake.path("gold", name)))
     return list_tables(spark, database, list(GOLD_TABLES))
 
 
@@ -234,7 +235,7 @@ def compact_table(spark: SparkSession, path: str, target_bytes: int = 128 * 1024
     partition: rows are dealt in ranges of its partition columns, and a large
     partition spreads over several ranges.
     """
-    folder = current_folder(spark, path)
+    folder = fold(spark, path)
     df = spark.read.parquet(folder)
     fs, hadoop_path = file_system(spark, folder)
     files = max(1, math.ceil(fs.getContentSummary(hadoop_path).getLength() / target_bytes))
@@ -243,7 +244,7 @@ def compact_table(spark: SparkSession, path: str, target_bytes: int = 128 * 1024
         rows = df.repartitionByRange(files, *by, F.xxhash64(*[c for c in df.columns if c not in by]))
     else:
         rows = df.coalesce(files)
-    return _write_counted(rows, path, f"compact_{files}", partition_by=by)
+    return _write_counted(rows, path, f"compact_{files}", partition_by=by, marks=manifest(spark, path).marks)
 
 
 def compact_gold_tables(
@@ -258,7 +259,7 @@ def compact_gold_tables(
         path = lake.path("gold", name)
         rows.append((name, compact_table(spark, path, target_bytes)))
         if database is not None:
-            register_table(spark, database, name, current_folder(spark, path))
+            register_table(spark, database, name, fold(spark, path))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

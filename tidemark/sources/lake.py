@@ -2,19 +2,46 @@
 
 Zones are 'silver' (cleaned sources), 'rejected' (rows that failed validation)
 and 'gold' (the star schema). A table's folder holds a subfolder ``version=N``
-per write, and readers take the newest one whose write has committed. A write
-that fails therefore leaves the table as it was, and a job may replace a table
-that it reads. Older versions stay until an operator removes them.
+per write and a manifest per commit. The manifest names the versions that make
+up the table and how they merge, so every reader sees the same rows, whether
+the table was replaced in full or only its changed rows were added. A write
+that fails before its manifest leaves the table as it was, and a job may
+replace a table that it reads. Older versions stay until an operator removes
+them, and older manifests still read them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tidemark.functions.ordering import Order
+from tidemark.operators.dedup import deduplicate
 
 ZONES = ("silver", "rejected", "gold")
 VERSION = "version"
+MANIFESTS = "_manifests"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The rows of a table: a full first version and later ones that hold only changed rows.
+
+    Rows of one ``key`` come from the newest version that has the key, or, with
+    an ``order``, are the first row of that order over all versions. ``marks``
+    are values that the writing job wants back, stored in the same commit.
+    """
+
+    number: int
+    versions: tuple[int, ...]
+    key: tuple[str, ...] = ()
+    order: tuple[Order, ...] = ()
+    marks: dict = field(default_factory=dict)
 
 
 def file_system(spark: SparkSession, path: str):
@@ -27,38 +54,42 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{VERSION}={version}"
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions with a folder below ``path``, whether their write committed or not."""
-    fs, folder = file_system(spark, path)
-    if not fs.exists(folder):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    return sorted(int(n.removeprefix(f"{VERSION}=")) for n in names if n.startswith(f"{VERSION}="))
-
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, hadoop_path = file_system(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """The newest version whose write committed, or None.
 
-    Spark adds the file ``_SUCCESS`` when a write job commits.
-    """
-    for version in reversed(_versions(spark, path)):
-        fs, mark = file_system(spark, f"{version_path(path, version)}/_SUCCESS")
-        if fs.exists(mark):
-            return version
-    return None
+def _next_version(spark: SparkSession, path: str) -> int:
+    """One more than any version with a folder, whether it was committed or not."""
+    return max((int(n.split("=")[1]) for n in _names(spark, path) if n.startswith(f"{VERSION}=")), default=0) + 1
 
 
-def current_folder(spark: SparkSession, path: str) -> str:
-    """The folder that holds the newest committed version of the table at ``path``."""
-    version = latest_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no committed version at {path}")
-    return version_path(path, version)
+def manifest(spark: SparkSession, path: str, number: int | None = None) -> Manifest | None:
+    """The newest manifest of the table at ``path``, or an earlier one; None before the first write."""
+    if number is None:
+        numbers = [int(n.removesuffix(".json")) for n in _names(spark, f"{path}/{MANIFESTS}") if n.endswith(".json")]
+        if not numbers:
+            return None
+        number = max(numbers)
+    fs, file = file_system(spark, f"{path}/{MANIFESTS}/{number}.json")
+    stream = fs.open(file)
+    try:
+        stored = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    order = tuple(Order(**o) for o in stored.pop("order"))
+    return Manifest(versions=tuple(stored.pop("versions")), key=tuple(stored.pop("key")), order=order, **stored)
 
 
-def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """One version of a table (the newest committed by default), without the version column."""
-    return spark.read.parquet(current_folder(spark, path) if version is None else version_path(path, version))
+def _commit(spark: SparkSession, path: str, new: Manifest) -> None:
+    """Make ``new`` the table's manifest; it appears whole, under its final name, or not at all."""
+    fs, draft = file_system(spark, f"{path}/{MANIFESTS}/.{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(json.dumps(asdict(new)).encode())
+    stream.close()
+    _, final = file_system(spark, f"{path}/{MANIFESTS}/{new.number}.json")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another job has changed the table at {path}")
 
 
 def write_table(
@@ -66,29 +97,91 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     max_records_per_file: int | None = None,
+    marks: dict | None = None,
 ) -> str:
     """Replace the Parquet table at ``path`` with the rows of ``df``; returns the new version's folder.
 
-    Readers move to the new version when its write commits, and a lost
-    executor makes its tasks rerun, not duplicate.
+    Readers move to the new version when it commits, and a lost executor makes
+    its tasks rerun, not duplicate.
     """
-    folder = version_path(path, max(_versions(df.sparkSession, path), default=0) + 1)
+    spark = df.sparkSession
+    version = _next_version(spark, path)
+    before = manifest(spark, path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.parquet(folder)
-    return folder
+    writer.parquet(version_path(path, version))
+    _commit(spark, path, Manifest(before.number + 1 if before else 1, (version,), marks=marks or {}))
+    return version_path(path, version)
 
 
-def append_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of the table at ``path``.
+def add_changes(df: DataFrame, path: str, key: list[str], order: list[Order] | None = None, marks: dict | None = None) -> Manifest:
+    """Add changed rows to the table at ``path``, which readers merge by ``key``; returns the new manifest.
 
-    For jobs that number their own steps: a replayed step replaces only what
-    it wrote before.
+    ``df`` holds all rows of every key in it. Without ``order`` they replace
+    the key's older rows, with it they replace only rows that come later in the
+    order. The first write makes the table. Partitioned tables must be written
+    in full.
     """
-    df.write.mode("overwrite").parquet(version_path(path, version))
+    spark = df.sparkSession
+    version = _next_version(spark, path)
+    before = manifest(spark, path)
+    df.write.mode("errorifexists").parquet(version_path(path, version))
+    versions = (*before.versions, version) if before else (version,)
+    new = Manifest(before.number + 1 if before else 1, versions, tuple(key), tuple(order or ()), marks or {})
+    _commit(spark, path, new)
+    return new
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """The rows that one write stored."""
+    return spark.read.parquet(version_path(path, version))
+
+
+def _same_key(a: DataFrame, b: DataFrame, key: tuple[str, ...]):
+    return reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in key])
+
+
+def read_table(spark: SparkSession, path: str, number: int | None = None) -> DataFrame:
+    """The table's current rows, or those of an earlier manifest.
+
+    Changed rows are merged among themselves. The first version, usually by far the
+    largest, is only checked against their keys, which Spark broadcasts
+    if they are measured to be small.
+    """
+    current = manifest(spark, path, number)
+    if current is None:
+        raise FileNotFoundError(f"no committed version at {path}")
+    first = read_version(spark, path, current.versions[0])
+    if len(current.versions) == 1:
+        return first
+    key = current.key
+    later = spark.read.schema(first.schema).parquet(*[version_path(path, v) for v in current.versions[1:]])
+    changed = later.select(*key).distinct()
+    untouched = first.join(changed, _same_key(first, changed, key), "left_anti")
+    if current.order:
+        touched = first.join(changed, _same_key(first, changed, key), "left_semi")
+        return untouched.unionByName(deduplicate(touched.unionByName(later), list(key), list(current.order)))
+    written = F.regexp_extract(F.col("_metadata.file_path"), f"{VERSION}=([0-9]+)/[^/]*$", 1).cast("int")
+    newest = F.max("_written").over(Window.partitionBy(*key))
+    merged = later.select("*", written.alias("_written")).withColumn("_newest", newest).where("_written = _newest")
+    return untouched.unionByName(merged.drop("_written", "_newest"))
+
+
+def fold(spark: SparkSession, path: str) -> str:
+    """Merge the table's versions into one, if it has several; returns the folder with all of its rows.
+
+    For readers that take one folder, such as the catalog, and now and then
+    to keep merging reads short.
+    """
+    current = manifest(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no committed version at {path}")
+    if len(current.versions) == 1:
+        return version_path(path, current.versions[0])
+    return write_table(read_table(spark, path), path, marks=current.marks)
 
 
 @dataclass(frozen=True)
@@ -107,4 +200,4 @@ class Lake:
         return write_table(df, self.path(zone, name), **kwargs)
 
     def read(self, spark: SparkSession, zone: str, name: str) -> DataFrame:
-        return read_version(spark, self.path(zone, name))
+        return read_table(spark, self.path(zone, name))
