@@ -41,6 +41,9 @@ def norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
+        # Sums of doubles depend on the order of their terms in the last digits.
+        if isinstance(v, float) and math.isclose(f, round(f), rel_tol=1e-11):
+            f = float(round(f))
         if f == int(f) and abs(f) < 1e15:
             return int(f)
         return f"{f:.10g}"

@@ -5,7 +5,20 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck
-from tidemark.plans import behaviour, changes, checks, from_sources, fulfilment, gold, jobs, sales, silver
+from tidemark.plans import (
+    behaviour,
+    changes,
+    checks,
+    customers,
+    from_sources,
+    fulfilment,
+    gold,
+    jobs,
+    recovery,
+    sales,
+    sales_refresh,
+    silver,
+)
 from tidemark.streaming import orders
 
 REFERENCE_SQL = [
@@ -94,6 +107,12 @@ REFERENCE_SQL = [
     ("source_row_counts", checks.SOURCE_ROW_COUNTS_SQL),
     ("gold_table_profile", checks.GOLD_TABLE_PROFILE_SQL),
     ("streaming_purchase_payment_match", orders.PURCHASE_PAYMENTS_SQL),
+    ("sales_at_product_version", changes.SALES_AT_PRODUCT_VERSION_SQL),
+    ("customer_rfm_scores", customers.CUSTOMER_RFM_SCORES_SQL),
+    ("customer_360", customers.CUSTOMER_360_SQL),
+    ("incremental_sales_refresh", sales_refresh.SALES_MOVEMENT_SQL),
+    ("recover_rejected_rows", recovery.RECOVERED_ROWS_SQL),
+    ("warehouse_load_audit", recovery.WAREHOUSE_LOAD_AUDIT_SQL),
     ("ad_hoc_sql_over_gold", from_sources.AD_HOC_SQL_OVER_GOLD_SQL),
 ]
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.ordering import asc, desc
 from tidemark.functions.text import strip_spaces
 from tidemark.operators.dedup import deduplicate
+from tidemark.operators.facts import line_total
 from tidemark.operators.merge import apply_change_feed, version_history
+from tidemark.operators.versions import at_version
 from tidemark.plans.gold import CUSTOMER_ORDER, GOLD_CTES, dim_customer
 from tidemark.plans.specs import ORDERS
 from tidemark.sources.lake import add_changes, manifest, read_table, write_table
@@ -125,6 +127,20 @@ def product_history(dim_product: DataFrame, changes: DataFrame) -> DataFrame:
     return version_history(dim_product, cleaned_product_changes(changes), "product_id")
 
 
+def sales_at_product_version(fact_sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Every sales line with the product version in force when it was ordered, its cost and the margin.
+
+    Version, cost and margin are NULL where no version was in force: the
+    product is unknown, was deleted or not yet created, or the line has no order time.
+    """
+    versions = history.select("product_id", "valid_from", "valid_to", "version", "category", "unit_cost")
+    lines = fact_sales.select("order_item_id", "product_id", "order_ts", "quantity", "line_total")
+    line_cost = line_total("quantity", "unit_cost")
+    return at_version(lines, versions, "product_id", "order_ts").select(
+        "order_item_id", "product_id", "order_ts", "version", "category", "unit_cost", line_cost.alias("line_cost"),
+        (F.col("line_total") - line_cost).cast("decimal(24,2)").alias("margin"))
+
+
 # Reference SQL (DuckDB) for the change-feed tables.
 
 PRODUCT_CHANGES_CTE = """
@@ -172,3 +188,12 @@ SELECT product_id,
        supplier_id, sku, product_name, category, unit_price, unit_cost, active
 FROM ends WHERE kind = 0 OR op IN ('c', 'u')
 """
+
+SALES_AT_PRODUCT_VERSION_SQL = f"""
+WITH h AS ({PRODUCT_HISTORY_SQL}), {GOLD_CTES}
+SELECT f.order_item_id, f.product_id, f.order_ts, h.version, h.category, h.unit_cost,
+       CAST(f.quantity * h.unit_cost AS DECIMAL(23,2)) AS line_cost,
+       CAST(f.line_total - CAST(f.quantity * h.unit_cost AS DECIMAL(23,2)) AS DECIMAL(24,2)) AS margin
+FROM fact_sales f LEFT JOIN h ON h.product_id = f.product_id AND (h.valid_from IS NULL OR h.valid_from <= f.order_ts)
+  AND (h.valid_to IS NULL OR f.order_ts < h.valid_to) AND f.order_ts IS NOT NULL
+"""

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.pairs import top_pairs
 from tidemark.operators.standardize import standardize
-from tidemark.plans import behaviour, changes, checks, fulfilment, jobs, sales
+from tidemark.plans import behaviour, changes, checks, customers, forecast, fulfilment, jobs, recovery, sales
 from tidemark.plans.gold import GOLD_CTES, Gold
+from tidemark.plans.sales_refresh import SalesRefresh
 from tidemark.plans.silver import Silver
 from tidemark.plans.sources import RAW_TABLES, Sources
 from tidemark.plans.specs import PAYMENTS, SPECS, WEB_EVENTS
@@ -181,6 +182,22 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.warehouse_refresh(spark, _silver(spark, root, split_reads=True), _lake(spark, "refresh"), WAREHOUSE_DB)
 
 
+def recover_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected payments and shipments that got their customer back from their order."""
+    lake, silver = _lake(spark, "recover"), _silver(spark, root)
+    jobs.ingest_file_sources(spark, silver, lake)
+    lake.write(silver.orders, "silver", "orders")
+    return recovery.recover_rejected_rows(spark, lake)
+
+
+def warehouse_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every source row accounted for after a full load, per published Gold table."""
+    lake, silver = _ingested_lake(spark, root, "audit"), _silver(spark, root)
+    jobs.build_gold(spark, lake)
+    jobs.publish_gold(spark, lake, WAREHOUSE_DB)
+    return recovery.warehouse_load_audit(spark, silver, lake, WAREHOUSE_DB)
+
+
 def partitioned_fact_sales_write(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (year, month) partition of the partitioned sales fact."""
     path = _lake(spark, "fact-sales-by-month").path("gold", "fact_sales_by_month")
@@ -331,6 +348,22 @@ def order_status_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return sales.order_status_breakdown(_silver(spark, root).orders)
 
 
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 to 5 of every buying customer."""
+    return customers.customer_rfm_scores(_gold(spark, root).fact_sales)
+
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer over all sources, written as a Gold table and read back."""
+    return _written(spark, customers.customer_360(_gold(spark, root)), "gold", "customer_360")
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units per product category: the last four weeks beside their forecast, and the next four."""
+    g = _gold(spark, root)
+    return forecast.category_demand_forecast(g.fact_sales, g.dim_product)
+
+
 # Payments and shipments ----------------------------------------------------
 
 
@@ -513,6 +546,15 @@ def customer_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     return changes.customer_incremental_merge(spark, _silver(spark, root).customers, target, CUSTOMER_CUTOFF)
 
 
+def incremental_sales_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly report after a second load of changed orders only, beside each month's revenue before it."""
+    g, lake = _gold(spark, root), _lake(spark, "sales-refresh")
+    refresh = SalesRefresh(spark, lake.path("gold", "fact_sales"), lake.path("gold", "monthly_sales"))
+    for upper in (ORDERS_FIRST_MARK, None):
+        refresh.load(g.silver.orders, g.silver.order_items, g.dim_product, upper)
+    return refresh.movement()
+
+
 def silver_product_changes(spark: SparkSession, root: str) -> DataFrame:
     """The product change feed cleaned like Silver, one row per change_id, written and read back."""
     feed = changes.cleaned_product_changes(_silver(spark, root).sources.read(spark, "product_changes"))
@@ -531,6 +573,11 @@ def product_history(spark: SparkSession, root: str) -> DataFrame:
     return changes.product_history(g.dim_product, g.silver.sources.read(spark, "product_changes"))
 
 
+def sales_at_product_version(spark: SparkSession, root: str) -> DataFrame:
+    """Margin of every sales line by the product cost in force when it was ordered."""
+    return changes.sales_at_product_version(_gold(spark, root).fact_sales, product_history(spark, root))
+
+
 # Streaming -------------------------------------------------------------------
 
 
