@@ -13,6 +13,7 @@ decides on the proposed spans.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,10 @@ from tidemark.llm.gazetteer import listed
 from tidemark.llm.store import stored
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An e-mail address is such letters, an @ and a host.
+LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
+HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Proposals beyond the fixed patterns.
@@ -50,10 +53,28 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every e-mail address, found from one @ to the next, so that long runs of letters are read once."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(LOCAL_PART))
+        host = HOST.match(text, at + 1) if start < at else None
+        if host:
+            yield start, host.end()
+        free = host.end() if host else at + 1
+        at = text.find("@", free)
+
+
+def is_ip(address: str) -> bool:
+    """Whether no part is above 255, however many digits it has."""
+    parts = [p.lstrip("0") for p in address.split(".")]
+    return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
+
+
 def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) by the fixed patterns: leftmost, not overlapping within a kind, end exclusive."""
-    found = [(0, *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
-    found += [(1, *m.span()) for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+    found = [(0, *span) for span in email_spans(text)]
+    found += [(1, *m.span()) for m in IP.finditer(text) if is_ip(m[0])]
     for m in CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if 16 <= len(digits) <= 19 and luhn(digits):
@@ -186,14 +207,16 @@ def mask(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of ``text`` replaced by its kind in angle brackets.
 
     Spans that overlap are replaced as one, by the kind of the first of them.
-    A NULL text stays NULL. A column ``n_chars`` is set to the new length.
+    A NULL text stays NULL. A column ``n_chars`` is set to the new length, and
+    all others stay as they are, whatever their names.
     """
     columns = docs.columns
-    found = find_spans(docs)
+    others = {f"column{k}": c for k, c in enumerate(columns) if c != "text"}
+    found = find_spans(docs.select("text", *[F.col(c).alias(name) for name, c in others.items()]))
     # From the start of the text to its end; 'upto' is where the text not yet copied begins.
     step = ("aggregate(array_sort(spans, (a, b) -> if(a.start = b.start, b.end - a.end, a.start - b.start)), "
             "named_struct('text', '', 'upto', 0), (t, s) -> named_struct('text', if(s.start < t.upto, t.text, "
             "concat(t.text, substring(text, t.upto + 1, s.start - t.upto), '<', s.kind, '>')), 'upto', greatest(t.upto, s.end)), "
             "t -> concat(t.text, substring(text, t.upto + 1)))")
-    masked = found.withColumn("text", F.expr(step)).select(*columns)
+    masked = found.withColumn("text", F.expr(step)).drop("spans").withColumnsRenamed(others).select(*columns)
     return masked.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in columns else masked
