@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.store import stored
 
-# Slices of a leaf's seeded order; only the slice in which the prefix ends is sorted.
-SLICES = 4096
+# Tokens in a slice of a leaf's seeded order, at most twice as many; only the slice in which the prefix ends is sorted.
+SLICE_TOKENS = 1 << 22
 # Leaves whose budgets one plan may hold; a tree is configuration, not data.
 MAX_LEAVES = 100_000
 
@@ -51,14 +51,15 @@ def leaf_budgets(sizes: Mapping[tuple, int], weights: Mapping[tuple, float], bud
     """Tokens to take from each leaf, given its path and size.
 
     ``weights`` maps the path of any node to its weight among its siblings,
-    1 where it isn't named. Without a ``budget`` it is the smallest at which
+    1 where it isn't named; a node of weight 0 gives nothing, and its siblings take its share. Without a ``budget`` it is the smallest at which
     every leaf gives at least one whole pass, as far as ``max_epochs`` allows.
     """
     children: dict[tuple, list[tuple]] = defaultdict(list)
     held: dict[tuple, float] = defaultdict(float)
+    open_leaves = {leaf for leaf in sizes if all(weights.get(leaf[:depth], 1.0) > 0 for depth in range(1, len(leaf) + 1))}
     for leaf, size in sizes.items():
         for depth in range(len(leaf) + 1):
-            held[leaf[:depth]] += size
+            held[leaf[:depth]] += size if leaf in open_leaves else 0
     for node in held:
         if node:
             children[node[:-1]].append(node)
@@ -79,7 +80,7 @@ def leaf_budgets(sizes: Mapping[tuple, int], weights: Mapping[tuple, float], bud
     low, high = held[()], held[()] * max_epochs
     for _ in range(40):
         middle = (low + high) / 2
-        whole = all(part >= sizes[leaf] for leaf, part in spread(middle).items() if sizes[leaf])
+        whole = all(part >= sizes[leaf] for leaf, part in spread(middle).items() if sizes[leaf] and leaf in open_leaves)
         low, high = (low, middle) if whole else (middle, high)
     return spread(high)
 
@@ -92,6 +93,8 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
     there; NULL is a value of its own. The last pass stops with the document
     that reaches the budget. Repeated rows count each, a document without tokens
     is taken where it stands in the order, and columns of ``docs`` may have any name.
+    A leaf below a weight of 0 gives no document. The budgets are worked out in
+    one place, for ``MAX_LEAVES`` leaves at most; a larger tree is refused.
     """
     tokens = word_count(F.col("text")) if tokens is None else tokens
     rows = docs.select(F.struct(*levels.values()).alias("at"), tokens.alias("tokens"), F.struct("*").alias("row"))
@@ -107,13 +110,13 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
     for path, tokens_due in leaf_budgets({p: r["size"] for p, r in paths.items()}, weights, budget, max_epochs).items():
         size = paths[path]["size"]
         passes = int(tokens_due / size + 1e-9) if size else 1
-        plan.append((paths[path]["leaf"], passes, max(0, round(tokens_due - passes * size)) if size else 0))
-    plan = F.broadcast(docs.sparkSession.createDataFrame(plan, "leaf long, passes int, rest long"))
+        plan.append((paths[path]["leaf"], passes, max(0, round(tokens_due - passes * size)) if size else 0, max(1, (size // SLICE_TOKENS).bit_length())))
+    plan = F.broadcast(docs.sparkSession.createDataFrame(plan, "leaf long, passes int, rest long, slice_bits int"))
     rows = rows.join(plan, "leaf")
     whole = rows.where("passes > 0").withColumn("pass", F.explode(F.sequence(F.lit(1), "passes")))
 
     place = rows.where("rest > 0").withColumn("place", F.xxhash64(F.lit(seed), "passes", F.to_json("row")))
-    place = place.withColumn("slice", F.shiftrightunsigned("place", 52))
+    place = place.withColumn("slice", F.expr("shiftrightunsigned(place, 64 - slice_bits)"))
     before = Window.partitionBy("leaf").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     ends = (place.groupBy("leaf", "slice").agg(F.sum("tokens").alias("held"), F.first("rest").alias("due"))
             .withColumn("earlier", F.coalesce(F.sum("held").over(before), F.lit(0))).where("earlier < due")
