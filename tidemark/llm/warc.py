@@ -69,8 +69,9 @@ def write_archives(pages: DataFrame, folder: str, captured: str = "1970-01-01T00
               .where("n > 1").select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
     records = (pages.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(SPREAD)).cast("int"))
                .join(copies, ["digest", "part"], "left").drop("part"))
-    sample = pages.where("size > 0").orderBy(F.xxhash64("page_id")).limit(SAMPLE_RECORDS)
-    samples = [bytes(r[0]) for r in sample.select(F.substring("payload", 1, SAMPLE_BYTES)).collect()]
+    # Payloads are cut before they are ordered, so only their beginnings reach the driver.
+    sample = pages.where("size > 0").select(F.substring("payload", 1, SAMPLE_BYTES).alias("start"), F.xxhash64("page_id").alias("draw"))
+    samples = [bytes(r["start"]) for r in sample.orderBy("draw", "start").limit(SAMPLE_RECORDS).collect()]
     dictionary = pages.sparkSession.sparkContext.broadcast(build_dictionary(samples))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
