@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.store import stored
 
-# Tokens in a slice of a leaf's seeded order, at most twice as many; only the slice in which the prefix ends is sorted.
-SLICE_TOKENS = 1 << 22
+# A leaf's seeded order is cut into slices, and only the one in which the prefix ends is sorted. There are at
+# least 2 to the power of LEAST_BITS, and in a large leaf so many that each holds about SLICE_TOKENS.
+LEAST_BITS, SLICE_TOKENS = 12, 1 << 22
 # Leaves whose budgets one plan may hold; a tree is configuration, not data.
 MAX_LEAVES = 100_000
 
@@ -110,7 +111,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
     for path, tokens_due in leaf_budgets({p: r["size"] for p, r in paths.items()}, weights, budget, max_epochs).items():
         size = paths[path]["size"]
         passes = int(tokens_due / size + 1e-9) if size else 1
-        plan.append((paths[path]["leaf"], passes, max(0, round(tokens_due - passes * size)) if size else 0, max(1, (size // SLICE_TOKENS).bit_length())))
+        plan.append((paths[path]["leaf"], passes, max(0, round(tokens_due - passes * size)) if size else 0, max(LEAST_BITS, (size // SLICE_TOKENS).bit_length())))
     plan = F.broadcast(docs.sparkSession.createDataFrame(plan, "leaf long, passes int, rest long, slice_bits int"))
     rows = rows.join(plan, "leaf")
     whole = rows.where("passes > 0").withColumn("pass", F.explode(F.sequence(F.lit(1), "passes")))
