@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from tidemark.plans.silver import Silver
+from tidemark.plans.sources import Sources
 from tidemark.sources.database import DatabaseTable, key_range_predicates, read_database_table
 
 
@@ -26,3 +28,49 @@ def test_extract_read_in_ranges_equals_full_read(spark, small_dir):
         parts = read_database_table(spark, source, "order_id", n, lo, hi, split_extract=True)
         assert parts.rdd.getNumPartitions() >= min(n, 2)
         assert sorted(parts.collect()) == sorted(full.collect())
+
+
+class StandInReader:
+    """Takes the place of a session and its reader, and notes each JDBC read instead of making it."""
+
+    def __init__(self, bounds):
+        self.read = self
+        self.bounds = bounds
+        self.calls = []
+
+    def jdbc(self, url, table, predicates=None, properties=None):
+        self.calls.append((url, table, predicates, properties))
+        return self
+
+    def first(self):
+        return self.bounds
+
+
+# A made-up address and login.
+SHOP = {"url": "jdbc:postgresql://db.example/shop", "properties": {"user": "reader", "password": "made-up"}}
+LOGIN = {"fetchsize": "10000", **SHOP["properties"]}
+
+
+def test_a_whole_table_is_one_read():
+    reader = StandInReader(None)
+    read_database_table(reader, DatabaseTable("public.customers", **SHOP))
+    assert reader.calls == [(SHOP["url"], "public.customers", None, LOGIN)]
+
+
+def test_order_lines_are_read_in_ranges_between_their_own_bounds():
+    reader = StandInReader((1, 1200))
+    sources = Sources({"order_items": DatabaseTable("public.order_items", fetch_size=500, **SHOP)})
+    Silver(reader, sources, split_reads=True).raw("order_items")
+    bounds, rows = reader.calls
+    assert "MIN(order_item_id)" in bounds[1] and "FROM public.order_items" in bounds[1]
+    assert rows[:2] == (SHOP["url"], "public.order_items") and rows[3] == LOGIN | {"fetchsize": "500"}
+    assert rows[2] == key_range_predicates("order_item_id", 1, 1200, 12) and len(rows[2]) == 12
+
+
+def test_given_bounds_are_not_looked_up_and_an_empty_table_is_one_read():
+    reader = StandInReader((None, None))
+    source = DatabaseTable("public.orders", **SHOP)
+    read_database_table(reader, source, "order_id", 8, 1, 5_000_000)
+    assert [c[2] for c in reader.calls] == [key_range_predicates("order_id", 1, 5_000_000, 8)]
+    read_database_table(reader, source, "order_id", 8)
+    assert [c[2] for c in reader.calls[1:]] == [None, None]

@@ -28,8 +28,3 @@ def deduplicate(df: DataFrame, keys: list[str], order: list[Order] | None = None
         order = [asc(c) for c in others]
     w = Window.partitionBy(*keys).orderBy(*sort_columns(order))
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row distinct (an aggregate on all columns, partial before the shuffle)."""
-    return df.distinct()

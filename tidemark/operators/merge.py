@@ -40,14 +40,14 @@ def apply_change_feed(
     op: str = "op",
     changed_at: str = "changed_at",
     change_id: str = "change_id",
-    deletes: tuple[str, ...] = ("d",),
+    upserts: tuple[str, ...] = ("c", "u"),
 ) -> DataFrame:
     """The table after applying a change feed: each key's last change decides.
 
     ``changes`` carries the row after the change plus ``op``, ``changed_at``
     and ``change_id``. The last change per key (by changed_at, then change_id)
-    deletes the key when its op is in ``deletes`` and otherwise replaces the
-    row. Repeated deliveries of one change act once; keys never changed keep
+    replaces the row when its op is in ``upserts`` and otherwise deletes the
+    key. Repeated deliveries of one change act once; keys never changed keep
     their base row.
     """
     attrs = base.columns
@@ -57,8 +57,7 @@ def apply_change_feed(
         [desc(changed_at), desc(change_id)] + [asc(c) for c in attrs if c != key] + [asc(op)],
     )
     untouched = base.join(last.select(key), key, "left_anti")
-    upserts = last.where(~F.col(op).isin(*deletes)).select(*attrs)
-    return untouched.unionByName(upserts)
+    return untouched.unionByName(last.where(F.col(op).isin(*upserts)).select(*attrs))
 
 
 def version_history(

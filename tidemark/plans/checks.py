@@ -64,21 +64,6 @@ def key_uniqueness_check(silver: Silver) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, relation: str) -> DataFrame:
-    """Child rows with a non-NULL value, and those whose value names no parent key."""
-    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    keys = parent.select(F.col(parent_key).alias("v")).where(F.col("v").isNotNull()).distinct()
-    found = keys.withColumn("found", F.lit(True))
-    joined = values.join(found, "v", "left")
-    return joined.agg(
-        F.lit(relation).alias("relation"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked_rows"),
-        F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-    )
-
-
 def orphan_check(silver: Silver) -> DataFrame:
     """Orphan counts for every foreign key of the Silver model.
 

@@ -111,8 +111,3 @@ def describe(df: DataFrame, dataset: str) -> DataFrame:
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows of a source, values untouched (the limit is the feature)."""
     return df.limit(n)
-
-
-def columns_as_text(df: DataFrame) -> DataFrame:
-    """Cast every column to text, keeping names and order."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
