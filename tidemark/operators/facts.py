@@ -37,7 +37,8 @@ def build_sales_fact(lines: DataFrame, orders: DataFrame, products: DataFrame) -
         F.col("status").alias("order_status"),
         "currency",
     )
-    p = products.select("product_id", "supplier_id")
+    # Grouping tells Spark that products are unique, so a plan that needs no supplier skips the lookup.
+    p = products.groupBy("product_id").agg(F.max("supplier_id").alias("supplier_id"))
     joined = lines.join(o, "order_id", "inner").join(p, "product_id", "left")
     return joined.select(
         "order_item_id",
