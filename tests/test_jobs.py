@@ -12,6 +12,7 @@ from tidemark.plans import changes, jobs
 from tidemark.plans.catalog import register_table
 from tidemark.plans.gold import DIMENSION_KEYS, GOLD_TABLES
 from tidemark.plans.silver import Silver
+from tidemark.plans.specs import ALL_SPECS, FILE_SPECS
 from tidemark.session import run_folder
 from tidemark.functions.ordering import desc
 from tidemark.sources.lake import Lake, add_changes, fold, manifest, read_table, read_version, write_table
@@ -207,3 +208,32 @@ def test_customer_merge_equals_rebuild_and_remerge_is_no_op(spark, small_dir):
     assert canon(merged) == canon(dim_customer(silver.customers))
     batch = silver.customers.where(F.col("updated_at") >= F.lit(dt.datetime(2026, 4, 1)))
     assert canon(merge_latest(merged, batch, ["customer_id"], CUSTOMER_ORDER)) == canon(merged)
+
+
+def test_batches_add_up_to_a_full_load_in_either_order(spark, odd_dir, monkeypatch):
+    from tidemark.plans import increments
+
+    whole, full = Silver.at(spark, odd_dir), Lake(run_folder(spark, "test-full"))
+    jobs.ingest_all(spark, whole, full)
+    jobs.build_gold(spark, full)
+    limit = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    early, late = (increments.ArrivedSilver(whole, limit, later) for later in (False, True))
+    tables = [(zone, s.name) for zone, specs in (("silver", ALL_SPECS), ("rejected", FILE_SPECS)) for s in specs] + [("gold", t) for t in GOLD_TABLES]
+    for batches in ((early, late), (late, early)):
+        lake = Lake(run_folder(spark, "test-batches"))
+        warehouse = increments.WarehouseIncrements(spark, lake)
+        warehouse.load(batches[0], 1)
+        # The second batch stops before it reaches the sales fact.
+        monkeypatch.setattr(warehouse, "_touched_sales", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            warehouse.load(batches[1], 2)
+        monkeypatch.undo()
+        warehouse.load(batches[1], 2)
+        done = warehouse.states()
+        warehouse.load(batches[1], 2)
+        assert warehouse.states() == done
+        for zone, name in tables:
+            expected, got = full.read(spark, zone, name), lake.read(spark, zone, name)
+            assert got.columns == expected.columns
+            # Equal multisets of rows leave nothing on either side.
+            assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty(), (zone, name)

@@ -10,16 +10,20 @@ from tidemark.plans import (
     changes,
     checks,
     customers,
+    delivery,
     from_sources,
     fulfilment,
     gold,
+    increments,
     jobs,
     recovery,
     sales,
+    sales_cube,
     sales_refresh,
     silver,
+    visits,
 )
-from tidemark.streaming import orders
+from tidemark.streaming import carts, orders
 
 REFERENCE_SQL = [
     ("ingest_file_sources", silver.INGEST_FILE_SOURCES_SQL),
@@ -111,8 +115,15 @@ REFERENCE_SQL = [
     ("customer_rfm_scores", customers.CUSTOMER_RFM_SCORES_SQL),
     ("customer_360", customers.CUSTOMER_360_SQL),
     ("incremental_sales_refresh", sales_refresh.SALES_MOVEMENT_SQL),
+    ("incremental_warehouse_refresh", increments.WAREHOUSE_GROWTH_SQL),
     ("recover_rejected_rows", recovery.RECOVERED_ROWS_SQL),
     ("warehouse_load_audit", recovery.WAREHOUSE_LOAD_AUDIT_SQL),
+    ("order_lifecycle", delivery.ORDER_LIFECYCLE_SQL),
+    ("order_status_vs_shipment", delivery.ORDER_STATUS_VS_SHIPMENT_SQL),
+    ("supplier_delivery_performance", delivery.SUPPLIER_DELIVERY_PERFORMANCE_SQL),
+    ("sales_cube", sales_cube.SALES_CUBE_SQL),
+    ("path_to_purchase", visits.PATH_TO_PURCHASE_SQL),
+    ("streaming_open_carts", carts.OPEN_CARTS_SQL),
     ("ad_hoc_sql_over_gold", from_sources.AD_HOC_SQL_OVER_GOLD_SQL),
 ]
 

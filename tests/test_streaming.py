@@ -211,3 +211,17 @@ def test_purchases_meet_their_payments_in_any_order(spark):
     assert found[0] == {1: ("10:00", None, 0), 4: ("08:00", None, 0)}
     assert found[1][1] == ("10:00", "12:00", 1)
     assert found[2] == found[5] == {1: ("09:00", "10:30", 2), 2: ("09:30", None, 0), 4: ("08:00", None, 0)}
+
+
+def test_open_carts_do_not_depend_on_the_order_of_arrival(spark, odd_dir):
+    from tidemark.streaming.carts import follow_carts, read_open_carts
+
+    configure_streaming(spark)
+    raw = Silver.at(spark, odd_dir).raw("web_events")
+    rows = raw.collect()
+    seen = []
+    for arrived in (rows, rows[::-1]):
+        paths = StreamPaths(run_folder(spark, "test-carts"))
+        in_two_runs(spark, raw, arrived, lambda stream: seen.append(canon(read_open_carts(spark, follow_carts(stream, paths)))))
+    assert seen[0] and seen[0] != seen[1]
+    assert seen[1] == seen[3]

@@ -9,6 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.following import US_PER_DAY, with_next
 from tidemark.operators.ranks import rank_score, score_limits
 from tidemark.operators.versions import at_version
 from tidemark.plans import forecast, jobs, recovery
@@ -48,6 +49,21 @@ def test_each_row_meets_the_version_of_its_time(spark):
     assert got.count() == len(rows)
 
 
+@pytest.mark.parametrize("bucket_days", [1, 7, 1000])
+def test_each_row_meets_the_next_moment_of_its_key(spark, bucket_days):
+    rng = random.Random(bucket_days)
+    moments = [(n, rng.choice([0, 0, 0, 1, 2, None]), rng.choice([None, *[day(rng.randrange(40)) for _ in range(9)]])) for n in range(60)]
+    rows = [(n, rng.choice([0, 0, 0, 1, 2, 3, None]), rng.choice([None, *[day(rng.randrange(45)) for _ in range(9)]])) for n in range(400)]
+    got = with_next(spark.createDataFrame(rows, "id long, key long, at timestamp"), spark.createDataFrame(moments, "next long, key long, due timestamp"),
+                    "key", "at", "due", "next", bucket_us=bucket_days * US_PER_DAY)
+    assert got.columns == ["id", "key", "at", "next"]
+
+    def following(key, at):
+        return min(((due, n) for n, k, due in moments if k == key and due and due >= at), default=(None, None))[1]
+
+    assert sorted(map(tuple, got.select("id", "next").collect())) == [(n, following(k, at)) for n, k, at in rows if k is not None and at]
+
+
 @pytest.mark.parametrize("count", [0, 1, 7, 400])
 def test_rank_scores_equal_a_plain_ranking(spark, count):
     rng = random.Random(count)

@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.pairs import top_pairs
 from tidemark.operators.standardize import standardize
-from tidemark.plans import behaviour, changes, checks, customers, forecast, fulfilment, jobs, recovery, sales
+from tidemark.plans import behaviour, changes, checks, customers, delivery, forecast, fulfilment, jobs, recovery, sales, visits
 from tidemark.plans.gold import GOLD_CTES, Gold
+from tidemark.plans.sales_cube import sales_cube as cube_of_sales
 from tidemark.plans.sales_refresh import SalesRefresh
+from tidemark.plans.increments import ArrivedSilver, WarehouseIncrements
 from tidemark.plans.silver import Silver
 from tidemark.plans.sources import RAW_TABLES, Sources
 from tidemark.plans.specs import PAYMENTS, SPECS, WEB_EVENTS
 from tidemark.session import configure, configure_streaming, run_folder
 from tidemark.sources.files import describe, preview, text_schema
 from tidemark.sources.lake import Lake
+from tidemark.streaming.carts import follow_carts, read_open_carts
 from tidemark.streaming.events import (
     deduplicated_event_stream,
     hourly_event_counts_stream,
@@ -364,6 +367,12 @@ def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.category_demand_forecast(g.fact_sales, g.dim_product)
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per combination of month, currency, category and country with all subtotals, written as a Gold table."""
+    g = _gold(spark, root)
+    return _written(spark, cube_of_sales(g.fact_sales, g.dim_product, g.dim_customer), "gold", "sales_cube")
+
+
 # Payments and shipments ----------------------------------------------------
 
 
@@ -422,6 +431,24 @@ def order_fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
     return fulfilment.order_fulfilment_times(s.orders, s.shipments)
 
 
+def order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Every order from placement to delivery in one row, written as a Gold table."""
+    s = _silver(spark, root)
+    return _written(spark, delivery.order_lifecycle(s.orders, s.payments, s.shipments), "gold", "order_lifecycle")
+
+
+def order_status_vs_shipment(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose status disagrees with that of their latest shipment."""
+    s = _silver(spark, root)
+    return delivery.order_status_vs_shipment(s.orders, s.shipments)
+
+
+def supplier_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier: shipped and delivered sales lines, hours to delivery and the share that came late."""
+    g = _gold(spark, root)
+    return delivery.supplier_delivery_performance(g.fact_sales, g.silver.shipments, g.dim_supplier)
+
+
 # Web behaviour -----------------------------------------------------------
 
 
@@ -484,6 +511,12 @@ def customer_session_windows(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.customer_session_windows(_events(spark, root))
 
 
+def path_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with what its customer did on the site since their previous order."""
+    s = _silver(spark, root)
+    return visits.path_to_purchase(s.orders, s.order_items, behaviour.deduplicated_events(s.web_events))
+
+
 # Checks --------------------------------------------------------------------
 
 
@@ -555,6 +588,17 @@ def incremental_sales_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.movement()
 
 
+def incremental_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and changed keys of each Gold table after a second load that takes only rows from June 2026 on."""
+    whole, lake = _silver(spark, root), _lake(spark, "warehouse-increments")
+    warehouse = WarehouseIncrements(spark, lake)
+    warehouse.load(ArrivedSilver(whole, ORDERS_FIRST_MARK), 1)
+    first = warehouse.states()
+    warehouse.load(ArrivedSilver(whole, ORDERS_FIRST_MARK, later=True), 2)
+    jobs.publish_gold(spark, lake, WAREHOUSE_DB)
+    return warehouse.growth(first)
+
+
 def silver_product_changes(spark: SparkSession, root: str) -> DataFrame:
     """The product change feed cleaned like Silver, one row per change_id, written and read back."""
     feed = changes.cleaned_product_changes(_silver(spark, root).sources.read(spark, "product_changes"))
@@ -628,3 +672,10 @@ def streaming_purchase_payment_match(spark: SparkSession, root: str) -> DataFram
     declared = text_schema(list(PAYMENTS.columns))
     events, payments = _raw_stream(spark, root, "web_events"), _raw_stream(spark, root, "payments", declared)
     return read_purchases(spark, match_purchases(events, payments, paths))
+
+
+def streaming_open_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Products left in each customer's cart after the whole event stream."""
+    configure_streaming(spark)
+    paths = StreamPaths(run_folder(spark, "stream-carts"))
+    return read_open_carts(spark, follow_carts(_raw_stream(spark, root, "web_events"), paths))

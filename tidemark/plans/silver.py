@@ -130,7 +130,7 @@ def _sql_double(c: str) -> str:
     )
 
 
-def _sql_timestamp(c: str) -> str:
+def sql_timestamp(c: str) -> str:
     return (
         f"CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
         f"( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}|T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:[0-9]{{2}}))$') THEN try_cast({c} AS TIMESTAMPTZ) END"
@@ -178,7 +178,7 @@ SELECT order_item_id, order_id, product_id, quantity, unit_price FROM order_item
 
 PAYMENTS_TYPED_SQL = f"""
 SELECT payment_id, {_sql_long('order_id')} AS order_id, {_sql_long('customer_id')} AS customer_id,
-       {_sql_timestamp('payment_ts')} AS payment_ts, {_sql_double('amount')} AS amount,
+       {sql_timestamp('payment_ts')} AS payment_ts, {_sql_double('amount')} AS amount,
        currency, payment_method, payment_status, transaction_ref
 FROM payments
 """
@@ -209,7 +209,7 @@ SELECT *, {_sql_reasons([
 FROM (
   SELECT shipment_id, {_sql_long('order_id')} AS order_id, {_sql_long('customer_id')} AS customer_id,
          {_sql_code('carrier')} AS carrier, tracking_number,
-         {_sql_timestamp('shipped_ts')} AS shipped_ts, {_sql_timestamp('delivered_ts')} AS delivered_ts,
+         {sql_timestamp('shipped_ts')} AS shipped_ts, {sql_timestamp('delivered_ts')} AS delivered_ts,
          {_sql_code('shipment_status')} AS shipment_status
   FROM shipments
 ) cleaned
@@ -223,7 +223,7 @@ SELECT *, {_sql_reasons([
     ('event_ts', 'event_ts IS NULL'),
 ])} AS reject_reasons
 FROM (
-  SELECT event_id, {_sql_timestamp('event_ts')} AS event_ts, trim(event_type, ' ') AS event_type,
+  SELECT event_id, {sql_timestamp('event_ts')} AS event_ts, trim(event_type, ' ') AS event_type,
          customer_id, order_id, product_id, trim(device, ' ') AS device, session_id
   FROM web_events
 ) cleaned

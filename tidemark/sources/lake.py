@@ -30,11 +30,12 @@ MANIFESTS = "_manifests"
 
 @dataclass(frozen=True)
 class Manifest:
-    """The rows of a table: a full first version and later ones that hold only changed rows.
+    """The rows of a table: a full first version and later ones that hold only changed or new rows.
 
     Rows of one ``key`` come from the newest version that has the key, or, with
-    an ``order``, are the first row of that order over all versions. ``marks``
-    are values that the writing job wants back, stored in the same commit.
+    an ``order``, are the first row of that order over all versions. Without a
+    key the rows of all versions count. ``marks`` are values that the writing
+    job wants back, stored in the same commit.
     """
 
     number: int
@@ -125,12 +126,24 @@ def add_changes(df: DataFrame, path: str, key: list[str], order: list[Order] | N
     order. The first write makes the table. Partitioned tables must be written
     in full.
     """
+    return _add_version(df, path, tuple(key), tuple(order or ()), marks)
+
+
+def append_rows(df: DataFrame, path: str, marks: dict | None = None) -> Manifest:
+    """Add the rows of ``df`` to the table at ``path``, repeated ones included; returns the new manifest."""
+    before = manifest(df.sparkSession, path)
+    if before is not None and before.key:
+        raise ValueError(f"rows of the table at {path} are merged by {before.key}")
+    return _add_version(df, path, (), (), marks)
+
+
+def _add_version(df: DataFrame, path: str, key: tuple[str, ...], order: tuple[Order, ...], marks: dict | None) -> Manifest:
     spark = df.sparkSession
     version = _next_version(spark, path)
     before = manifest(spark, path)
     df.write.mode("errorifexists").parquet(version_path(path, version))
     versions = (*before.versions, version) if before else (version,)
-    new = Manifest(before.number + 1 if before else 1, versions, tuple(key), tuple(order or ()), marks or {})
+    new = Manifest(before.number + 1 if before else 1, versions, key, order, marks or {})
     _commit(spark, path, new)
     return new
 
@@ -158,6 +171,8 @@ def read_table(spark: SparkSession, path: str, number: int | None = None) -> Dat
     if len(current.versions) == 1:
         return first
     key = current.key
+    if not key:
+        return spark.read.schema(first.schema).parquet(*[version_path(path, v) for v in current.versions])
     later = spark.read.schema(first.schema).parquet(*[version_path(path, v) for v in current.versions[1:]])
     changed = later.select(*key).distinct()
     untouched = first.join(changed, _same_key(first, changed, key), "left_anti")
