@@ -111,9 +111,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> Network | None:
     marks = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     marks = marks.where(~held_out())
     counts = dict(marks.groupBy("quality").count().collect())
-    if len(counts) < 2:
+    if not {0, 1} <= counts.keys():
         return None
-    share = counts[1] / sum(counts.values())
+    share = counts[1] / (counts[0] + counts[1])
     # A few more ids than needed are drawn first, as some texts may be too long or missing.
     drawn = [marks.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS) for q in (0, 1)]
     texts = docs.where(F.char_length("text").between(1, SAMPLE_CHARS)).select("doc_id", F.encode("text", "utf-8").alias("text"))
@@ -126,7 +126,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> Network | None:
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every document.
 
-    A NULL text is scored as an empty one. Without labels of both classes every score is 0.5.
+    A NULL text is scored as an empty one, and repeated rows are scored each.
+    Without labels of both classes every score is 0.5.
     """
     net = docs.sparkSession.sparkContext.broadcast(train_on_labels(docs, labels))
 
