@@ -210,6 +210,12 @@ def test_customer_merge_equals_rebuild_and_remerge_is_no_op(spark, small_dir):
     assert canon(merge_latest(merged, batch, ["customer_id"], CUSTOMER_ORDER)) == canon(merged)
 
 
+def content(df):
+    """Columns, number of rows and sum of the rows' hashes: equal for equal multisets of rows."""
+    text = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    return df.columns, *df.agg(F.count("*"), F.sum(F.xxhash64(text).cast("decimal(20,0)"))).first()
+
+
 def test_batches_add_up_to_a_full_load_in_either_order(spark, odd_dir, monkeypatch):
     from tidemark.plans import increments
 
@@ -219,6 +225,7 @@ def test_batches_add_up_to_a_full_load_in_either_order(spark, odd_dir, monkeypat
     limit = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
     early, late = (increments.ArrivedSilver(whole, limit, later) for later in (False, True))
     tables = [(zone, s.name) for zone, specs in (("silver", ALL_SPECS), ("rejected", FILE_SPECS)) for s in specs] + [("gold", t) for t in GOLD_TABLES]
+    expected = {(zone, name): content(full.read(spark, zone, name)) for zone, name in tables}
     for batches in ((early, late), (late, early)):
         lake = Lake(run_folder(spark, "test-batches"))
         warehouse = increments.WarehouseIncrements(spark, lake)
@@ -233,7 +240,4 @@ def test_batches_add_up_to_a_full_load_in_either_order(spark, odd_dir, monkeypat
         warehouse.load(batches[1], 2)
         assert warehouse.states() == done
         for zone, name in tables:
-            expected, got = full.read(spark, zone, name), lake.read(spark, zone, name)
-            assert got.columns == expected.columns
-            # Equal multisets of rows leave nothing on either side.
-            assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty(), (zone, name)
+            assert content(lake.read(spark, zone, name)) == expected[zone, name], (zone, name)
