@@ -12,14 +12,20 @@ out. The tolerances exceed need by about a tenth, and each document spends that
 surplus on its costliest segments: those with the fewest tokens, whose
 signatures unrelated documents share, don't start a comparison.
 
-Documents under one signature are never paired with each other. All are
-compared exactly with one of them, the hub. What is left are links between
-two documents of which at least one is not linked to the hub. Such a pair
-must share part of its differences from the hub, so the members are grouped
-again by a short prefix of those differences, tokens that the hub lacks first,
-and the next hub is taken from each new group. Documents that links already
-connect aren't compared again. A group of a million edited copies of one text so
-costs about a million comparisons, and no two groups with a link stay apart.
+Documents under one signature are all compared exactly with one of them, the
+hub. What is left are links between two documents of which at least one is not
+linked to the hub. In a small group, a document's partners are found by
+sketches: one bit for each of ``SKETCH_BITS`` parts of the hash space, which
+tells whether it holds an odd number of the document's tokens. Two sets differ
+in at least as many tokens as their sketches in bits, so only pairs whose
+sketches are close enough are compared exactly, and no link is lost.
+
+In a large group, such a pair must share part of its differences from the hub,
+so the members are grouped again by a short prefix of those differences, tokens
+that the hub lacks first. These groups are searched by sketches too, or get a
+next hub if they are still large. Documents that links already connect aren't
+compared again. A group of a million edited copies of one text so costs about a
+million comparisons, and no two groups with a link stay apart.
 """
 
 from __future__ import annotations
@@ -30,7 +36,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -43,8 +49,10 @@ BAND_RATIO = 1.4
 SURPLUS_EVERY = 10
 # Comparisons with one hub that share a copy of its text.
 HUB_SHARE = 256
-# Rows of a group whose documents are compared pair by pair.
+# Rows of a group whose sketches are compared pair by pair.
 PAIRED = 1000
+# Bits of a document's sketch, a power of two.
+SKETCH_BITS = 1024
 # Buckets of the table that tells rare tokens from frequent ones.
 BUCKETS = 1 << 16
 BUCKET_SHIFT = np.uint64(64 - 16)
@@ -107,16 +115,31 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(part, at, width)
 
 
-def _packed(texts: DataFrame) -> DataFrame:
-    """(id, text) with compressed texts, which are moved once per comparison."""
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """The parity of the tokens in each part of the hash space, as 64-bit words."""
+    held = np.bincount((tokens & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether two sketches, ``sketch`` and ``other_sketch``, leave room for a link between sets of their sizes."""
+    apart = " + ".join(f"bit_count(sketch[{k}] ^ other_sketch[{k}])" for k in range(SKETCH_BITS // 64))
+    return F.expr(f"{apart} <= (size + other_size) * {100 - percent} div {100 + percent}")
+
+
+def _packed(texts: DataFrame, width: int) -> DataFrame:
+    """(id, text, size, sketch) with compressed texts, which are moved once per comparison."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=9).compress
         for batch in batches:
             packed = [pack((t.as_py() or "").encode()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "text"])
+            sizes, sketches = zip(*[(len(s), sketch(s)) for s in _sets(batch.column("text"), width)], strict=True) if packed else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(packed, pa.binary()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
+                names=["id", "text", "size", "sketch"])
 
-    return texts.select("id", "text").mapInArrow(run, "id long, text binary")
+    return texts.select("id", "text").mapInArrow(run, "id long, text binary, size long, sketch array<long>")
 
 
 def _unpacked(texts: pa.Array) -> pa.Array:
@@ -228,7 +251,12 @@ def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int, frequency: np.ndarray) -> DataFrame:
-    """Each (hub, id, open, last) with its exact verdict and the keys under which it is grouped next."""
+    """Each (hub, id, open, last) with its exact verdict.
+
+    ``paired`` marks rows of a small group, whose documents are still to be
+    searched for partners; those of a large one get the keys under which they
+    are grouped next.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,50 +275,55 @@ def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int, frequ
                 keys.append(mix(key[look] + seed).view(np.int64))
                 looks.append(mix(key[~look] + seed).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("hub"), batch.column("id"), batch.column("open"), pa.array(links, pa.bool_()),
+                [batch.column("hub"), batch.column("id"), batch.column("open"), batch.column("paired"), pa.array(links, pa.bool_()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(looks, pa.list_(pa.int64()))],
-                names=["hub", "id", "open", "linked", "looks", "filed"])
+                names=["hub", "id", "open", "paired", "linked", "looks", "filed"])
 
     # A hub of very many documents is copied once per HUB_SHARE of them, so no task gets them all.
-    shares = pairs.groupBy("hub").agg(F.expr(f"count(*) div {HUB_SHARE} + 1").alias("shares"), F.expr("count(*) > 1").alias("several"))
-    hubs = (shares.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub").drop("several")
+    shares = pairs.groupBy("hub").agg(F.expr(f"count(*) div {HUB_SHARE} + 1").alias("shares"), F.count("*").alias("held"))
+    hubs = (shares.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub").drop("held")
             .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares").cast("int") - 1))))
     rows = (pairs.join(shares, "hub")
             .withColumn("share", F.pmod(F.xxhash64("id"), "shares").cast("int")).drop("shares")
-            .join(texts.hint("merge"), "id").join(hubs.drop("shares").hint("merge"), ["hub", "share"]))
-    more = F.expr("several AND NOT last").alias("more")
-    return rows.select("hub", "id", "open", more, "text", "hub_text").mapInArrow(
-        run, "hub long, id long, open boolean, linked boolean, looks array<long>, filed array<long>")
+            .join(texts.select("id", "text").hint("merge"), "id").join(hubs.drop("shares").hint("merge"), ["hub", "share"]))
+    paired = F.expr(f"held BETWEEN 2 AND {PAIRED} AND NOT last").alias("paired")
+    more = F.expr(f"held > {PAIRED} AND NOT last").alias("more")
+    return rows.select("hub", "id", "open", paired, more, "text", "hub_text").mapInArrow(
+        run, "hub long, id long, open boolean, paired boolean, linked boolean, looks array<long>, filed array<long>")
 
 
-def _unsettled(done: DataFrame, connected: DataFrame) -> DataFrame:
+def _unsettled(done: DataFrame, connected: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The comparisons (hub, id, open, last) that the finished ones leave to be made.
 
     ``connected`` holds (id, component) for the links found so far; a group
-    within one component is finished. Another group of up to ``PAIRED`` rows is
-    compared pair by pair across its components, which ends it.
-    A larger one gets its next hub: the first of its documents after the old
-    hub that some hub has not settled.
+    within one component is finished. Another group of up to ``PAIRED`` rows
+    ends with comparisons of all its pairs across components whose sketches
+    are close enough. A larger one gets its next hub: the first of its
+    documents after the old hub that some hub has not settled.
     """
     by_key = Window.partitionBy("key")
+    sketches = texts.select("id", "size", "sketch").hint("merge")
+    member = done.join(connected.hint("merge"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     keys = F.expr("concat(transform(looks, k -> named_struct('key', k, 'look', true)), "
                   "transform(filed, k -> named_struct('key', k, 'look', false)))")
-    member = (done.join(connected.hint("merge"), "id", "left")
-              .select("hub", "id", F.coalesce("component", "id").alias("component"),
-                      (F.col("open") | ~F.col("linked")).alias("open"), F.inline(keys)))
+    filed = member.where("NOT paired").select("hub", "id", "component", (F.col("open") | ~F.col("linked")).alias("open"), F.inline(keys))
     groups = stored(
-        member.select("*", F.count("*").over(by_key).alias("size"), F.min("component").over(by_key).alias("low"), F.max("component").over(by_key).alias("high"),
-                      F.max("look").over(by_key).alias("any_look"), F.min("look").over(by_key).alias("all_look"),
-                      F.min(F.when(F.col("open") & (F.col("id") > F.col("hub")), F.col("id"))).over(by_key).alias("next"))
-        .where("low < high AND any_look AND NOT all_look").select("key", "id", "component", "open", "look", "size", "next"), "groups")
-    small = groups.where(F.col("size") <= PAIRED)
-    other = small.where("NOT look").select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    paired = (small.where("look").join(other, "key").where("component <> other_component")
-              .select(F.least("id", "other").alias("hub"), F.greatest("id", "other").alias("id"), F.lit(False).alias("open"),
-                      F.lit(True).alias("last")).distinct())
-    starred = (groups.where((F.col("size") > PAIRED) & (F.col("next") != F.col("id")))
+        filed.select("*", F.count("*").over(by_key).alias("held"), F.min("component").over(by_key).alias("low"), F.max("component").over(by_key).alias("high"),
+                     F.max("look").over(by_key).alias("any_look"), F.min("look").over(by_key).alias("all_look"),
+                     F.min(F.when(F.col("open") & (F.col("id") > F.col("hub")), F.col("id"))).over(by_key).alias("next"))
+        .where("low < high AND any_look AND NOT all_look").select("key", "id", "component", "open", "look", "held", "next"), "groups")
+
+    def close(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+        others = others.select(key, *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "sketch")])
+        return (rows.join(others.hint("merge"), key).where(F.expr("component <> other_component") & _may_link(percent))
+                .select(F.least("id", "other_id").alias("hub"), F.greatest("id", "other_id").alias("id")))
+
+    whole = member.where("paired").select("hub", "id", "component").join(sketches, "id")
+    small = groups.where(F.col("held") <= PAIRED).select("key", "id", "component", "look").join(sketches, "id")
+    pairs = close(whole, whole, "hub").union(close(small.where("look"), small.where("NOT look"), "key")).distinct()
+    starred = (groups.where((F.col("held") > PAIRED) & (F.col("next") != F.col("id")))
                .groupBy(F.col("next").alias("hub"), "id").agg(F.max("open").alias("open")).withColumn("last", F.lit(False)))
-    return paired.union(starred)
+    return pairs.select("hub", "id", F.lit(False).alias("open"), F.lit(True).alias("last")).union(starred)
 
 
 def jaccard_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, width: int = 3,
@@ -309,17 +342,17 @@ def jaccard_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                    .select("*", F.lit(False).alias("open"), F.lit(False).alias("last")), "pairs")
     wanted = pairs.select("id").union(pairs.select("hub")).distinct()
     # The ids grow with the collection, so they are joined by sorting at every size and never broadcast.
-    texts = stored(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]).transform(_packed), "texts")
+    texts = stored(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]).transform(_packed, width), "texts")
     frequency = token_frequency(texts, width)
     links = None
     while not pairs.isEmpty():
         done = stored(_compare(pairs, texts, width, percent, frequency), "compared")
         found = done.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
         links = found if links is None else links.union(found)
-        grouped_next = done.where("size(looks) > 0 OR size(filed) > 0")
+        grouped_next = done.where("paired OR size(looks) > 0 OR size(filed) > 0")
         if grouped_next.isEmpty():
             break
-        pairs = stored(_unsettled(grouped_next, components(links)), "pairs")
+        pairs = stored(_unsettled(grouped_next, components(links), texts, percent), "pairs")
     return links if links is not None else pairs.select(F.col("hub").alias("a"), F.col("id").alias("b"))
 
 
