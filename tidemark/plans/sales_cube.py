@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans.gold import GOLD_CTES
 
 DIMENSIONS = ("month", "currency", "category", "country")
+# Sortings of a customer's rows whose first columns make up every subset of month, currency and category once,
+# from the given number of columns on. Rows dealt by customer for the first one suit all.
+SORTINGS = ((("month", "currency", "category"), 0), (("currency", "category"), 1), (("category", "month"), 1))
 
 
 def sales_cube(fact_sales: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -18,8 +19,10 @@ def sales_cube(fact_sales: DataFrame, dim_product: DataFrame, dim_customer: Data
     An order has one month, currency and customer, but may hold several
     categories. Its first line, and its first line of each category, are
     marked, so that distinct orders are plain sums of marks. The lines are then
-    added up per customer before they are multiplied by 16, and a row per
-    customer is left when customers are counted.
+    added up per customer, and the first row of each customer within every
+    subset of month, currency and category is marked likewise; a customer has
+    one country. So no row per customer is left to be multiplied by 16 and kept
+    apart when the totals are added up.
     """
     categories = dim_product.select("product_id", F.upper("category").alias("category"))
     countries = dim_customer.select("customer_id", F.upper("country").alias("country"))
@@ -31,15 +34,23 @@ def sales_cube(fact_sales: DataFrame, dim_product: DataFrame, dim_customer: Data
         first.cast("int").alias("in_order"), (first | ~F.lag("category").over(order).eqNullSafe(F.col("category"))).cast("int").alias("in_category"))
     sums = [F.sum(c).alias(c) for c in ("line_total", "quantity", "in_order", "in_category")]
     per_customer = marked.groupBy(*DIMENSIONS, "customer_id").agg(*sums)
-    subsets = [[F.col(d) for d in subset] for size in range(5) for subset in combinations(DIMENSIONS, size)]
+    subsets = []
+    for sorting, known in SORTINGS:
+        own = Window.partitionBy("customer_id").orderBy(*sorting)
+        for size in range(known, len(sorting) + 1):
+            values = F.struct(F.lit(size).alias("size"), *sorting[:size])
+            first = F.col("customer_id").isNotNull() & ~F.lag(values).over(own).eqNullSafe(values)
+            per_customer = per_customer.withColumn(f"first_{len(subsets)}", first.cast("int"))
+            subsets.append(",".join(d for d in DIMENSIONS if d in sorting[:size]))
     names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in DIMENSIONS]).alias("grouped_by")
-    cubed = per_customer.groupingSets([[*s, F.col("customer_id")] for s in subsets], *DIMENSIONS, "customer_id").agg(names, *sums)
-    by_category = F.array_contains(F.split("grouped_by", ","), "category")
-    return cubed.groupBy("grouped_by", *DIMENSIONS).agg(
-        F.sum("line_total").cast("decimal(33,2)").alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum(F.when(by_category, F.col("in_category")).otherwise(F.col("in_order"))).alias("orders"),
-        F.count("customer_id").alias("customers"),
+    cubed = per_customer.cube(*DIMENSIONS).agg(names, *sums, *[F.sum(f"first_{k}").alias(f"first_{k}") for k in range(len(subsets))])
+    without_country = F.regexp_replace("grouped_by", ",?country$", "")
+    return cubed.select(
+        "grouped_by", *DIMENSIONS,
+        F.col("line_total").cast("decimal(33,2)").alias("revenue"),
+        F.col("quantity").cast("bigint").alias("units"),
+        F.when(F.col("grouped_by").contains("category"), F.col("in_category")).otherwise(F.col("in_order")).alias("orders"),
+        F.coalesce(*[F.when(without_country == name, F.col(f"first_{k}")) for k, name in enumerate(subsets)]).alias("customers"),
     )
 
 
