@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalised_type
@@ -15,20 +15,29 @@ def path_to_purchase(orders: DataFrame, order_items: DataFrame, events: DataFram
 
     ``events`` are deduplicated. Each one but purchases belongs to the
     customer's next order. Events are counted per order, session and viewed
-    product first, so the lines of the order meet few rows.
+    product first, so the lines of the order meet few rows. The first row of
+    each session and of each product is marked, so distinct ones are plain
+    counts of marks and no row is multiplied.
     """
+
+    def first_of(column: str) -> Column:
+        same = Window.partitionBy("order_id", column).orderBy("event_ts")
+        return F.col(column).isNotNull() & (F.row_number().over(same) == 1)
+
     kind = normalised_type("event_type")
     seen = events.where(kind.isNull() | (kind != "purchase")).select(
         "customer_id", "event_ts", "session_id", F.when(kind == "view", F.col("product_id")).alias("product_id"))
     led = with_next(seen, orders, "customer_id", "event_ts", "order_ts", "order_id").where("order_id IS NOT NULL")
     steps = led.groupBy("order_id", "session_id", "product_id").agg(F.count("*").alias("events"), F.min("event_ts").alias("event_ts"))
     bought = order_items.select("order_id", "product_id", F.col("product_id").alias("bought")).distinct()
-    counted = steps.join(bought, ["order_id", "product_id"], "left").groupBy("order_id").agg(
+    marked = (steps.join(bought, ["order_id", "product_id"], "left").withColumn("new_product", first_of("product_id"))
+              .withColumn("new_session", first_of("session_id")))
+    counted = marked.groupBy("order_id").agg(
         F.sum("events").alias("events"),
-        F.count_distinct("session_id").alias("sessions"),
+        F.count_if("new_session").alias("sessions"),
         F.min("event_ts").alias("first_event_ts"),
-        F.count_distinct("product_id").alias("viewed_products"),
-        F.count_distinct("bought").alias("viewed_and_bought"),
+        F.count_if("new_product").alias("viewed_products"),
+        F.count_if(F.col("new_product") & F.col("bought").isNotNull()).alias("viewed_and_bought"),
     )
     return orders.select("order_id", "customer_id", "order_ts").join(counted, "order_id", "left").fillna(
         0, ["events", "sessions", "viewed_products", "viewed_and_bought"])
