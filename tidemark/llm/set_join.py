@@ -212,42 +212,50 @@ def token_frequency(texts: DataFrame, width: int) -> np.ndarray:
     return np.maximum(counts - 2 * int(np.median(counts)), 0)
 
 
-def set_keys(docs: DataFrame, width: int) -> DataFrame:
-    """(id, n_shingles, set_key) for (id, text): equal sets have equal keys, an empty set has none."""
+def _signed_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(id, n_shingles, set_key, signed, starts, others) for (id, text), from one pass over the texts.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(len(s), _set_key(s) if len(s) else None) for s in _sets(batch.column("text"), width)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([n for n, _ in rows], pa.int64()), pa.array([k for _, k in rows], pa.int64())],
-                names=["id", "n_shingles", "set_key"])
-
-    return docs.mapInArrow(run, "id long, n_shingles long, set_key long")
-
-
-def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(key, id, probe); of equal sets within one task only the first gives rows."""
+    Equal sets have equal ``set_key``, an empty set has none. ``starts`` and
+    ``others`` are the signature keys that do and don't start comparisons. Of
+    equal sets within one task only the first with an id is ``signed``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            ids = batch.column("id").to_numpy()
+            known = batch.column("id").is_valid().to_pylist()
             data, offsets = text_buffers(batch.column("text"))
-            for first, _, part, at in slices(data, offsets):
-                keys, probes, owners = [], [], []
-                for k, tokens in enumerate(shingle_sets(part, at, width)):
-                    if len(tokens) and (own := _set_key(tokens)) not in seen:
+            for first, end, part, at in slices(data, offsets):
+                sizes, owns, signed, starts, others = [], [], [], [], []
+                for k, tokens in enumerate(shingle_sets(part, at, width), first):
+                    own = _set_key(tokens) if len(tokens) else None
+                    new = known[k] and own is not None and own not in seen
+                    if new:
                         seen.add(own)
-                        key, probe = signatures(tokens, percent)
-                        keys.append(key)
-                        probes.append(probe)
-                        owners.append(np.full(len(key), ids[first + k], np.int64))
-                if keys:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners)),
-                         pa.array(np.concatenate(probes))], names=["key", "id", "probe"])
-
-    return docs.mapInArrow(run, "key long, id long, probe boolean")
+                    keys, probes = signatures(tokens, percent) if new else NO_KEYS
+                    sizes.append(len(tokens))
+                    owns.append(own)
+                    signed.append(new)
+                    starts.append(keys[probes].view(np.int64))
+                    others.append(keys[~probes].view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(first, end - first), pa.array(sizes, pa.int64()), pa.array(owns, pa.int64()), pa.array(signed, pa.bool_()),
+                     pa.array(starts, pa.list_(pa.int64())), pa.array(others, pa.list_(pa.int64()))],
+                    names=["id", "n_shingles", "set_key", "signed", "starts", "others"])
+
+    return docs.mapInArrow(run, "id long, n_shingles long, set_key long, signed boolean, starts array<long>, others array<long>")
+
+
+def _with_first(sets: DataFrame) -> DataFrame:
+    """(id, n_shingles, first) for every row of ``sets``: ``first`` is the smallest signed id with an equal set."""
+    # Copies are counted before they are joined, so only sets held twice travel; a set held very often is spread.
+    spread = 32
+    copies = (sets.where("set_key IS NOT NULL").groupBy("set_key")
+              .agg(F.min(F.when(F.col("signed"), F.col("id"))).alias("first"), F.count("id").alias("held"))
+              .where("held > 1").select("set_key", "first")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))))
+    return (sets.select("id", "n_shingles", "set_key", F.pmod(F.xxhash64("id"), F.lit(spread)).cast("int").alias("part"))
+            .join(copies, ["set_key", "part"], "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first")))
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, width: int, percent: int, frequency: np.ndarray) -> DataFrame:
@@ -326,34 +334,54 @@ def _unsettled(done: DataFrame, connected: DataFrame, texts: DataFrame, percent:
     return pairs.select("hub", "id", F.lit(False).alias("open"), F.lit(True).alias("last")).union(starred)
 
 
-def jaccard_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, width: int = 3,
-                  percent: int = 90) -> DataFrame:
-    """Links (a, b) that connect any two documents whose sets reach the similarity.
+def _plain(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    Every row is an exact link, and any two documents of that similarity are
-    joined by a path of rows. Sets that are equal are linked through one of
-    them. Rows without an id are left out.
+
+def _sets_and_firsts(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    sets = stored(_signed_sets(docs, width, percent), "sets")
+    return sets, stored(_with_first(sets), "copies")
+
+
+def _links(docs: DataFrame, sets: DataFrame, known: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between different sets, and from each set's first document to its copies.
+
+    Only first documents are compared, so copies cost no comparison.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     by_key = Window.partitionBy("key")
-    grouped = (_signature_rows(docs, width, percent)
+    keys = F.expr("concat(transform(starts, k -> named_struct('key', k, 'probe', true)), "
+                  "transform(others, k -> named_struct('key', k, 'probe', false)))")
+    grouped = (sets.where("signed").select("id", F.inline(keys))
                .select("id", F.min("id").over(by_key).alias("hub"), F.max("probe").over(by_key).alias("probe")))
-    pairs = stored(grouped.where("probe AND id <> hub").select("hub", "id").distinct()
-                   .select("*", F.lit(False).alias("open"), F.lit(False).alias("last")), "pairs")
-    wanted = pairs.select("id").union(pairs.select("hub")).distinct()
+    # Equal sets share all keys, so the smallest id under a key is always a first document.
     # The ids grow with the collection, so they are joined by sorting at every size and never broadcast.
+    firsts = known.where("id = first").select("id").hint("merge")
+    pairs = stored(grouped.where("probe AND id <> hub").select("hub", "id").distinct().join(firsts, "id", "left_semi")
+                   .select("hub", "id", F.lit(False).alias("open"), F.lit(False).alias("last")), "pairs")
+    wanted = pairs.select("id").union(pairs.select("hub")).distinct()
     texts = stored(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]).transform(_packed, width), "texts")
     frequency = token_frequency(texts, width)
-    links = None
+    links = known.where("first <> id").select(F.col("first").alias("a"), F.col("id").alias("b"))
     while not pairs.isEmpty():
         done = stored(_compare(pairs, texts, width, percent, frequency), "compared")
-        found = done.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-        links = found if links is None else links.union(found)
+        links = links.union(done.where("linked").select(F.col("hub").alias("a"), F.col("id").alias("b")))
         grouped_next = done.where("paired OR size(looks) > 0 OR size(filed) > 0")
         if grouped_next.isEmpty():
             break
         pairs = stored(_unsettled(grouped_next, components(links), texts, percent), "pairs")
-    return links if links is not None else pairs.select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    return links
+
+
+def jaccard_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, width: int = 3,
+                  percent: int = 90) -> DataFrame:
+    """Links (a, b) that connect any two documents whose sets reach the similarity.
+
+    Every row is an exact link, and any two documents of that similarity are
+    joined by a path of rows. Sets that are equal are linked through one of
+    them. Rows without an id are left out.
+    """
+    docs = _plain(docs, id_col, text_col)
+    return _links(docs, *_sets_and_firsts(docs, width, percent), width, percent)
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, width: int = 3,
@@ -365,19 +393,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     document whose text is NULL. Rows that repeat an id are each returned, and
     rows with a NULL id get a NULL component.
     """
-    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = stored(set_keys(plain, width), "sets")
-    # Copies are counted before they are joined, so only sets held twice travel; a set held very often is spread.
-    spread = 32
-    copies = (sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first < last").select("set_key", "first")
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))))
-    known = (sets.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(spread)).cast("int"))
-             .join(copies, ["set_key", "part"], "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first")))
-    known = stored(known, "copies")
-    links = jaccard_links(docs, id_col, text_col, width=width, percent=percent)
-    links = links.union(known.where("first < id").select("first", "id"))
-    return (known.join(components(links), "id", "left")
+    docs = _plain(docs, id_col, text_col)
+    sets, known = _sets_and_firsts(docs, width, percent)
+    return (known.join(components(_links(docs, sets, known, width, percent)), "id", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id")))
 
 
