@@ -35,6 +35,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Words are worked on in groups of similar length, of up to about this many characters.
 GROUP_CHARS = 1 << 18
 PASSES = 2
+# Texts are split into words in parts of about this many bytes, as the words take many times the memory of their text.
+PART_BYTES = 1 << 22
 
 
 def _codes(text: str) -> np.ndarray:
@@ -170,11 +172,24 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), rows.filter(real).to_numpy()
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``PART_BYTES`` of text; a longer text comes alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            end = max(first + 1, int(np.searchsorted(ends, before + PART_BYTES, side="right")))
+            # Copied, since Arrow's ascii_lower gives wrong offsets for a slice.
+            yield batch.take(pa.array(np.arange(first, end)))
+            first = end
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, count): every distinct word with its count in rows that are not ``held_out``, and (word, seen) in all rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             words, rows = _words(batch.column("text"))
             coded = words.dictionary_encode()
             at, size = coded.indices.to_numpy(), len(coded.dictionary)
@@ -245,7 +260,7 @@ def score_texts(docs: DataFrame, pieces: list[tuple[str, float]]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_words = table.value.column("word").combine_chunks().cast(pa.large_string())
         values = [np.append(table.value.column(c).to_numpy(), 0) for c in ("known", "base", "score")]
-        for batch in batches:
+        for batch in _parts(batches):
             words, rows = _words(batch.column("text"))
             coded = words.dictionary_encode()
             place = pc.fill_null(pc.index_in(coded.dictionary, value_set=known_words), -1).to_numpy()[coded.indices.to_numpy()]
