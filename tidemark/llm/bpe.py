@@ -15,8 +15,11 @@ copies each token's bytes from one buffer through an offset table.
 from __future__ import annotations
 
 import json
+import struct
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import starmap
 
 import ahocorasick
 import numpy as np
@@ -40,6 +43,26 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+class _Words(dict[str, bytes]):
+    """Packed token ids by word. When full, it starts anew but takes over the words that are still met."""
+
+    def __init__(self, encoder: Encoder) -> None:
+        super().__init__()
+        self.encoder = encoder
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = struct.pack(f"<{len(tokens := self.encoder.word(word))}I", *tokens)
+        if len(word) <= 64:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Encoder and decoder for the contents of one tokenizer JSON file."""
 
@@ -60,7 +83,7 @@ class Encoder:
         self.length = {i: len(word) for word, i in self.words.items()}
         self.find = ahocorasick.Automaton()
         for word, i in self.words.items():
-            self.find.add_word(word.decode("latin-1"), (len(word), i))
+            self.find.add_word(word[::-1].decode("latin-1"), i)
         self.find.make_automaton()
         self.text_of = {i: word for word, i in self.words.items()} | {i: s.encode() for s, i in self.special.items()}
         size = max(self.text_of) + 1
@@ -68,37 +91,36 @@ class Encoder:
         self.bytes = np.frombuffer(b"".join(self.text_of.get(i, b"") for i in range(size)), np.uint8)
         self.split = regex.compile(PATTERN).findall
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split if self.special else None
-        self.known: dict[str, bytes] = {}
+        self.known = _Words(self)
         self.pairs: dict[tuple[int, int], bool] = {}
         self.shorter: dict[int, int | None] = {}
 
-    def _edge(self, token: int, side: int) -> list[tuple[int, int, int]]:
-        """The tokens that stood at one edge while ``token`` was merged: id, rank that made it, rank that used it."""
-        found, used = [], NEVER
-        while True:
-            left, right, rank = self.parts.get(token, (-1, -1, -1))
-            found.append((token, rank, used))
-            if rank < 0:
-                return found
-            token, used = (left, right)[side], rank
-
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens leaves the two as they are.
 
-        It doesn't if two tokens at the inner edges stood side by side and
-        their own merge came before either was used. Of equal merges the
-        leftmost comes first.
+        Their merges are undone from the last one back. If the tokens that then
+        stand side by side have a merge that comes before the one just undone,
+        it would have joined them. Of equal merges the leftmost comes first.
         """
         known = self.pairs.get((left, right))
         if known is None:
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
-            known = self.pairs[left, right] = not any(
-                (rank := self.merge_rank.get((a, b))) is not None and rank < a_used and rank <= b_used
-                and a_made <= b_used and b_made < a_used
-                for a, a_made, a_used in self._edge(left, 1) for b, b_made, b_used in self._edge(right, 0))
+            known = self.pairs[left, right] = self._stay_apart(left, right)
         return known
 
+    def _stay_apart(self, left: int, right: int) -> bool:
+        limit, whole = NEVER, (-1, -1, -1)
+        while self.merge_rank.get((left, right), NEVER) >= limit:
+            (_, inner, left_rank), (outer, _, right_rank) = self.parts.get(left, whole), self.parts.get(right, whole)
+            if left_rank > right_rank:
+                limit, left = left_rank, inner
+            elif right_rank >= 0:
+                limit, right = right_rank + 1, outer
+            else:
+                return True
+        return False
+
     def _next_shorter(self, token: int) -> int | None:
         """The longest vocabulary entry that starts ``token`` and is shorter."""
         if token not in self.shorter:
@@ -109,25 +131,27 @@ class Encoder:
     def word(self, word: str) -> list[int]:
         """Token ids of one word of the split."""
         data = word.encode("utf-8", "surrogatepass")
-        longest: list[tuple[int, int]] = [(0, -1)] * len(data)
-        for end, match in self.find.iter(data.decode("latin-1")):
-            at = end + 1 - match[0]
-            if match > longest[at]:
-                longest[at] = match
+        last, length, pairs = len(data) - 1, self.length, self.pairs
+        # Read backwards, entries end where they start in the word; of those at one byte the longest comes first.
+        longest: dict[int, int] = {}
+        deque(starmap(longest.setdefault, self.find.iter(data[::-1].decode("latin-1"))), maxlen=0)
         tokens: list[int] = []
-        closed = bytearray(len(data) + 1)  # ends from which no way leads on
-        at, token = 0, longest[0][1]
-        while at < len(data):
-            while token is not None and (closed[at + self.length[token]] or tokens and not self.compatible(tokens[-1], token)):
+        closed: set[int] = set()  # ends from which no way leads on
+        at, token, before = 0, longest.get(last), None
+        while at <= last:
+            while token is not None and (closed and at + length[token] in closed or before is not None and not (
+                    fits if (fits := pairs.get((before, token))) is not None else self.compatible(before, token))):
                 token = self._next_shorter(token)
             if token is None:
-                closed[at] = 1
+                closed.add(at)
                 token = tokens.pop()
-                at -= self.length[token]
+                at -= length[token]
+                before = tokens[-1] if tokens else None
+                token = self._next_shorter(token)
             else:
                 tokens.append(token)
-                at += self.length[token]
-                token = longest[at][1] if at < len(data) else None
+                at += length[token]
+                before, token = token, longest.get(last - at)
         return tokens
 
     def encode(self, text: str) -> bytes:
@@ -136,16 +160,8 @@ class Encoder:
         for k, part in enumerate(self.cut(text) if self.cut else [text]):
             if k % 2:
                 packed.append(self.special[part].to_bytes(4, "little"))
-                continue
-            for word in self.split(part):
-                ids = self.known.get(word)
-                if ids is None:
-                    ids = np.array(self.word(word), "<u4").tobytes()
-                    if len(word) <= 64:
-                        if len(self.known) >= REMEMBERED:
-                            self.known.clear()
-                        self.known[word] = ids
-                packed.append(ids)
+            else:
+                packed.extend(map(self.known.__getitem__, self.split(part)))
         return b"".join(packed)
 
     def decode(self, packed: bytes) -> str:
