@@ -225,3 +225,19 @@ def test_open_carts_do_not_depend_on_the_order_of_arrival(spark, odd_dir):
         in_two_runs(spark, raw, arrived, lambda stream: seen.append(canon(read_open_carts(spark, follow_carts(stream, paths)))))
     assert seen[0] and seen[0] != seen[1]
     assert seen[1] == seen[3]
+
+
+def test_a_small_state_is_kept_in_as_many_parts_as_asked(spark):
+    from pathlib import Path
+
+    from tidemark.sources.lake import read_table
+    from tidemark.streaming.ingest import keep_latest
+
+    configure_streaming(spark)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    landing, root = run_folder(spark, "test-parts-landing"), run_folder(spark, "test-parts-state")
+    spark.range(100).selectExpr("id % 10 AS k").write.parquet(landing)
+    keep_latest(read_stream(spark, landing).groupBy("k").count(), f"{root}/counts", ["k"], f"{root}/checkpoint", partitions=3)
+    assert {(r["k"], r["count"]) for r in read_table(spark, f"{root}/counts").collect()} == {(k, 10) for k in range(10)}
+    assert len([p for p in Path(f"{root}/checkpoint/state/0").iterdir() if p.name.isdigit()]) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual

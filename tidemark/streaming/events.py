@@ -36,6 +36,8 @@ def deduplicated_event_stream(
 HOUR = ["window_start", "window_end", "event_type"]
 # Sorts after every text, as NULLs do when repeated deliveries are compared.
 LAST = "\U0010ffff"
+# Hours still open are few, however many events they count.
+OPEN_HOURS_PARTITIONS = 8
 
 
 def _hourly_totals(events: DataFrame) -> DataFrame:
@@ -144,5 +146,5 @@ def hourly_counts_with_lateness_limit(
     """
     events = valid_events(source).withWatermark("event_ts", lateness)
     target = paths.sink("hourly_counts_late_drop")
-    keep_latest(_hourly_totals(events), target, HOUR, paths.checkpoint("hourly_counts_late_drop"))
+    keep_latest(_hourly_totals(events), target, HOUR, paths.checkpoint("hourly_counts_late_drop"), OPEN_HOURS_PARTITIONS)
     return target
