@@ -241,3 +241,16 @@ def test_batches_add_up_to_a_full_load_in_either_order(spark, odd_dir, monkeypat
         assert warehouse.states() == done
         for zone, name in tables:
             assert content(lake.read(spark, zone, name)) == expected[zone, name], (zone, name)
+
+
+def test_gold_takes_a_batch_from_silver_as_stored(spark, small_dir):
+    from tidemark.plans import increments
+
+    batch, lake = Silver.at(spark, small_dir), Lake(run_folder(spark, "test-stored"))
+    warehouse = increments.WarehouseIncrements(spark, lake)
+    first, again = warehouse._load_silver(batch, 1), warehouse._load_silver(batch, 1)
+    for name in ("payments", "order_items"):
+        assert all("/silver/" in file for file in first.table(name).inputFiles())
+        # Nothing was stored the second time, so the rows come from the sources.
+        assert not any("/silver/" in file for file in again.table(name).inputFiles())
+        assert content(first.table(name)) == content(again.table(name)) == content(batch.table(name))

@@ -16,7 +16,7 @@ from tidemark.plans.gold import BUILD_GOLD_SQL, CUSTOMER_ORDER, DIMENSION_KEYS,
 from tidemark.plans.jobs import run_concurrently
 from tidemark.plans.silver import Silver, sql_timestamp
 from tidemark.plans.specs import ALL_SPECS, FILE_SPECS
-from tidemark.sources.lake import Lake, add_changes, append_rows, manifest, read_table
+from tidemark.sources.lake import Lake, Manifest, add_changes, append_rows, manifest, read_table, read_version
 
 # The time at which a row of each dataset arrives.
 ARRIVAL = {"customers": "updated_at", "orders": "updated_at", "payments": "payment_ts", "shipments": "shipped_ts", "web_events": "event_ts"}
@@ -44,6 +44,18 @@ class ArrivedSilver(Silver):
         return rows.where(late if self.later else ~late)
 
 
+class StoredSilver(Silver):
+    """A batch with the Silver tables in ``stored`` read back from the lake instead of cleaned again from the sources."""
+
+    def __init__(self, batch: Silver, stored: dict[str, DataFrame]):
+        super().__init__(batch.spark, batch.sources, batch.split_reads)
+        self.batch = batch
+        self.stored = stored
+
+    def table(self, name: str) -> DataFrame:
+        return self.stored[name] if name in self.stored else self.batch.table(name)
+
+
 def _whole_order(df: DataFrame, key: str) -> list[Order]:
     return [asc(c) for c in df.columns if c != key]
 
@@ -61,28 +73,37 @@ class WarehouseIncrements:
         self.spark = spark
         self.lake = lake
 
-    def _once(self, zone: str, name: str, number: int, write: Callable[[str, dict], object]) -> Callable[[], None]:
-        """A task that writes one table unless it already holds batch ``number``."""
+    def _once(self, zone: str, name: str, number: int, write: Callable[[str, dict], Manifest]) -> Callable[[], Manifest | None]:
+        """A task that writes one table unless it already holds batch ``number``, and returns the new manifest if it does."""
 
-        def task() -> None:
+        def task() -> Manifest | None:
             path = self.lake.path(zone, name)
             before = manifest(self.spark, path)
             if before is None or before.marks["batch"] < number:
-                write(path, {"batch": number})
+                return write(path, {"batch": number})
+            return None
 
         return task
 
     def load(self, batch: Silver, number: int) -> None:
         """Take in the rows of ``batch``; batches are numbered upwards from 1."""
-        self._load_silver(batch, number)
-        self._load_gold(batch, number)
+        self._load_gold(self._load_silver(batch, number), number)
+
+    def _load_silver(self, batch: Silver, number: int) -> Silver:
+        """Write the Silver and rejected rows of ``batch``; returns it with the Silver rows as just stored.
 
-    def _load_silver(self, batch: Silver, number: int) -> None:
+        Tables that held the batch before may have been folded since, so
+        their rows still come from the sources.
+        """
         tasks = {}
         for zone, specs, rows in (("silver", ALL_SPECS, batch.table), ("rejected", FILE_SPECS, batch.rejected)):
             for spec in specs:
                 tasks[f"{zone}.{spec.name}"] = self._once(zone, spec.name, number, lambda path, marks, df=rows(spec.name): append_rows(df, path, marks))
-        run_concurrently(tasks)
+        written = run_concurrently(tasks)
+        return StoredSilver(batch, {
+            spec.name: read_version(self.spark, self.lake.path("silver", spec.name), new.versions[-1])
+            for spec in ALL_SPECS if (new := written[f"silver.{spec.name}"]) is not None
+        })
 
     def _load_gold(self, batch: Silver, number: int) -> None:
         products, suppliers = dim_product(batch.products), dim_supplier(batch.suppliers)
